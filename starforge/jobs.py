@@ -86,3 +86,197 @@ def revenue_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_key_map(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     return S.dimension_key_map(W.build_warehouse(spark, src))
+
+
+# Constraint checks over a build of the warehouse -----------------------------
+
+def _unchecked_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    src = _src(spark, folder)
+    return W.build_warehouse(spark, src, strict=False).tables()
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.operators import checks
+    return checks.check_primary_keys(spark, _unchecked_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.operators import checks
+    return checks.check_foreign_keys(spark, _unchecked_tables(spark, folder))
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.operators import checks
+    return checks.check_required_columns(spark, _unchecked_tables(spark, folder))
+
+
+def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.operators import checks
+    return checks.check_value_domains(spark, _unchecked_tables(spark, folder))
+
+
+# Refresh, restart and staging ----------------------------------------------
+
+def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a fresh version under the shared folder and publish it."""
+    from starforge.plans.refresh import refresh_warehouse
+    from starforge.session import run_dir
+    configure(spark)
+    return refresh_warehouse(spark, folder, run_dir(spark, "warehouse"), resume=False)
+
+
+def warehouse_refresh_restart(spark: SparkSession, folder: str,
+                              root: str | None = None) -> DataFrame:
+    """Complete (or repeat) the refresh of ``root``, reusing finished tables."""
+    from starforge.plans.refresh import refresh_warehouse
+    from starforge.session import shared_dir
+    configure(spark)
+    root = root or f"{shared_dir(spark)}/starforge/warehouse-resumable"
+    return refresh_warehouse(spark, folder, root, resume=True)
+
+
+def stage_source_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.plans.refresh import stage_source_extracts as stage
+    from starforge.session import run_dir
+    configure(spark)
+    return stage(spark, folder, run_dir(spark, "staging"))
+
+
+# Reports over the extracts ------------------------------------------------------
+
+def _report(name: str, spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.plans import reports
+    return getattr(reports, name)(_src(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("customer_lifetime_value", spark, folder)
+
+
+def top_films_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("top_films_per_category", spark, folder)
+
+
+def top_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("top_customers_per_country", spark, folder)
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("monthly_active_customers", spark, folder)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("cohort_retention", spark, folder)
+
+
+def customer_rental_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("customer_rental_gaps", spark, folder)
+
+
+def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("customer_churn_flags", spark, folder)
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("customer_rfm_scores", spark, folder)
+
+
+def customer_first_last_rental(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("customer_first_last_rental", spark, folder)
+
+
+def possible_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("possible_duplicate_customers", spark, folder)
+
+
+def rental_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("rental_current_state", spark, folder)
+
+
+def renter_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("renter_current_state", spark, folder)
+
+
+def late_version_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("late_version_report", spark, folder)
+
+
+def source_quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean rentals and payments to a load area and the quarantined rows,
+    with reasons, to their own table; return the quarantined rows."""
+    from starforge.plans import reports
+    from starforge.session import run_dir
+    clean_rentals, clean_payments, bad = reports.quarantine_rows(_src(spark, folder))
+    out = run_dir(spark, "quarantine")
+    clean_rentals.write.parquet(f"{out}/load/rental")
+    clean_payments.write.parquet(f"{out}/load/payment")
+    bad.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def staff_monthly_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("staff_monthly_payments", spark, folder)
+
+
+def inventory_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("inventory_utilization", spark, folder)
+
+
+def never_rented(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("never_rented", spark, folder)
+
+
+def store_daily_revenue_running(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("store_daily_revenue_running", spark, folder)
+
+
+def year_over_year_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("year_over_year_store_revenue", spark, folder)
+
+
+def rental_hour_weekday_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("rental_hour_weekday_matrix", spark, folder)
+
+
+def unpaid_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("unpaid_rentals", spark, folder)
+
+
+def payment_rental_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("payment_rental_reconciliation", spark, folder)
+
+
+def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("duplicate_delivery_report", spark, folder)
+
+
+def staff_cross_store_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("staff_cross_store_activity", spark, folder)
+
+
+def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("revenue_by_store", spark, folder)
+
+
+def late_return_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("late_return_rate_by_store", spark, folder)
+
+
+def fallback_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("fallback_key_audit", spark, folder)
+
+
+def open_rentals_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("open_rentals_as_of", spark, folder)
+
+
+def overdue_rentals_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("overdue_rentals_as_of", spark, folder)
+
+
+def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("orphan_reference_report", spark, folder)
+
+
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("revenue_rollup", spark, folder)

@@ -64,3 +64,27 @@ def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: s
 def dense_rank_keys(df: DataFrame, key: str, order: Sequence[str], **kwargs) -> DataFrame:
     """Like ``dense_keys`` but returns only the key and the order columns."""
     return dense_keys(df.select(*order), key, order, **kwargs)
+
+
+def global_rank(df: DataFrame, out: str, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``out`` = 1-based position of each row in a total ``order``.
+
+    For orders whose leading column has heavy ties (scores, counts, amounts),
+    where id ranges cannot bound the groups. ``orderBy`` range-partitions by
+    sampled boundaries, so partitions stay balanced however skewed the values.
+    Each row's id within its sorted partition plus the row count of the earlier
+    partitions is its rank. The sorted rows are checkpointed first so both
+    passes see the same partitions; the offset table has one row per partition,
+    a size bounded by the partition count, so it is broadcast.
+    """
+    ordered = df.orderBy(*_order(order)).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = ordered.checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                            .cast("long").alias("_off"))
+    ranked = ordered.join(F.broadcast(offsets), part == F.col("_p"))
+    position = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return (ranked.withColumn(out, (F.col("_off") + position + 1).cast("long"))
+            .drop("_mid", "_p", "_off"))

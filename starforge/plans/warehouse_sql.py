@@ -186,3 +186,57 @@ SELECT s.year, CAST(s.n AS BIGINT) AS source_payments,
        CAST(f.amt AS DECIMAL(18,2)) AS fact_amount,
        CAST(f.amt - s.amt AS DECIMAL(18,2)) AS extra_amount
 FROM src s JOIN fact f ON s.year = f.year""")
+
+
+def _check_sql() -> tuple[str, str, str]:
+    from starforge.sources.schemas import FOREIGN_KEYS, WAREHOUSE
+    pk = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST({s.key} AS BIGINT) AS key_value, "
+        f"CAST(count(*) AS BIGINT) AS occurrences FROM {t} GROUP BY {s.key} "
+        f"HAVING count(*) > 1 OR {s.key} IS NULL" for t, s in WAREHOUSE.items())
+    fk = " UNION ALL ".join(
+        f"SELECT '{f}' AS fact_table, '{c}' AS fact_column, CAST({c} AS BIGINT) AS missing_value, "
+        f"CAST(count(*) AS BIGINT) AS rows FROM {f} WHERE {c} IS NOT NULL "
+        f"AND {c} NOT IN (SELECT {k} FROM {d}) GROUP BY {c}" for f, c, d, k in FOREIGN_KEYS)
+    nn = " UNION ALL ".join(
+        f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows FROM {t}) "
+        f"WHERE null_rows > 0" for t, s in WAREHOUSE.items() for c in s.required)
+    return pk, fk, nn
+
+
+def _domain_sql() -> str:
+    from starforge.sources.schemas import WAREHOUSE
+    parts = []
+    for t, s in WAREHOUSE.items():
+        rules = {c: f"length({c}) > {n}" for c, n in s.max_length.items()}
+        for c, lo, hi, extra in s.ranges:
+            ok = " AND ".join([f"{c} >= {lo}"] * (lo is not None) + [f"{c} <= {hi}"] * (hi is not None))
+            if extra:
+                ok = f"({ok}) OR {c} IN ({', '.join(map(str, extra))})"
+            rules[c] = f"NOT ({ok})"
+        for c, bound in s.abs_max.items():
+            rules[c] = f"abs({c}) > {bound}"
+        for c, rule in rules.items():
+            parts.append(f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {rule}) AS BIGINT) AS bad_rows FROM {t}) "
+                         f"WHERE bad_rows > 0")
+    return " UNION ALL ".join(parts)
+
+
+_PK, _FK, _NN = _check_sql()
+CHECK_PRIMARY_KEYS_SQL = with_warehouse(_PK)
+CHECK_FOREIGN_KEYS_SQL = with_warehouse(_FK)
+CHECK_REQUIRED_COLUMNS_SQL = with_warehouse(_NN)
+CHECK_VALUE_DOMAINS_SQL = with_warehouse(_domain_sql())
+
+WAREHOUSE_COUNTS_SQL = with_warehouse(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ("dim_date", "dim_customer", "dim_film", "dim_store", "dim_staff", "fact_rental",
+              "fact_payment")))
+
+STAGE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(count(*) AS BIGINT) AS rows_staged FROM {t}"
+    for t in ("country", "category", "city", "address", "renter", "staff", "store", "film",
+              "film_category", "inventory", "rental", "payment"))
