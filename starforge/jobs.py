@@ -280,3 +280,26 @@ def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return _report("revenue_rollup", spark, folder)
+
+
+# Incremental jobs -------------------------------------------------------------
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.plans.changes import customer_history
+    return customer_history(_src(spark, folder))
+
+
+def rental_upsert_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the rental extract in batches into a table under the shared folder."""
+    from starforge.plans.changes import upsert_rental_batches
+    from starforge.session import run_dir
+    src = _src(spark, folder)
+    return upsert_rental_batches(spark, src["rental"], run_dir(spark, "rental-upsert"))
+
+
+def payment_dedup_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the monthly payment deliveries once each to a table under the shared folder."""
+    from starforge.plans.changes import append_payment_deliveries
+    from starforge.session import run_dir
+    src = _src(spark, folder)
+    return append_payment_deliveries(spark, src["payment"], run_dir(spark, "payment-append"))
