@@ -303,3 +303,35 @@ def payment_dedup_append(spark: SparkSession, folder: str) -> DataFrame:
     from starforge.session import run_dir
     src = _src(spark, folder)
     return append_payment_deliveries(spark, src["payment"], run_dir(spark, "payment-append"))
+
+
+# Streaming jobs -----------------------------------------------------------------
+
+def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.session import run_dir
+    from starforge.sources.extracts import extract_path
+    from starforge.streaming.jobs import run_hourly_revenue
+    configure(spark)
+    return run_hourly_revenue(spark, extract_path(folder, "payment"),
+                              run_dir(spark, "stream-hourly-revenue"))
+
+
+def stream_payment_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.session import run_dir
+    from starforge.sources.extracts import extract_path
+    from starforge.streaming.jobs import run_payment_fact_append
+    src = _src(spark, folder)
+    customers = W.build_dim_customer(src, strict=False).select("customer_id", "customer_key")
+    staff = W.build_dim_staff(src).select("staff_id", "staff_key")
+    return run_payment_fact_append(spark, extract_path(folder, "payment"),
+                                   run_dir(spark, "stream-payment-fact"),
+                                   customers.checkpoint(eager=True), staff.checkpoint(eager=True))
+
+
+def stream_open_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.session import run_dir
+    from starforge.sources.extracts import extract_path
+    from starforge.streaming.jobs import run_open_rentals_by_store
+    src = _src(spark, folder)
+    return run_open_rentals_by_store(spark, extract_path(folder, "rental"),
+                                     run_dir(spark, "stream-open-rentals"), src["inventory"])
