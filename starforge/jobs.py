@@ -335,3 +335,30 @@ def stream_open_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     return run_open_rentals_by_store(spark, extract_path(folder, "rental"),
                                      run_dir(spark, "stream-open-rentals"), src["inventory"])
+
+
+# Film and store analytics ---------------------------------------------------------
+
+def _catalogue(name: str, spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.plans import catalogue
+    return getattr(catalogue, name)(_src(spark, folder))
+
+
+def approx_distinct_renters_per_film(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("approx_distinct_renters_per_film", spark, folder)
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("approx_duration_quantiles", spark, folder)
+
+
+def approx_top_films(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("approx_top_films", spark, folder)
+
+
+def peak_concurrent_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("peak_concurrent_rentals", spark, folder)
+
+
+def film_co_rental_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("film_co_rental_pairs", spark, folder)

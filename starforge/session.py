@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Let top-k filters up to this k be applied per task before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 
@@ -25,11 +27,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "starforge") -> SparkSession:
+                  app_name: str = "starforge", driver_memory: str = "12g",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the library defaults, for local runs."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
