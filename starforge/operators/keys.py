@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_RANGE = 1 << 17
-MAX_RANGES = 1 << 20
+MAX_RANGES = 1 << 18
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
@@ -56,7 +56,9 @@ def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: s
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .cast("long").alias("_offset"))
     within = Window.partitionBy("_range").orderBy(*_order(order))
-    keyed = (tagged.join(offsets, "_range")
+    # At most MAX_RANGES + 1 rows of two longs (about 4 MB), whatever the input
+    # size, so the offset table is always safe to broadcast.
+    keyed = (tagged.join(F.broadcast(offsets), "_range")
              .withColumn(key, (F.col("_offset") + F.row_number().over(within)).cast("long")))
     return keyed.drop("_range", "_offset")
 

@@ -19,21 +19,21 @@ def current_versions(df: DataFrame, key: str, version: str = "last_update",
                      count_as: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Implemented as one grouped ``max`` over a struct that leads with the version
-    column, so ties (identical copies) resolve deterministically by the rest of
-    the row and all columns come from the same source row. ``count_as`` adds the
-    number of distinct versions seen for the key. The only shuffle is on ``key``,
-    whose groups are one entity's versions, so no group grows with the data.
+    The extracts promise that rows equal in key and version are copies, so each
+    column is taken with its own ``max_by(column, version)``. Unlike a max over
+    a struct of the whole row, these aggregates keep fixed-width buffers (hash
+    aggregation with a partial, map-side step) and Catalyst drops the ones a
+    query never uses, so the scan reads only the columns needed downstream.
+    ``count_as`` adds the number of distinct versions seen for the key. The only
+    shuffle is on ``key``, whose groups are one entity's few versions.
     """
     others = [c for c in df.columns if c not in (key, version)]
-    aggs = [F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_latest")]
+    aggs = [F.max(F.col(version)).alias(version)]
+    aggs += [F.max_by(F.col(c), F.col(version)).alias(c) for c in others]
     if count_as:
         aggs.append(F.count_distinct(F.col(version)).cast("int").alias(count_as))
     out = df.groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_latest.{c}").alias(c) for c in [version] + others]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols).select(*df.columns, *([count_as] if count_as else []))
+    return out.select(*df.columns, *([count_as] if count_as else []))
 
 
 def version_intervals(df: DataFrame, key: str, version: str = "last_update",
