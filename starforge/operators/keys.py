@@ -30,19 +30,25 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: str | None = None,
-               rows_per_range: int = DEFAULT_ROWS_PER_RANGE, materialize: bool = False) -> DataFrame:
+               rows_per_range: int = DEFAULT_ROWS_PER_RANGE, materialize: bool = False,
+               stats_from: DataFrame | None = None) -> DataFrame:
     """Add ``key`` = 1..n following ``order`` (ascending, NULLs first).
 
     ``range_column`` (default: the first order column) must be an integer
     column that leads the order. ``materialize`` checkpoints the input to the
     shared checkpoint folder first, so an expensive input plan is computed once
     rather than once per pass; use it for facts built from joins.
+    ``stats_from`` is a cheaper frame holding every value of ``range_column``
+    (typically the source table the rows are built from); the range bounds are
+    then read from it instead of from ``df``. Only the range width depends on
+    them, never the keys.
     """
     range_column = range_column or order[0]
     if materialize:
         df = df.checkpoint(eager=True)
-    stats = df.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+    probe = df if stats_from is None else stats_from
+    stats = probe.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if n == 0 or lo is None:
         lo = hi = 0

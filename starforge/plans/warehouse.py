@@ -86,7 +86,8 @@ def build_dim_customer(src: Extracts, strict: bool = True, renters: DataFrame |
         F.col("customer_id"), "first_name", "last_name",
         C.fill_text("email").alias("email"),
         C.decode_status("active").alias("active_status"), *_geo_columns(strict, "customer"))
-    return _typed(dense_keys(flat, "customer_key", [key_order]), "dim_customer")
+    return _typed(dense_keys(flat, "customer_key", [key_order],
+                             stats_from=r.select(key_order)), "dim_customer")
 
 
 def film_rows(src: Extracts, primary_only: bool = False) -> DataFrame:
@@ -110,7 +111,8 @@ def film_rows(src: Extracts, primary_only: bool = False) -> DataFrame:
 def build_dim_film(src: Extracts, primary_only: bool = False) -> DataFrame:
     """Film dimension keyed 1..n by film_id, then category_id."""
     return _typed(dense_keys(film_rows(src, primary_only), "film_key",
-                             ["film_id", "category_id"]), "dim_film")
+                             ["film_id", "category_id"],
+                             stats_from=src["film"].select("film_id")), "dim_film")
 
 
 def build_dim_store(src: Extracts, strict: bool = True) -> DataFrame:
@@ -125,7 +127,8 @@ def build_dim_store(src: Extracts, strict: bool = True) -> DataFrame:
         "store_id",
         C.fill_text(C.concat_name("_mgr_first", "_mgr_last"), "Unknown").alias("manager_name"),
         *_geo_columns(strict, "store"))
-    return _typed(dense_keys(flat, "store_key", ["store_id"]), "dim_store")
+    return _typed(dense_keys(flat, "store_key", ["store_id"],
+                             stats_from=src["store"].select("store_id")), "dim_store")
 
 
 def build_dim_staff(src: Extracts) -> DataFrame:
@@ -133,7 +136,8 @@ def build_dim_staff(src: Extracts) -> DataFrame:
     staff = src["staff"].select("staff_id", "first_name", "last_name",
                                 C.fill_text("email").alias("email"), "store_id",
                                 C.decode_status("active").alias("active_status"))
-    return _typed(dense_keys(staff, "staff_key", ["staff_id"]), "dim_staff")
+    return _typed(dense_keys(staff, "staff_key", ["staff_id"],
+                             stats_from=src["staff"].select("staff_id")), "dim_staff")
 
 
 @dataclass
@@ -146,9 +150,14 @@ class Dimensions:
     staff: DataFrame
 
 
-def build_dimensions(src: Extracts, strict: bool = True) -> Dimensions:
-    return Dimensions(build_dim_customer(src, strict), build_dim_film(src),
-                      build_dim_store(src, strict), build_dim_staff(src))
+def build_dimensions(src: Extracts, strict: bool = True, materialize: bool = False) -> Dimensions:
+    """The four keyed dimensions. ``materialize`` checkpoints each one, so the
+    six key lookups of the facts read it instead of rebuilding it."""
+    dims = [build_dim_customer(src, strict), build_dim_film(src),
+            build_dim_store(src, strict), build_dim_staff(src)]
+    if materialize:
+        dims = [d.checkpoint(eager=True) for d in dims]
+    return Dimensions(*dims)
 
 
 def _id(c: str, strict: bool) -> Column:
@@ -248,9 +257,15 @@ class Warehouse:
 
 
 def build_warehouse(spark: SparkSession, src: Extracts, strict: bool = True,
-                    materialize: bool = True) -> Warehouse:
-    """All seven tables in dependency order: dimensions, rentals, payments."""
-    dims = build_dimensions(src, strict)
+                    materialize: bool = True, materialize_dimensions: bool = False) -> Warehouse:
+    """All seven tables in dependency order: dimensions, rentals, payments.
+
+    ``materialize`` checkpoints each fact's resolved rows before numbering;
+    ``materialize_dimensions`` also checkpoints the dimensions, worth it when
+    they are large enough that rebuilding them per lookup costs more than one
+    write.
+    """
+    dims = build_dimensions(src, strict, materialize_dimensions)
     rental = build_fact_rental(src, dims, strict, materialize)
     payment = build_fact_payment(src, dims, rental, strict, materialize)
     return Warehouse(build_dim_date(spark), dims.customer, dims.film, dims.store, dims.staff,
