@@ -362,3 +362,36 @@ def peak_concurrent_rentals(spark: SparkSession, folder: str) -> DataFrame:
 
 def film_co_rental_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _catalogue("film_co_rental_pairs", spark, folder)
+
+
+# Keys and catalog publishing ----------------------------------------------------
+
+def dense_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free keys 1..n for the current rentals in ascending rental_id."""
+    from starforge.operators.keys import dense_keys
+    src = _src(spark, folder)
+    ids = W.current_rentals(src).select("rental_id")
+    return dense_keys(ids, "seq", ["rental_id"], stats_from=src["rental"].select("rental_id"))
+
+
+def catalog_full_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and check the warehouse, then load it into catalog tables: create
+    the namespace and tables, empty them facts first, append each table, and
+    return the row counts read back by table name."""
+    import uuid
+
+    from starforge.plans.refresh import COUNTS_SCHEMA, published_tables, refresh_warehouse
+    from starforge.session import run_dir
+    from starforge.sources import catalog
+    from starforge.sources.schemas import WAREHOUSE_ORDER
+    configure(spark)
+    root = run_dir(spark, "catalog-reload")
+    refresh_warehouse(spark, folder, f"{root}/versions", resume=False)
+    built = published_tables(spark, f"{root}/versions")
+    namespace = f"starforge_{uuid.uuid4().hex[:12]}"
+    catalog.create_warehouse(spark, namespace, f"{root}/tables")
+    catalog.truncate_reload(spark, namespace)
+    for table in WAREHOUSE_ORDER:
+        catalog.append_table(built[table], f"{namespace}.{table}")
+    counts = [(t, spark.table(f"{namespace}.{t}").count()) for t in WAREHOUSE_ORDER]
+    return spark.createDataFrame(counts, COUNTS_SCHEMA)

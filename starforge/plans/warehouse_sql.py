@@ -240,3 +240,6 @@ STAGE_COUNTS_SQL = " UNION ALL ".join(
     f"CAST(count(*) AS BIGINT) AS rows_staged FROM {t}"
     for t in ("country", "category", "city", "address", "renter", "staff", "store", "film",
               "film_category", "inventory", "rental", "payment"))
+
+DENSE_SURROGATE_KEYS_SQL = """SELECT rental_id, CAST(row_number() OVER (ORDER BY rental_id) AS BIGINT) AS seq
+FROM (SELECT DISTINCT rental_id FROM rental)"""

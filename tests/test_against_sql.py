@@ -43,6 +43,8 @@ CASES = {
     "approx_top_films": KS.APPROX_TOP_FILMS_SQL,
     "peak_concurrent_rentals": KS.PEAK_CONCURRENT_RENTALS_SQL,
     "film_co_rental_pairs": KS.FILM_CO_RENTAL_PAIRS_SQL,
+    "dense_surrogate_keys": WS.DENSE_SURROGATE_KEYS_SQL,
+    "catalog_full_reload": WS.WAREHOUSE_COUNTS_SQL,
     **{name: getattr(R, name.upper() + "_SQL") for name in R.REPORTS},
 }
 
