@@ -395,3 +395,38 @@ def catalog_full_reload(spark: SparkSession, folder: str) -> DataFrame:
         catalog.append_table(built[table], f"{namespace}.{table}")
     counts = [(t, spark.table(f"{namespace}.{t}").count()) for t in WAREHOUSE_ORDER]
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
+
+
+# Models and graph analytics -------------------------------------------------------
+
+def _model(name: str, spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.plans import models
+    return getattr(models, name)(_src(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _model("customer_segments", spark, folder)
+
+
+def late_return_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _model("late_return_model", spark, folder)
+
+
+def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _model("store_demand_forecast", spark, folder)
+
+
+def payment_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return _model("payment_anomaly_scores", spark, folder)
+
+
+def film_co_rental_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return _model("film_co_rental_rank", spark, folder)
+
+
+def churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _model("churn_model", spark, folder)
+
+
+def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return _model("film_recommendations", spark, folder)
