@@ -144,7 +144,7 @@ def cohort_retention(src: Extracts) -> DataFrame:
                       .alias("retention"))
 
 
-def customer_rental_gaps(src: Extracts, bucket_hours: int = 24) -> DataFrame:
+def customer_rental_gaps(src: Extracts, bucket_hours: int = 1) -> DataFrame:
     """Days between each customer's consecutive rentals (by date, then id).
 
     A window per customer would put the walk-in account's whole history on one
