@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import columns as C
-from starforge.operators.joins import geography
+from starforge.operators.joins import geography, lookup_value
 from starforge.operators.keys import global_rank
 from starforge.plans.warehouse import (Extracts, current_rentals, current_renters,
                                        distinct_payments)
@@ -482,8 +482,10 @@ def revenue_by_store(src: Extracts) -> DataFrame:
 
 
 def late_return_rate_by_store(src: Extracts) -> DataFrame:
-    r = (_rentals_with_copy(src).where(F.col("return_date").isNotNull())
-         .join(src["film"].select("film_id", "rental_duration"), "film_id", "left"))
+    # The allowance is looked up by film id without adding rows.
+    r = lookup_value(_rentals_with_copy(src).where(F.col("return_date").isNotNull()),
+                     src["film"], "film_id", "rental_duration", "rental_duration",
+                     order="last_update")
     days = C.elapsed_days("rental_date", "return_date")
     late = F.when(days > F.col("rental_duration"), 1).otherwise(0)
     out = (r.groupBy("store_id", F.year("rental_date").cast("int").alias("year"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import columns as C
-from starforge.operators.joins import (bridge_join, flatten_snowflake, geography,
+from starforge.operators.joins import (bridge_join, enrich_fact, flatten_snowflake, geography,
                                        lookup_optional, lookup_surrogate)
 from starforge.operators.keys import dense_keys
 from starforge.operators.versions import current_versions
@@ -177,10 +177,9 @@ def rental_rows(src: Extracts, dims: Dimensions, strict: bool = True,
                  _id("inventory_id", strict).alias("inventory_id"),
                  _id("customer_id", strict).alias("customer_id"),
                  _id("staff_id", strict).alias("staff_id"), "rental_date", "return_date")
-    inv = src["inventory"].select("inventory_id", "film_id", F.col("store_id"))
     films = dims.film.select(F.col("film_id").alias("_film_id"), "film_key",
                              F.col("rental_duration").alias("_allowed"))
-    x = r.join(inv, "inventory_id", "left")
+    x = enrich_fact(r, src["inventory"], "inventory_id", ["film_id", "store_id"])
     x = x.join(films, x["film_id"] == films["_film_id"], "left")
     x = lookup_surrogate(x, dims.customer, "customer_id", "customer_id", "customer_key",
                          "customer_key", FALLBACK_KEY)
