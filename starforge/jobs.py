@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.operators.stage import materialize
 from starforge.plans import star_reports as S
 from starforge.plans import warehouse as W
 from starforge.session import configure
@@ -325,7 +326,7 @@ def stream_payment_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     staff = W.build_dim_staff(src).select("staff_id", "staff_key")
     return run_payment_fact_append(spark, extract_path(folder, "payment"),
                                    run_dir(spark, "stream-payment-fact"),
-                                   customers.checkpoint(eager=True), staff.checkpoint(eager=True))
+                                   materialize(customers), materialize(staff))
 
 
 def stream_open_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:

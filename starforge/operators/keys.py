@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators import stage
+
 DEFAULT_ROWS_PER_RANGE = 1 << 17
 MAX_RANGES = 1 << 18
 
@@ -35,7 +37,7 @@ def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: s
     """Add ``key`` = 1..n following ``order`` (ascending, NULLs first).
 
     ``range_column`` (default: the first order column) must be an integer
-    column that leads the order. ``materialize`` checkpoints the input to the
+    column that leads the order. ``materialize`` stages the input as Parquet in the
     shared checkpoint folder first, so an expensive input plan is computed once
     rather than once per pass; use it for facts built from joins.
     ``stats_from`` is a cheaper frame holding every value of ``range_column``
@@ -45,7 +47,7 @@ def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: s
     """
     range_column = range_column or order[0]
     if materialize:
-        df = df.checkpoint(eager=True)
+        df = stage.materialize(df, "keys")
     probe = df if stats_from is None else stats_from
     stats = probe.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi"),
                       F.count(F.lit(1)).alias("n")).first()
@@ -81,12 +83,12 @@ def global_rank(df: DataFrame, out: str, order: Sequence[str | Column]) -> DataF
     where id ranges cannot bound the groups. ``orderBy`` range-partitions by
     sampled boundaries, so partitions stay balanced however skewed the values.
     Each row's id within its sorted partition plus the row count of the earlier
-    partitions is its rank. The sorted rows are checkpointed first so both
-    passes see the same partitions; the offset table has one row per partition,
+    partitions is its rank. The sorted rows, ids included, are staged as
+    Parquet first so both passes see the same ids; the offset table has one row per partition,
     a size bounded by the partition count, so it is broadcast.
     """
     ordered = df.orderBy(*_order(order)).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = stage.materialize(ordered, "rank")
     part = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starforge.functions import columns as C
 from starforge.operators.joins import geography, lookup_value
 from starforge.operators.keys import global_rank
+from starforge.operators.stage import materialize
 from starforge.plans.warehouse import (Extracts, current_rentals, current_renters,
                                        distinct_payments)
 
@@ -209,7 +210,7 @@ def customer_rfm_scores(src: Extracts, as_of: dt.datetime = RFM_AS_OF) -> DataFr
             .select("customer_id",
                     C.elapsed_days(F.col("_last"), _ts(as_of)).alias("recency_days"),
                     F.col("frequency").cast("long"), _money(F.col("monetary")).alias("monetary")))
-    base = base.checkpoint(eager=True)
+    base = materialize(base)
     n = F.lit(base.count())
     r = global_rank(base.select("customer_id", "recency_days"), "_r",
                     [F.desc("recency_days"), F.asc("customer_id")])
@@ -245,7 +246,7 @@ def possible_duplicate_customers(src: Extracts) -> DataFrame:
     r = current_renters(src).select(
         "customer_id", "address_id", C.normalise_text("first_name").alias("fn"),
         C.normalise_text("last_name").alias("ln"), C.normalise_text("email").alias("em"))
-    r = r.checkpoint(eager=True)
+    r = materialize(r)
 
     def pairs(keys: list[str], reason: str, cond: Column | None = None) -> DataFrame:
         side = r if cond is None else r.where(cond)

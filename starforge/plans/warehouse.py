@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starforge.functions import columns as C
 from starforge.operators.joins import (bridge_join, enrich_fact, flatten_snowflake, geography,
                                        lookup_optional, lookup_surrogate)
+from starforge.operators import stage
 from starforge.operators.keys import dense_keys
 from starforge.operators.versions import current_versions
 from starforge.sources.schemas import WAREHOUSE
@@ -156,7 +157,7 @@ def build_dimensions(src: Extracts, strict: bool = True, materialize: bool = Fal
     dims = [build_dim_customer(src, strict), build_dim_film(src),
             build_dim_store(src, strict), build_dim_staff(src)]
     if materialize:
-        dims = [d.checkpoint(eager=True) for d in dims]
+        dims = [stage.materialize(d, "dimension") for d in dims]
     return Dimensions(*dims)
 
 
