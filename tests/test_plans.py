@@ -51,3 +51,29 @@ def test_filters_reach_the_scan(spark, src):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(amount), LessThan(amount" in plan
     assert "ReadSchema: struct<payment_id:bigint,amount:decimal(5,2)>" in plan
+
+
+def test_hot_customer_is_split_when_dimensions_cannot_be_broadcast(spark, data_root):
+    """With broadcasts off (dimensions too large), AQE splits the partitions of
+    the walk-in customer and the big stores in the fact's key lookups."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        src = read_extracts(spark, f"{data_root}/sf0.1")
+        rows = W.rental_rows(src, W.build_dimensions(src))
+        rows.collect()
+        plan = _plan(rows)
+        assert "SortMergeJoin(skew=true) [customer_id" in plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
