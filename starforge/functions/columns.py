@@ -6,9 +6,11 @@ whole expression stays inside Spark's generated code: no Python runs per row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -138,6 +140,11 @@ def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor(seconds / F.lit(86400)).cast("int")
 
 
+# Ship this module's code with the one Arrow helper below, so Python workers
+# run it without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _nfc_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

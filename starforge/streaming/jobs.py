@@ -13,10 +13,12 @@ query. On a cluster, use the RocksDB state store provider for that state.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +139,11 @@ _DELTA_SCHEMA = "store_id long, delta long"
 _STATE_SCHEMA = "last_update timestamp, is_open boolean, store_id long"
 
 
+# The state function runs in Python workers; ship this module's code with it
+# so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _rental_state(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
     """Per rental: keep the latest version seen; emit +1/-1 per store when its
