@@ -62,6 +62,12 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
     return W._typed(df, table)
 
 
+def _date_clustered(df: DataFrame, date_key: str) -> DataFrame:
+    """Sort each output file by its date key (a sort inside each task, no
+    shuffle), so Parquet row-group statistics let date filters skip data."""
+    return df.sortWithinPartitions(date_key)
+
+
 def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore, version: str,
                     stop_after: str | None = None) -> None:
     """Stage every table of ``version`` that is not complete yet."""
@@ -90,9 +96,8 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
         if need("_rows_fact_rental"):
             store.stage(version, "_rows_fact_rental", W.rental_rows(src, dims, strict=False))
         rows = store.read_staged(version, "_rows_fact_rental")
-        store.stage(version, "fact_rental",
-                    _typed(dense_keys(rows, "rental_key", ["rental_id", "film_key"]),
-                           "fact_rental"))
+        keyed = _typed(dense_keys(rows, "rental_key", ["rental_id", "film_key"]), "fact_rental")
+        store.stage(version, "fact_rental", _date_clustered(keyed, "rental_date_key"))
     done("fact_rental")
     if need("fact_payment"):
         rentals = store.read_staged(version, "fact_rental")
@@ -100,9 +105,9 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
             store.stage(version, "_rows_fact_payment",
                         W.payment_rows(src, dims, rentals, strict=False))
         rows = store.read_staged(version, "_rows_fact_payment")
-        store.stage(version, "fact_payment",
-                    _typed(dense_keys(rows, "payment_key", ["payment_id", "rental_key"]),
-                           "fact_payment"))
+        keyed = _typed(dense_keys(rows, "payment_key", ["payment_id", "rental_key"]),
+                       "fact_payment")
+        store.stage(version, "fact_payment", _date_clustered(keyed, "payment_date_key"))
     done("fact_payment")
 
 
