@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starforge.functions import columns as C
 from starforge.operators.joins import geography, lookup_value
 from starforge.operators.keys import global_rank
+from starforge.operators.pairs import pairs_within
 from starforge.operators.stage import materialize
 from starforge.plans.warehouse import (Extracts, current_rentals, current_renters,
                                        distinct_payments)
@@ -241,19 +242,18 @@ def customer_first_last_rental(src: Extracts) -> DataFrame:
 
 def possible_duplicate_customers(src: Extracts) -> DataFrame:
     """Pairs of customer ids with the same normalised email, or the same
-    normalised names at the same address. Matching is an equi-join on the
-    normalised key, so only customers sharing a key are ever paired."""
+    normalised names at the same address. Only customers sharing a normalised
+    key are ever paired, and a key shared by very many ids is split across
+    tasks (``pairs_within``)."""
     r = current_renters(src).select(
         "customer_id", "address_id", C.normalise_text("first_name").alias("fn"),
         C.normalise_text("last_name").alias("ln"), C.normalise_text("email").alias("em"))
     r = materialize(r)
 
-    def pairs(keys: list[str], reason: str, cond: Column | None = None) -> DataFrame:
-        side = r if cond is None else r.where(cond)
-        a = side.select(F.col("customer_id").alias("customer_id_a"), *keys)
-        b = side.select(F.col("customer_id").alias("customer_id_b"), *keys)
-        return (a.join(b, keys).where(F.col("customer_id_a") < F.col("customer_id_b"))
-                .select("customer_id_a", "customer_id_b", F.lit(reason).alias("reason")))
+    def pairs(keys: list[str], reason: str, cond: Column) -> DataFrame:
+        found = pairs_within(r.where(cond), keys, "customer_id", left="customer_id_a",
+                             right="customer_id_b")
+        return found.select("customer_id_a", "customer_id_b", F.lit(reason).alias("reason"))
 
     email = pairs(["em"], "email", F.col("em").isNotNull() & (F.col("em") != ""))
     name = pairs(["fn", "ln", "address_id"], "name_address",

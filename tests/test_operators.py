@@ -97,3 +97,15 @@ def test_rental_gaps_match_a_per_customer_window(spark, data_root):
                       .alias("g"))
              .where(F.col("p").isNotNull()))
     assert sorted(tuple(x) for x in got.collect()) == sorted(tuple(x) for x in brute.collect())
+
+
+def test_pairs_within_splits_big_groups_and_keeps_every_pair_once(spark):
+    from itertools import combinations
+
+    from starforge.operators.pairs import pairs_within
+    rows = [(1, i) for i in range(300)] + [(2, i) for i in (5, 9, 9, 11)] + [(3, 7)]
+    df = spark.createDataFrame(rows, "g long, item long")
+    got = sorted(tuple(r) for r in pairs_within(df, ["g"], "item", chunk=64).collect())
+    expected = sorted((g, a, b) for g in (1, 2, 3)
+                      for a, b in combinations(sorted({i for gg, i in rows if gg == g}), 2))
+    assert got == expected
