@@ -206,7 +206,8 @@ def build_fact_rental(src: Extracts, dims: Dimensions | None = None, strict: boo
     dims = dims or build_dimensions(src, strict)
     rows = rental_rows(src, dims, strict, rentals)
     return _typed(dense_keys(rows, "rental_key", ["rental_id", "film_key"],
-                             materialize=materialize), "fact_rental")
+                             materialize=materialize,
+                             stats_from=src["rental"].select("rental_id")), "fact_rental")
 
 
 def payment_rows(src: Extracts, dims: Dimensions, fact_rental: DataFrame,
@@ -237,7 +238,8 @@ def build_fact_payment(src: Extracts, dims: Dimensions | None = None,
         fact_rental = build_fact_rental(src, dims, strict, materialize)
     rows = payment_rows(src, dims, fact_rental, strict)
     return _typed(dense_keys(rows, "payment_key", ["payment_id", "rental_key"],
-                             materialize=materialize), "fact_payment")
+                             materialize=materialize,
+                             stats_from=src["payment"].select("payment_id")), "fact_payment")
 
 
 @dataclass

@@ -64,3 +64,17 @@ def test_primary_category_dimension_keeps_lowest_category(spark):
     df = W.build_dim_film(fixture.extracts(spark), primary_only=True)
     got = _sorted(df.select("film_key", "film_id", "category_name"))
     assert got == [(1, 100, "Action"), (2, 200, "Unknown"), (3, 300, "Action")]
+
+
+def test_customer_dimension_fails_on_missing_geography(spark):
+    renter = [(10, 7, "Ann", "Lee", None, 404, 1, fixture.T0, fixture.T0)]
+    src = fixture.extracts(spark, {"renter": renter})
+    with pytest.raises(Exception, match="missing address of customer"):
+        W.build_dim_customer(src).collect()
+
+
+def test_rental_with_missing_customer_id_fails(spark):
+    rental = [(11, fixture.ts("2005-05-24 23:00:00"), 1, None, None, 5, fixture.T0)]
+    src = fixture.extracts(spark, {"rental": rental})
+    with pytest.raises(Exception, match="customer_id"):
+        W.build_fact_rental(src, materialize=False).collect()
