@@ -118,41 +118,62 @@ def _batch_bounds(df: DataFrame, column: str, days: int) -> list[tuple[dt.date,
 
 
 def upsert_rental_batches(spark: SparkSession, rental: DataFrame, root: str,
-                          batch_days: int = 92, stop_after: int | None = None) -> DataFrame:
+                          batch_days: int = 92, stop_after: int | None = None,
+                          rows_per_range: int = 50_000_000) -> DataFrame:
     """Merge the rental extract into the table under ``root``, oldest batch first.
 
     A batch holds the rows whose ``last_update`` falls in ``batch_days``
     consecutive calendar days. Merging keeps, per rental_id, the row with the
-    greatest ``last_update`` (a late or repeated row changes nothing). Each
-    merged state is written to a new folder and committed with a marker naming
-    the batch; a rerun starts after the last committed batch, and a replayed
-    batch cannot change the result because the merge is idempotent.
+    greatest ``last_update`` (a late or repeated row changes nothing).
+
+    The table is kept in rental_id ranges of about ``rows_per_range`` ids. A
+    batch rewrites only the ranges it touches (new rentals and recent returns
+    fall in the newest ranges), into a new folder; the commit marker of the
+    batch records the folder of every range. A rerun starts after the last
+    committed batch, and a replayed batch cannot change the result because the
+    merge is idempotent.
     """
     log = _CommitLog(spark, root)
     last = log.last()
-    bounds = _batch_bounds(rental, "last_update", batch_days)
-    done_until = dt.date.fromisoformat(last["end"]) if last else None
+    if last:
+        lo, width = last["lo"], last["width"]
+        parts = dict(last["parts"])
+        done_until = dt.date.fromisoformat(last["end"])
+    else:
+        stats = rental.agg(F.min("rental_id").alias("lo"), F.max("rental_id").alias("hi")).first()
+        lo = int(stats["lo"] or 0)
+        width = max(1, int(stats["hi"] or 0) - lo + 1)
+        width = max(1, min(width, rows_per_range))
+        parts, done_until = {}, None
     seq = len(log.entries())
-    state = spark.read.parquet(last["path"]) if last else None
+    tagged = rental.select(*RENTAL_COLUMNS).withColumn(
+        "_range", F.floor((F.col("rental_id") - F.lit(lo)) / F.lit(width)).cast("long"))
     applied = 0
-    for start, end in bounds:
+    for start, end in _batch_bounds(rental, "last_update", batch_days):
         if done_until is not None and end <= done_until:
             continue
-        batch = rental.where((F.col("last_update") >= F.lit(start).cast("timestamp_ntz"))
+        batch = tagged.where((F.col("last_update") >= F.lit(start).cast("timestamp_ntz"))
                              & (F.col("last_update") < F.lit(end).cast("timestamp_ntz")))
-        merged_input = batch if state is None else state.unionByName(batch)
-        merged = current_versions(merged_input.select(*RENTAL_COLUMNS), "rental_id")
+        touched = [r[0] for r in batch.select("_range").distinct().collect()]
+        old_paths = [parts[str(t)] for t in touched if str(t) in parts]
+        merged_input = batch
+        if old_paths:
+            merged_input = spark.read.parquet(*old_paths).select(*RENTAL_COLUMNS, "_range") \
+                .unionByName(batch)
+        merged = current_versions(merged_input, "rental_id")
         path = f"{root.rstrip('/')}/state/{uuid.uuid4().hex}"
-        merged.write.parquet(path)
+        merged.withColumn("_part", F.col("_range")).write.partitionBy("_part").parquet(path)
+        for t in touched:
+            parts[str(t)] = f"{path}/_part={t}"
         seq += 1
-        log.commit(seq, {"path": path, "start": start.isoformat(), "end": end.isoformat()})
-        state = spark.read.parquet(path)
+        log.commit(seq, {"start": start.isoformat(), "end": end.isoformat(), "lo": lo,
+                         "width": width, "parts": parts})
         applied += 1
         if stop_after is not None and applied >= stop_after:
             break
-    if state is None:
+    if not parts:
         return spark.createDataFrame([], EXTRACTS["rental"])
-    return state.select(*RENTAL_COLUMNS)
+    return spark.read.parquet(*parts.values()).select(*RENTAL_COLUMNS)
 
 
 # Exactly-once append of payment deliveries ----------------------------------

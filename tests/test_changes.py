@@ -38,6 +38,22 @@ def test_upsert_result_does_not_depend_on_batch_size(spark, data_root, scratch):
     assert _rows(a) == _rows(b)
 
 
+def test_upsert_rewrites_only_touched_ranges(spark, data_root, scratch):
+    import json
+    rental = read_extracts(spark, f"{data_root}/sf0.001", ["rental"])["rental"]
+    root = f"{scratch}/ranges"
+    out = upsert_rental_batches(spark, rental, root, batch_days=365, rows_per_range=100)
+    assert _rows(out) == _rows(current_versions(rental, "rental_id"))
+    files = HadoopFiles(spark)
+    records = [json.loads(files.read(f"{root}/_commits/{n}"))
+               for n in files.list_names(f"{root}/_commits")]
+    last = records[-1]["parts"]
+    folders = {path.rsplit("/", 1)[0] for path in last.values()}
+    # The table spans several ranges, written by several batches: the last
+    # batch did not rewrite the ranges it did not touch.
+    assert len(last) > 1 and len(folders) > 1
+
+
 def test_payment_append_is_exactly_once(spark, data_root, scratch):
     payment = read_extracts(spark, f"{data_root}/sf0.001", ["payment"])["payment"]
     root = f"{scratch}/pay"
