@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans.warehouse import Extracts, Warehouse, build_dim_date, build_warehouse
+from starforge.plans.warehouse import Extracts, Warehouse, build_dim_date
 
 
 def _calendar(spark: SparkSession) -> DataFrame:
@@ -98,7 +98,3 @@ def dimension_key_map(wh: Warehouse) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def warehouse_for(spark: SparkSession, src: Extracts) -> Warehouse:
-    return build_warehouse(spark, src)

@@ -109,3 +109,18 @@ def test_pairs_within_splits_big_groups_and_keeps_every_pair_once(spark):
     expected = sorted((g, a, b) for g in (1, 2, 3)
                       for a, b in combinations(sorted({i for gg, i in rows if gg == g}), 2))
     assert got == expected
+
+
+def test_one_category_per_film_removes_the_fan_out(spark, data_root):
+    from starforge.plans import warehouse as W
+    from starforge.sources.extracts import read_extracts
+    src = read_extracts(spark, f"{data_root}/sf0.001")
+    dims = W.build_dimensions(src, strict=False)
+    dims = W.Dimensions(dims.customer, W.build_dim_film(src, primary_only=True), dims.store,
+                        dims.staff)
+    rental = W.build_fact_rental(src, dims, strict=False)
+    payment = W.build_fact_payment(src, dims, rental, strict=False)
+    assert rental.count() == W.current_rentals(src).count()
+    source = W.distinct_payments(src).agg(F.sum("amount"), F.count(F.lit(1))).first()
+    fact = payment.agg(F.sum("amount"), F.count(F.lit(1))).first()
+    assert tuple(fact) == tuple(source)

@@ -69,12 +69,19 @@ BAD_INPUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def published(spark):
+    """One good warehouse that every failing run below tries to replace."""
+    from starforge.session import run_dir
+    base = run_dir(spark, "test-published")
+    root = f"{base}/wh"
+    refresh_warehouse(spark, fixture.write(spark, f"{base}/good"), root)
+    return root, _snapshot(spark, root)
+
+
 @pytest.mark.parametrize("case", sorted(BAD_INPUTS))
-def test_violations_fail_without_publishing(spark, scratch, case):
-    good = fixture.write(spark, f"{scratch}/good")
-    root = f"{scratch}/wh"
-    refresh_warehouse(spark, good, root)
-    before = _snapshot(spark, root)
+def test_violations_fail_without_publishing(spark, scratch, published, case):
+    root, before = published
     bad = fixture.write(spark, f"{scratch}/bad", BAD_INPUTS[case])
     with pytest.raises(ConstraintViolation):
         refresh_warehouse(spark, bad, root)
