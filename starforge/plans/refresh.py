@@ -21,6 +21,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.checks import ConstraintViolation, all_violations
@@ -114,14 +115,16 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
 def verify_version(spark: SparkSession, store: WarehouseStore, version: str) -> None:
     """Run the four checks on a staged version; raise with a summary on any violation."""
     tables = {t: store.read_staged(version, t) for t in WAREHOUSE_ORDER}
-    problems = []
+    # All four checks in one job: each violation becomes (check, JSON row).
+    found = None
     for name, violations in all_violations(spark, tables).items():
-        sample = violations.limit(5).collect()
-        if sample:
-            problems.append(f"{name}: {[tuple(r) for r in sample]}")
-    if problems:
+        rows = violations.select(F.lit(name).alias("check"),
+                                 F.to_json(F.struct(*violations.columns)).alias("row"))
+        found = rows if found is None else found.unionByName(rows)
+    sample = found.limit(20).collect()
+    if sample:
         raise ConstraintViolation("warehouse checks failed; nothing published. "
-                                  + "; ".join(problems))
+                                  + "; ".join(f"{r['check']}: {r['row']}" for r in sample))
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, root: str, *, resume: bool = True,
