@@ -64,14 +64,24 @@ def address_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 # Star reports ---------------------------------------------------------------
 
+def _star_rows(src: W.Extracts) -> tuple[W.Dimensions, DataFrame, DataFrame]:
+    """Dimensions plus the resolved rental and payment fact rows, unnumbered:
+    every fan-out row the star stores, for reports that need no fact key."""
+    from pyspark.sql import functions as F
+    dims = W.build_dimensions(src)
+    rentals = W.rental_rows(src, dims)
+    links = rentals.select("rental_id", F.lit(None).cast("long").alias("rental_key"))
+    return dims, rentals, W.payment_rows(src, dims, links)
+
+
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return S.monthly_revenue_by_country(spark, W.build_warehouse(spark, src))
+    dims, _, payments = _star_rows(_src(spark, folder))
+    return S.monthly_revenue_by_country(spark, payments, dims.customer)
 
 
 def rentals_by_film_category(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return S.rentals_by_film_category(spark, W.build_warehouse(spark, src))
+    dims, rentals, _ = _star_rows(_src(spark, folder))
+    return S.rentals_by_film_category(spark, rentals, dims.film)
 
 
 def rental_star_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +91,8 @@ def rental_star_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return S.revenue_fanout_audit(spark, src, W.build_warehouse(spark, src))
+    _, _, payments = _star_rows(src)
+    return S.revenue_fanout_audit(spark, src, payments)
 
 
 def dimension_key_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,11 +19,16 @@ def _calendar(spark: SparkSession) -> DataFrame:
     return F.broadcast(build_dim_date(spark))
 
 
-def monthly_revenue_by_country(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Payment revenue per calendar month and customer country."""
+def monthly_revenue_by_country(spark: SparkSession, fact_payment: DataFrame,
+                               dim_customer: DataFrame) -> DataFrame:
+    """Payment revenue per calendar month and customer country.
+
+    ``fact_payment`` is the payment fact or its resolved rows before numbering
+    (the report uses no surrogate key of its own, only the fan-out rows).
+    """
     d = _calendar(spark).select("date_key", "year", "month_number")
-    c = wh.dim_customer.select("customer_key", "country")
-    f = wh.fact_payment.select("customer_key", "payment_date_key", "amount")
+    c = dim_customer.select("customer_key", "country")
+    f = fact_payment.select("customer_key", "payment_date_key", "amount")
     # Aggregate to (date, customer) first: the partial aggregate shrinks the fact
     # before it meets the customer dimension, and a hot customer collapses to
     # one row per day before any shuffle.
@@ -36,11 +41,13 @@ def monthly_revenue_by_country(spark: SparkSession, wh: Warehouse) -> DataFrame:
                  F.sum("n").cast("long").alias("payments")))
 
 
-def rentals_by_film_category(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Rental fact rows and distinct rentals per film category and month."""
+def rentals_by_film_category(spark: SparkSession, fact_rental: DataFrame,
+                             dim_film: DataFrame) -> DataFrame:
+    """Rental fact rows and distinct rentals per film category and month
+    (``fact_rental`` may be the fact or its rows before numbering)."""
     d = _calendar(spark).select("date_key", "year", "month_number")
-    film = wh.dim_film.select("film_key", "category_name")
-    r = wh.fact_rental.select("rental_id", "film_key", "rental_date_key")
+    film = dim_film.select("film_key", "category_name")
+    r = fact_rental.select("rental_id", "film_key", "rental_date_key")
     joined = r.join(film, "film_key").join(d, r["rental_date_key"] == d["date_key"])
     # Distinct rentals per group: dedupe (group, rental_id) with one partial
     # aggregate, then count rows and distinct ids in a second, small pass.
@@ -68,13 +75,14 @@ def rental_star_wide(spark: SparkSession, wh: Warehouse) -> DataFrame:
                        "is_late_return")
 
 
-def revenue_fanout_audit(spark: SparkSession, src: Extracts, wh: Warehouse) -> DataFrame:
-    """Source payment totals against the payment fact, per year of payment."""
+def revenue_fanout_audit(spark: SparkSession, src: Extracts, fact_payment: DataFrame) -> DataFrame:
+    """Source payment totals against the payment fact (or its rows before
+    numbering), per year of payment."""
     from starforge.plans.warehouse import distinct_payments
     s = (distinct_payments(src).groupBy(F.year("payment_date").alias("year"))
          .agg(F.count(F.lit(1)).alias("source_payments"),
               F.sum("amount").alias("source_amount")))
-    f = (wh.fact_payment.groupBy((F.col("payment_date_key") / 10000).cast("int").alias("year"))
+    f = (fact_payment.groupBy((F.col("payment_date_key") / 10000).cast("int").alias("year"))
          .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("amount").alias("fact_amount")))
     out = s.join(f, "year")
     return out.select(
