@@ -86,7 +86,8 @@ def rentals_by_film_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def rental_star_wide(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return S.rental_star_wide(spark, W.build_warehouse(spark, src))
+    dims = W.build_dimensions(src)
+    return S.rental_star_wide(spark, W.build_fact_rental(src, dims), dims)
 
 
 def revenue_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +98,8 @@ def revenue_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_key_map(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return S.dimension_key_map(W.build_warehouse(spark, src))
+    dims = W.build_dimensions(src)
+    return S.dimension_key_map(dims, W.build_fact_rental(src, dims))
 
 
 # Constraint checks over a build of the warehouse -----------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans.warehouse import Extracts, Warehouse, build_dim_date
+from starforge.plans.warehouse import Dimensions, Extracts, build_dim_date
 
 
 def _calendar(spark: SparkSession) -> DataFrame:
@@ -58,13 +58,13 @@ def rentals_by_film_category(spark: SparkSession, fact_rental: DataFrame,
                  F.count(F.lit(1)).cast("long").alias("distinct_rentals")))
 
 
-def rental_star_wide(spark: SparkSession, wh: Warehouse) -> DataFrame:
+def rental_star_wide(spark: SparkSession, fact_rental: DataFrame, dims: Dimensions) -> DataFrame:
     """The rental fact with the attributes of every dimension it points to."""
-    r = wh.fact_rental
-    c = wh.dim_customer.select("customer_key", "country")
-    f = wh.dim_film.select("film_key", "title", "category_name")
-    s = wh.dim_store.select("store_key", "store_id")
-    st = wh.dim_staff.select("staff_key", F.col("active_status").alias("staff_status"))
+    r = fact_rental
+    c = dims.customer.select("customer_key", "country")
+    f = dims.film.select("film_key", "title", "category_name")
+    s = dims.store.select("store_key", "store_id")
+    st = dims.staff.select("staff_key", F.col("active_status").alias("staff_status"))
     d = _calendar(spark).select(F.col("date_key").alias("rental_date_key"),
                                 F.col("full_date").alias("rental_day"))
     wide = (r.join(c, "customer_key", "left").join(f, "film_key", "left")
@@ -93,15 +93,17 @@ def revenue_fanout_audit(spark: SparkSession, src: Extracts, fact_payment: DataF
         .alias("extra_amount"))
 
 
-def dimension_key_map(wh: Warehouse) -> DataFrame:
+def dimension_key_map(dims: Dimensions, fact_rental: DataFrame) -> DataFrame:
     """(table, surrogate key, business id) for the keyed dimensions and rentals."""
-    parts = [("dim_customer", "customer_key", "customer_id"), ("dim_film", "film_key", "film_id"),
-             ("dim_store", "store_key", "store_id"), ("dim_staff", "staff_key", "staff_id"),
-             ("fact_rental", "rental_key", "rental_id")]
-    frames = [getattr(wh, t).select(F.lit(t).alias("table_name"),
-                                    F.col(k).cast("long").alias("surrogate_key"),
-                                    F.col(i).cast("long").alias("business_id"))
-              for t, k, i in parts]
+    parts = [("dim_customer", dims.customer, "customer_key", "customer_id"),
+             ("dim_film", dims.film, "film_key", "film_id"),
+             ("dim_store", dims.store, "store_key", "store_id"),
+             ("dim_staff", dims.staff, "staff_key", "staff_id"),
+             ("fact_rental", fact_rental, "rental_key", "rental_id")]
+    frames = [df.select(F.lit(t).alias("table_name"),
+                        F.col(k).cast("long").alias("surrogate_key"),
+                        F.col(i).cast("long").alias("business_id"))
+              for t, df, k, i in parts]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
