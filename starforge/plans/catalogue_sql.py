@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starforge.plans.warehouse_sql import CURRENT_RENTAL, CURRENT_RENTER
+from starforge.plans.warehouse_sql import CURRENT_RENTAL
 
 # Exact distinct renters: the sketch is exact below its k, which the test
 # tables never reach per film.
