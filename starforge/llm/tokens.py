@@ -8,10 +8,8 @@ from functools import lru_cache
 
 import numpy as np
 
-# A space next to other white space.
-WHITE_RUN = re.compile(r"\s | \s")
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 192 << 20
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -31,40 +29,54 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = 2 if len(vocabulary) <= 1 << 16 else 4
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():  # written with one character for each byte
+            self.token_bytes[i] = len(token)
+        self.after_space: dict[str, bytes] = {}
         self.room = CACHE_BYTES
 
+    def _ids(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.asarray(found[0].ids, "<u4")
+
     def _learn(self, words: list[str]) -> None:
-        cost = sum(map(len, words)) + 150 * len(words)
-        if cost > self.room:
-            self.known, self.room = {}, CACHE_BYTES
-        self.room -= cost
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, e in zip(words, encoded):
-            self.known[word] = np.asarray(e.ids, "<u4").tobytes()
+        """Encode ``words``, each as it reads after a space, in one go."""
+        text = " " + " ".join(words)
+        ids = self._ids(text)
+        sizes = [len(w) for w in words] if text.isascii() else [len(w.encode()) for w in words]
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes)
+                               + np.arange(1, len(words) + 1)) + 1
+        flat, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.after_space[word] = flat[start:end]
+            start = end
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if WHITE_RUN.search(text):
-            words = BETWEEN_WORDS.split(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
+        first, *words = text.split(" ")
+        known = self.after_space
         try:
-            return b"".join([self.known[w] for w in words])
+            return self._ids(first).tobytes() + b"".join([known[w] for w in words])
         except KeyError:
-            missing = [w for w in set(words) if w not in self.known]
-            if len(missing) * 150 + len(text) > CACHE_BYTES:  # one text beyond the cache
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                return np.asarray(ids, "<u4").tobytes()
-            before = self.known
+            missing = [w for w in dict.fromkeys(words) if w not in known]
+        if not all(w and not w[0].isspace() and not w[-1].isspace() for w in missing):
+            # Spaces meet other white space here and don't all start a word.
+            first, *words = BETWEEN_WORDS.split(text)
+            words = [w[1:] for w in words]
+            missing = [w for w in dict.fromkeys(words) if w not in known]
+        cost = 2 * sum(map(len, missing)) + 200 * len(missing)
+        if cost > self.room:
+            known = self.after_space = {}
+            self.room, missing = CACHE_BYTES, list(dict.fromkeys(words))
+            cost = 2 * sum(map(len, missing)) + 200 * len(missing)
+            if cost > CACHE_BYTES:  # one text with more words than the cache holds
+                return self._ids(text).tobytes()
+        if missing:
+            self.room -= cost
             self._learn(missing)
-            if self.known is not before:  # the cache was emptied: encode what it had
-                self._learn([w for w in set(words) if w not in self.known])
-            return b"".join([self.known[w] for w in words])
+        return self._ids(first).tobytes() + b"".join([known[w] for w in words])
 
 
 @lru_cache(maxsize=2)
