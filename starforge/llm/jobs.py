@@ -107,3 +107,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     from starforge.llm.html_text import extract_text
     return extract_text(_table(spark, folder, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    from starforge.llm.similar_texts import similar_groups
+    return similar_groups(_table(spark, folder, "documents"))
