@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
@@ -36,7 +36,7 @@ SMALL_REGION = 64
 BLOCK = 2048
 # Ids are sent to all executors up to this number, and joined by shuffles beyond it.
 BROADCAST_IDS = 1 << 21
-CLASSES = 64
+CLASSES = 256
 
 
 def _window(size: int, percent: int) -> int:
@@ -54,16 +54,16 @@ def _rows(columns: dict, lists: dict) -> pa.RecordBatch:
 
 
 def _summaries(words: int, percent: int):
-    """Size, digest, first shingles and the number of shingles in each of 64 classes."""
+    """Size, digest, first shingles and the number of shingles in each of 256 classes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch["text"].to_pylist(), words)
             counts = [np.bincount((s & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
-                      .astype("<u4").tobytes() for s in sets]
+                      .clip(max=255).astype("u1").tobytes() for s in sets]
             sums = [((s * (s >> np.uint64(7) | np.uint64(1))).sum(), s.sum()) for s in sets]
             yield _rows({"doc_id": batch["doc_id"], "size": pa.array(map(len, sets), pa.int64()),
                          "digest": [f"{a:x}-{b:x}" for a, b in sums], "classes": counts},
-                        {"first": [_longs(s[:2 * _window(len(s), percent)]) for s in sets]})
+                        {"first": [_longs(s[:3 * _window(len(s), percent) // 2]) for s in sets]})
     return run
 
 
@@ -75,6 +75,11 @@ def _full_sets(words: int):
     return run
 
 
+def _half(shingle: str) -> Column:
+    """The low 32 bits: enough to order shingles by, where a clash does no harm."""
+    return F.shiftright(F.shiftleft(shingle, 32), 32).cast("int")
+
+
 def _sized(ids: DataFrame) -> DataFrame:
     """Stored distinct ids, broadcast if they are few."""
     ids = materialize(ids.distinct(), "ids")
@@ -93,8 +98,9 @@ def _windows(common, percent: int, short_ones: bool):
             ids, sizes = batch["doc_id"].to_numpy(), batch["size"].to_numpy()
             lengths = pc.list_value_length(batch["first"]).to_numpy()
             values = batch["first"].flatten().to_numpy()
-            at = np.searchsorted(often, values)
-            last = (often[np.minimum(at, len(often) - 1)] == values if len(often)
+            half = values.astype(np.int32)
+            at = np.searchsorted(often, half)
+            last = (often[np.minimum(at, len(often) - 1)] == half if len(often)
                     else np.zeros(len(values), bool))
             windows = sizes + (-percent * sizes) // 100 + 1  # as _window, for all rows
             starts = np.cumsum(lengths) - lengths
@@ -166,7 +172,7 @@ def _may_link(percent: int):
     """Pairs whose sizes and class counts allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[f"classes_{s}"].to_pylist()), "<u4")
+            one, two = (np.frombuffer(b"".join(batch[f"classes_{s}"].to_pylist()), "u1")
                         .reshape(-1, CLASSES).astype(np.int64) for s in "ab")
             size = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
             shared = (size - np.abs(one - two).sum(axis=1)) // 2  # at most
@@ -247,9 +253,10 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
         groups.where("copies > 1"), "digest").where("doc_id != leader").select("doc_id")
     leaders = summaries.where("size > 0").join(_sized(copies), "doc_id", "left_anti")
 
-    common = (leaders.select(F.explode("first").alias("shingle")).groupBy("shingle").count()
+    common = (leaders.select(F.explode("first").alias("shingle"))
+              .select(_half("shingle").alias("shingle")).groupBy("shingle").count()
               .where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle")
-              .limit(MOST_COMMON).toPandas()["shingle"].to_numpy(np.int64))
+              .limit(MOST_COMMON).toPandas()["shingle"].to_numpy(np.int32))
     common = spark.sparkContext.broadcast(np.sort(common))
 
     def full_sets(ids: DataFrame) -> DataFrame:
