@@ -10,6 +10,7 @@ BYTE_KEYS = _random.integers(0, 1 << 64, 256, np.uint64)
 BYTE_KEYS[65:91] = BYTE_KEYS[97:123]  # A-Z count as a-z
 PLACE_KEYS = _random.integers(0, 1 << 64, 16, np.uint64) | np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SLICE_WORDS = 100_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -19,6 +20,20 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _word_digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One digest for each word, some 100,000 words at a time to bound the memory."""
+    found = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(starts), SLICE_WORDS):
+        own = slice(at, at + SLICE_WORDS)
+        sizes = ends[own] - starts[own]
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+        letters = data[place + np.repeat(starts[own], sizes)]
+        powers = np.multiply.accumulate(np.full(int(sizes.max()), STEP, np.uint64))
+        found[own] = np.add.reduceat(BYTE_KEYS[letters] * powers[place], first)
+    return _mix(found)
+
+
 def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray]:
     """The ascending distinct shingle digests of every text.
 
@@ -33,12 +48,7 @@ def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return [np.zeros(0, np.uint64) for _ in texts]
-    sizes = ends - starts
-    letters = BYTE_KEYS[data[~gap]]
-    first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    place = np.arange(len(letters)) - np.repeat(first, sizes)
-    powers = np.multiply.accumulate(np.full(int(sizes.max()), STEP, np.uint64))
-    word = _mix(np.add.reduceat(letters * powers[place], first))
+    word = _word_digests(data, starts, ends)
     # Words of text i lie between bounds i and i + 1.
     text_ends = np.cumsum([len(b) + 1 for b in blobs])
     bounds = np.concatenate(([0], np.searchsorted(starts, text_ends, "right")))
