@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.contamination import remove_contaminated
+from starforge.llm.ids import stored_ids
 from starforge.llm.packing import pack_documents
 from starforge.llm.personal_data import redact_personal_data
 from starforge.llm.quality import score_quality
@@ -24,14 +25,14 @@ SIMILAR_PERCENT = 80
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below one half."""
     scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = scores.where("score < 0.5").select("doc_id").distinct()
+    rejected = stored_ids(scores.where("score < 0.5").select("doc_id"))
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near duplicates."""
     groups = similar_groups(docs, SIMILAR_PERCENT, SHINGLE_WORDS)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    copies = stored_ids(groups.where("doc_id != component_id").select("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

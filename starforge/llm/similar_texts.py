@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
+from starforge.llm.ids import stored_ids
 from starforge.llm.runtime import prepare
 from starforge.llm.shingles import shingle_sets
 from starforge.operators.stage import materialize
@@ -34,8 +35,6 @@ MOST_COMMON = 1 << 20
 # Regions up to this size list their pairs; larger ones are compared as matrices.
 SMALL_REGION = 64
 BLOCK = 2048
-# Ids are sent to all executors up to this number, and joined by shuffles beyond it.
-BROADCAST_IDS = 1 << 21
 CLASSES = 256
 
 
@@ -80,12 +79,6 @@ def _half(shingle: str) -> Column:
     return F.shiftright(F.shiftleft(shingle, 32), 32).cast("int")
 
 
-def _sized(ids: DataFrame) -> DataFrame:
-    """Stored distinct ids, broadcast if they are few."""
-    ids = materialize(ids.distinct(), "ids")
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def _windows(common, percent: int, short_ones: bool):
     """Place of each shingle in its document's window, in the common order.
 
@@ -251,7 +244,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
         F.min("doc_id").alias("leader"), F.count("size").alias("copies")), "groups")
     copies = summaries.where("size > 0").select("doc_id", "digest").join(
         groups.where("copies > 1"), "digest").where("doc_id != leader").select("doc_id")
-    leaders = summaries.where("size > 0").join(_sized(copies), "doc_id", "left_anti")
+    leaders = summaries.where("size > 0").join(stored_ids(copies), "doc_id", "left_anti")
 
     common = (leaders.select(F.explode("first").alias("shingle"))
               .select(_half("shingle").alias("shingle")).groupBy("shingle").count()
@@ -260,7 +253,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
     common = spark.sparkContext.broadcast(np.sort(common))
 
     def full_sets(ids: DataFrame) -> DataFrame:
-        return docs.join(_sized(ids), "doc_id", "left_semi").mapInArrow(
+        return docs.join(stored_ids(ids), "doc_id", "left_semi").mapInArrow(
             _full_sets(words), "doc_id long, first array<long>")
 
     short = leaders.mapInArrow(_windows(common, percent, True), "doc_id long")
