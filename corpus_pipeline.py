@@ -7,7 +7,6 @@ before it kept. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.llm.contamination import remove_contaminated
 from starforge.llm.ids import stored_ids

@@ -34,7 +34,8 @@ COMMON = 64
 MOST_COMMON = 1 << 20
 # Regions up to this size list their pairs; larger ones are compared as matrices.
 SMALL_REGION = 64
-BLOCK = 2048
+BLOCK = 1024
+COLUMNS = 2048
 CLASSES = 256
 
 
@@ -198,13 +199,13 @@ def _compare_block(percent: int):
         row, used = np.repeat(np.arange(len(ids)), sizes), often[column]
         row, column = row[used], column_of[column[used]]
         shared = np.zeros((len(ids), len(ids)), np.float32)
-        for start in range(0, int(often.sum()), 4096):  # exact: counts stay far below 2 ** 24
-            part = np.zeros((len(ids), 4096), np.float32)
-            own = (column >= start) & (column < start + 4096)
+        for start in range(0, int(often.sum()), COLUMNS):  # exact: counts stay far below 2 ** 24
+            part = np.zeros((len(ids), COLUMNS), np.float32)
+            own = (column >= start) & (column < start + COLUMNS)
             part[row[own], column[own] - start] = 1
             shared += part @ part.T
-        linked = 100 * shared.astype(np.int64) >= percent * (
-            sizes[:, None] + sizes - shared.astype(np.int64))
+        # Whole numbers below 2 ** 24, so single precision is exact.
+        linked = (100 + percent) * shared >= percent * (sizes[:, None] + sizes).astype(np.float32)
         a, b, left = [], [], np.ones(len(ids), bool)
         for start in range(len(ids)):
             if not left[start]:
@@ -232,7 +233,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
 
     Equal sets are joined first and one document stands for all. No text is cut,
     no region is capped: regions with over 64 documents are compared in blocks
-    of some 2,000, each block pair in a task of its own.
+    of some 1,000, each block pair in a task of its own.
     """
     spark = docs.sparkSession
     prepare(spark)

@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-CACHE_BYTES = 144 << 20
+CACHE_BYTES = 100 << 20
 
 
 def tokenizer_file(path: str | None = None) -> str:
