@@ -87,34 +87,25 @@ class _CommitLog:
         self.dir = f"{root.rstrip('/')}/_commits"
 
     def entries(self) -> list[dict]:
-        names = [n for n in self.files.list_names(self.dir) if n.endswith(".json")]
-        return [json.loads(self.files.read(f"{self.dir}/{n}")) for n in names]
+        return self.files.read_markers(self.dir)
 
-    def last(self) -> dict | None:
-        e = self.entries()
-        return e[-1] if e else None
+    def next_number(self) -> int:
+        names = [n for n in self.files.list_names(self.dir) if n.endswith(".json")]
+        return int(names[-1].split(".")[0]) + 1 if names else 1
 
     def commit(self, seq: int, record: dict) -> None:
         if not self.files.create(f"{self.dir}/{seq:010d}.json", json.dumps(record)):
             raise RuntimeError(f"batch {seq} was committed by another run")
 
 
-def _batch_bounds(df: DataFrame, column: str, days: int) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive [start, end) day ranges covering ``column``'s days.
+def _contents(rows: DataFrame, period: str) -> dict[str, str]:
+    """Row count and checksum of every ``period``, to notice rows that arrive late.
 
-    Only the distinct days travel to the driver, a list bounded by the
-    calendar span, never the rows.
+    One entry for each day or month reaches the driver, never the rows.
     """
-    day_list = [r[0] for r in df.select(F.to_date(column).alias("d")).distinct()
-                .orderBy("d").collect()]
-    bounds, i = [], 0
-    while i < len(day_list):
-        start = day_list[i]
-        end = start + dt.timedelta(days=days)
-        while i < len(day_list) and day_list[i] < end:
-            i += 1
-        bounds.append((start, end))
-    return bounds
+    digest = F.sum(F.xxhash64(*[c for c in rows.columns if c != period]).cast("decimal(38)"))
+    return {r[0]: f"{r[1]}:{r[2]}" for r in
+            rows.groupBy(F.col(period).cast("string")).agg(F.count(F.lit(1)), digest).collect()}
 
 
 def upsert_rental_batches(spark: SparkSession, rental: DataFrame, root: str,
@@ -122,38 +113,47 @@ def upsert_rental_batches(spark: SparkSession, rental: DataFrame, root: str,
                           rows_per_range: int = 50_000_000) -> DataFrame:
     """Merge the rental extract into the table under ``root``, oldest batch first.
 
-    A batch holds the rows whose ``last_update`` falls in ``batch_days``
-    consecutive calendar days. Merging keeps, per rental_id, the row with the
-    greatest ``last_update`` (a late or repeated row changes nothing).
+    A batch holds the rows of up to ``batch_days`` days of ``last_update``.
+    Merging keeps, per rental_id, the row with the greatest ``last_update`` (a
+    late or repeated row changes nothing).
 
     The table is kept in rental_id ranges of about ``rows_per_range`` ids. A
     batch rewrites only the ranges it touches (new rentals and recent returns
     fall in the newest ranges), into a new folder; the commit marker of the
-    batch records the folder of every range. A rerun starts after the last
-    committed batch, and a replayed batch cannot change the result because the
-    merge is idempotent.
+    batch records the folder of every range and what each of its days held. A
+    rerun applies the days that are new or hold other rows than before, also
+    old ones that got late rows. Applying a day again cannot change the result.
     """
     log = _CommitLog(spark, root)
-    last = log.last()
-    if last:
-        lo, width = last["lo"], last["width"]
-        parts = dict(last["parts"])
-        done_until = dt.date.fromisoformat(last["end"])
+    entries = log.entries()
+    if entries:
+        lo, width, parts = entries[-1]["lo"], entries[-1]["width"], dict(entries[-1]["parts"])
     else:
         stats = rental.agg(F.min("rental_id").alias("lo"), F.max("rental_id").alias("hi")).first()
         lo = int(stats["lo"] or 0)
-        width = max(1, int(stats["hi"] or 0) - lo + 1)
-        width = max(1, min(width, rows_per_range))
-        parts, done_until = {}, None
-    seq = len(log.entries())
-    tagged = rental.select(*RENTAL_COLUMNS).withColumn(
-        "_range", F.floor((F.col("rental_id") - F.lit(lo)) / F.lit(width)).cast("long"))
-    applied = 0
-    for start, end in _batch_bounds(rental, "last_update", batch_days):
-        if done_until is not None and end <= done_until:
-            continue
-        batch = tagged.where((F.col("last_update") >= F.lit(start).cast("timestamp_ntz"))
-                             & (F.col("last_update") < F.lit(end).cast("timestamp_ntz")))
+        width = max(1, min(int(stats["hi"] or 0) - lo + 1, rows_per_range))
+        parts = {}
+    applied = {day: held for e in entries for day, held in e["days"].items()}
+    dated = rental.select(*RENTAL_COLUMNS, F.to_date("last_update").cast("string").alias("_day"))
+    held = {day: h for day, h in _contents(dated, "_day").items() if day}
+    pending = sorted(day for day, h in held.items() if applied.get(day) != h)
+    batches, start = [], None
+    for day in map(dt.date.fromisoformat, pending):
+        if start is None or day >= start + dt.timedelta(days=batch_days):
+            start = day
+            batches.append([])
+        batches[-1].append(day.isoformat())
+    batches = batches[:stop_after]
+    if batches:
+        # Split the pending rows once; each batch then reads its own folder.
+        days = spark.createDataFrame([(d, i) for i, batch in enumerate(batches) for d in batch],
+                                     "_day string, _batch int")
+        split = f"{root.rstrip('/')}/pending/{uuid.uuid4().hex}"
+        (dated.join(F.broadcast(days), "_day").drop("_day").withColumn(
+            "_range", F.floor((F.col("rental_id") - F.lit(lo)) / F.lit(width)).cast("long"))
+         .write.partitionBy("_batch").parquet(split))
+    for i, batch_days_held in enumerate(batches):
+        batch = spark.read.parquet(f"{split}/_batch={i}")
         touched = [r[0] for r in batch.select("_range").distinct().collect()]
         old_paths = [parts[str(t)] for t in touched if str(t) in parts]
         merged_input = batch
@@ -165,12 +165,8 @@ def upsert_rental_batches(spark: SparkSession, rental: DataFrame, root: str,
         merged.withColumn("_part", F.col("_range")).write.partitionBy("_part").parquet(path)
         for t in touched:
             parts[str(t)] = f"{path}/_part={t}"
-        seq += 1
-        log.commit(seq, {"start": start.isoformat(), "end": end.isoformat(), "lo": lo,
-                         "width": width, "parts": parts})
-        applied += 1
-        if stop_after is not None and applied >= stop_after:
-            break
+        log.commit(log.next_number(), {"days": {d: held[d] for d in batch_days_held}, "lo": lo,
+                                       "width": width, "parts": parts})
     if not parts:
         return spark.createDataFrame([], EXTRACTS["rental"])
     return spark.read.parquet(*parts.values()).select(*RENTAL_COLUMNS)
@@ -182,22 +178,23 @@ PAYMENT_COLUMNS = [f.name for f in EXTRACTS["payment"].fields]
 
 
 def append_payment_deliveries(spark: SparkSession, payment: DataFrame, root: str) -> DataFrame:
-    """Append every monthly delivery (by month of ``last_update``) not yet
-    committed under ``root``; return the stored table.
-
-    A payment is stored once, with its first delivery: the pending months are
-    processed in one pass where each payment_id goes to the earliest pending
-    month it appears in, minus ids already stored. The rows are written in one
-    new folder partitioned by month, and one marker per month commits it; a
-    restart skips committed months and redoes the rest in a fresh folder.
+    """Append the payments of every monthly delivery (by month of ``last_update``)
+    that isn't stored under ``root`` yet; return the stored table.
+
+    A payment is stored once, with its first delivery: each payment_id goes to
+    the earliest pending month it appears in, minus ids already stored. A month
+    is pending when it is new or holds other rows than when it was committed,
+    so rows that reach an old month late are appended too. The rows are written
+    in one new folder partitioned by month, and one marker per month commits
+    it; a restart skips committed months and redoes the rest in a fresh folder.
     """
     log = _CommitLog(spark, root)
     committed = log.entries()
-    done = {e["month"] for e in committed}
+    done = {e["month"]: e["held"] for e in committed}
     tagged = payment.select(*PAYMENT_COLUMNS).withColumn(
         "delivery", F.date_format("last_update", "yyyy-MM"))
-    months = [r[0] for r in tagged.select("delivery").distinct().orderBy("delivery").collect()]
-    pending = [m for m in months if m not in done]
+    held = {month: h for month, h in _contents(tagged, "delivery").items() if month}
+    pending = sorted(month for month, h in held.items() if done.get(month) != h)
     if pending:
         rows = tagged.where(F.col("delivery").isin(pending))
         first = rows.groupBy("payment_id").agg(F.min("delivery").alias("_first"))
@@ -209,10 +206,9 @@ def append_payment_deliveries(spark: SparkSession, payment: DataFrame, root: str
             fresh = fresh.join(stored_ids, "payment_id", "left_anti")
         path = f"{root.rstrip('/')}/deliveries/{uuid.uuid4().hex}"
         fresh.write.partitionBy("delivery").parquet(path)
-        seq = len(committed)
         for m in pending:
-            seq += 1
-            log.commit(seq, {"month": m, "path": f"{path}/delivery={m}"})
+            log.commit(log.next_number(), {"month": m, "held": held[m],
+                                           "path": f"{path}/delivery={m}"})
         committed = log.entries()
     return _read_deliveries(spark, committed)
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from starforge.operators.checks import ConstraintViolation, all_violations
 from starforge.operators.keys import dense_keys
 from starforge.plans import warehouse as W
+from starforge.operators.versions import current_versions
 from starforge.sources.extracts import extract_path, read_extracts
 from starforge.sources.schemas import EXTRACTS, WAREHOUSE, WAREHOUSE_ORDER
 from starforge.sources.store import HadoopFiles, WarehouseStore
@@ -93,6 +94,8 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
         done(table)
     dims = W.Dimensions(*(store.read_staged(version, t)
                           for t in ("dim_customer", "dim_film", "dim_store", "dim_staff")))
+    if need("fact_rental") or need("fact_payment"):
+        require_ids(src)
     if need("fact_rental"):
         if need("_rows_fact_rental"):
             store.stage(version, "_rows_fact_rental", W.rental_rows(src, dims, strict=False))
@@ -112,6 +115,23 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
     done("fact_payment")
 
 
+# Ids without which a fact row would be booked under the fallback key.
+REQUIRED_IDS = {"rental": ("rental_id", "customer_id", "staff_id", "inventory_id"),
+                "payment": ("payment_id", "customer_id", "staff_id")}
+
+
+def require_ids(src: W.Extracts) -> None:
+    """Raise when the latest version of a rental or payment lacks a required id."""
+    for table, ids in REQUIRED_IDS.items():
+        missing = " OR ".join(f"{c} IS NULL" for c in ids)
+        if not src[table].where(missing).head(1):  # no version at all lacks one
+            continue
+        bad = current_versions(src[table], ids[0]).where(missing).select(*ids).head(20)
+        if bad:
+            raise ConstraintViolation(f"{table} rows lack a required id; nothing published. "
+                                      + "; ".join(str(r.asDict()) for r in bad))
+
+
 def verify_version(spark: SparkSession, store: WarehouseStore, version: str) -> None:
     """Run the four checks on a staged version; raise with a summary on any violation."""
     tables = {t: store.read_staged(version, t) for t in WAREHOUSE_ORDER}

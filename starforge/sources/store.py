@@ -47,20 +47,35 @@ class HadoopFiles:
         return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)))
 
     def create(self, p: str, text: str) -> bool:
-        """Create ``p`` holding ``text``; False when it already exists."""
-        fs = self._fs(p)
-        try:
-            out = fs.create(self._path(p), False)
-        except Exception as err:  # FileAlreadyExistsException from the JVM
-            if "exists" in str(err).lower():
-                return False
-            raise
+        """Create ``p`` holding all of ``text``, or nothing; False when it already exists.
+
+        The text goes to a temporary name first, so readers never meet half a file.
+        """
+        fs, path = self._fs(p), self._path(p)
+        if fs.exists(path):
+            return False
+        draft = self._path(f"{p}.{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if fs.exists(path) or not fs.rename(draft, path):
+            fs.delete(draft, False)
+            return False
         return True
 
+    def read_markers(self, folder: str) -> list[dict]:
+        """All complete JSON markers of ``folder`` in order; one cut short by a crash is left out."""
+        found = []
+        for name in self.list_names(folder):
+            if name.endswith(".json"):
+                try:
+                    found.append(json.loads(self.read(f"{folder}/{name}")))
+                except ValueError:
+                    continue
+        return found
+
     def read(self, p: str) -> str:
         fs = self._fs(p)
         stream = fs.open(self._path(p))
@@ -127,10 +142,8 @@ class WarehouseStore:
 
     def published(self) -> dict | None:
         """The latest publish record: {"version", "tables": {name: path}}."""
-        names = [n for n in self.files.list_names(self._published_dir()) if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(self.files.read(f"{self._published_dir()}/{names[-1]}"))
+        records = self.files.read_markers(self._published_dir())
+        return records[-1] if records else None
 
     def publish(self, version: str, tables: list[str]) -> dict:
         """Switch readers to ``version`` in one step (a new publish marker)."""

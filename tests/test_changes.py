@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.versions import current_versions
 from starforge.plans.changes import (append_payment_deliveries, customer_history,
                                      upsert_rental_batches)
-from starforge.sources.extracts import read_extracts
+from starforge.sources.extracts import read_extract, read_extracts
 from starforge.sources.store import HadoopFiles
 from starforge.streaming import jobs as S
 from tests import fixture
@@ -54,6 +55,20 @@ def test_upsert_rewrites_only_touched_ranges(spark, data_root, scratch):
     assert len(last) > 1 and len(folders) > 1
 
 
+@pytest.mark.parametrize("job,table", [(upsert_rental_batches, "rental"),
+                                       (append_payment_deliveries, "payment")])
+def test_rows_for_committed_days_are_applied(spark, data_root, scratch, job, table):
+    """First up to the middle of a month without every tenth row, then everything."""
+    full = read_extract(spark, f"{data_root}/sf0.001", table)
+    early = full.where((F.col("last_update") < "2024-02-15") & (F.col(f"{table}_id") % 10 != 0))
+    job(spark, early, f"{scratch}/steps")
+    got = job(spark, full, f"{scratch}/steps")
+    ids = sorted(r[0] for r in got.select(f"{table}_id").collect())
+    assert ids == sorted(r[0] for r in full.select(f"{table}_id").distinct().collect())
+    if table == "rental":
+        assert _rows(got) == _rows(current_versions(full, "rental_id"))
+
+
 def test_payment_append_is_exactly_once(spark, data_root, scratch):
     payment = read_extracts(spark, f"{data_root}/sf0.001", ["payment"])["payment"]
     root = f"{scratch}/pay"

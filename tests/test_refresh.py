@@ -60,6 +60,12 @@ BAD_INPUTS = {
     "payment_before_calendar": {"payment": [
         (21, 10, 5, 11, Decimal("2.99"), dt.datetime(2004, 12, 31, 12), fixture.T0)]},
     "empty_customers": {"renter": []},
+    **{f"rental_without_{name}": {"rental": [tuple(
+        None if i == at else v for i, v in enumerate(
+            (11, dt.datetime(2024, 1, 5), 100, 10, None, 5, fixture.T0)))]}
+       for at, name in ((2, "copy"), (3, "customer"), (5, "staff"))},
+    "payment_without_customer": {"payment": [
+        (21, None, 5, 11, Decimal("2.99"), dt.datetime(2024, 1, 5), fixture.T0)]},
     "customer_address_missing": {"renter": [
         (10, 7, "Ann", "Lee", None, 404, 1, fixture.T0, fixture.T0)]},
     "district_too_long": {"address": [
@@ -83,7 +89,7 @@ def published(spark):
 def test_violations_fail_without_publishing(spark, scratch, published, case):
     root, before = published
     bad = fixture.write(spark, f"{scratch}/bad", BAD_INPUTS[case])
-    with pytest.raises(ConstraintViolation):
+    with pytest.raises(ConstraintViolation, match="required id" if "_without_" in case else None):
         refresh_warehouse(spark, bad, root)
     assert _snapshot(spark, root) == before
 
@@ -95,3 +101,10 @@ def test_wrong_type_fails_on_read(spark, scratch):
     from starforge.sources.extracts import read_extract
     with pytest.raises(SchemaMismatch):
         read_extract(spark, f"{scratch}/src", "country")
+
+
+def test_a_marker_cut_short_leaves_the_old_warehouse(spark, published):
+    root, before = published
+    store = WarehouseStore(spark, root)
+    assert store.files.create(f"{root}/_published/{10**15:020d}.json", "")
+    assert _snapshot(spark, root) == before
