@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import string
 import tempfile
@@ -23,39 +22,41 @@ URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 VERDICTS = ("allow", "block")
 
 
-def write_rules(rules: Iterable[tuple[str, str]], folder: str) -> None:
-    """Write (rule, verdict) pairs as a sorted digest array with the full strings beside it.
+def write_rules(rules: Iterable[tuple[str, str]], path: str) -> None:
+    """Write (rule, verdict) pairs to one file: sorted digests with the full strings after them.
 
-    A rule is a host and the start of a path, such as ``example.com/en/``.
+    A rule is a host and the start of a path, such as ``example.com/en/``. The
+    file holds the numbers of rules and of path lengths, then the digests, the
+    offsets of the strings, the path lengths, the verdicts and the strings.
     """
     found = {}
     for rule, verdict in rules:
-        host, slash, path = rule.partition("/")
-        found[host.lower() + slash + path] = VERDICTS.index(verdict)
+        host, slash, start = rule.partition("/")
+        found[host.lower() + slash + start] = VERDICTS.index(verdict)
     order = sorted((xxhash.xxh64_intdigest(r), r, v) for r, v in found.items())
     texts = [r.encode() for _, r, _ in order]
     if sum(map(len, texts)) + 17 * len(texts) > MAX_RULE_BYTES:
         raise ValueError("the rules are too large to send to every executor")
-    np.array([d for d, _, _ in order], "<u8").tofile(f"{folder}/digests")
-    np.array([0, *np.cumsum([len(t) for t in texts])], "<u8").tofile(f"{folder}/ends")
-    np.array([v for _, _, v in order], "u1").tofile(f"{folder}/verdicts")
-    with open(f"{folder}/texts", "wb") as out:
-        out.write(b"".join(texts))
-    with open(f"{folder}/path_lengths", "w") as out:
-        json.dump(sorted({len(r) - r.index("/") for r in found if "/" in r}), out)
+    lengths = sorted({len(r.partition("/")[1] + r.partition("/")[2]) for r in found})
+    numbers = [[len(texts), len(lengths)], [d for d, _, _ in order],
+               np.cumsum([0, *map(len, texts)]), lengths]
+    with open(path, "wb") as out:
+        for part in numbers:
+            out.write(np.array(part, "<u8").tobytes())
+        out.write(bytes(v for _, _, v in order) + b"".join(texts))
 
 
 class RuleArray:
-    """Reads what ``write_rules`` wrote; the arrays stay on disk and are mapped into memory."""
+    """Reads what ``write_rules`` wrote; the file is mapped into memory, not loaded."""
 
-    def __init__(self, folder: str):
-        def mapped(name: str, kind: str) -> np.ndarray:
-            path = f"{folder}/{name}"
-            return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
-        self.digests, self.ends = mapped("digests", "<u8"), mapped("ends", "<u8")
-        self.verdicts, self.texts = mapped("verdicts", "u1"), mapped("texts", "u1")
-        with open(f"{folder}/path_lengths") as f:
-            self.path_lengths = json.load(f)
+    def __init__(self, path: str):
+        data = np.memmap(path, "u1", "r")
+        n, k = data[:16].view("<u8").tolist()
+        at = np.cumsum([16, 8 * n, 8 * (n + 1), 8 * k, n])
+        self.digests, self.ends, lengths = (
+            data[i:j].view("<u8") for i, j in zip(at[:3], at[1:4]))
+        self.path_lengths = lengths.tolist()
+        self.verdicts, self.texts = data[at[3]:at[4]], data[at[4]:]
 
     def find(self, keys: list[str]) -> np.ndarray:
         """The position of each key's rule, -1 without one."""
@@ -122,14 +123,15 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], row_id: str =
     """
     spark: SparkSession = pages.sparkSession
     prepare(spark)
-    folder = tempfile.mkdtemp(prefix="url-rules-")
-    write_rules(rules, folder)
-    spark.sparkContext.addFile(folder, recursive=True)
+    handle, path_of_rules = tempfile.mkstemp(prefix="url-rules-")
+    os.close(handle)
+    write_rules(rules, path_of_rules)
+    spark.sparkContext.addFile(path_of_rules)  # served to the executors by the driver
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), URL, n) for n in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     rows = pages.select(F.col(row_id).alias("row_id"), host.alias("host"), path.alias("path"))
     kind = rows.schema["row_id"].dataType.simpleString()
     return rows.mapInArrow(
-        _judge(os.path.basename(folder), default),
+        _judge(os.path.basename(path_of_rules), default),
         f"row_id {kind}, host string, path string, rule string, verdict string",
     ).withColumnRenamed("row_id", row_id)
