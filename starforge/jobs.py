@@ -303,6 +303,11 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return customer_history(_src(spark, folder))
 
 
+def rental_customer_as_rented(spark: SparkSession, folder: str) -> DataFrame:
+    from starforge.plans.changes import rental_customer_as_rented
+    return rental_customer_as_rented(_src(spark, folder))
+
+
 def rental_upsert_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the rental extract in batches into a table under the shared folder."""
     from starforge.plans.changes import upsert_rental_batches
@@ -378,6 +383,14 @@ def film_co_rental_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _catalogue("film_co_rental_pairs", spark, folder)
 
 
+def film_stockouts(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("film_stockouts", spark, folder)
+
+
+def copy_payback(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("copy_payback", spark, folder)
+
+
 # Keys and catalog publishing ----------------------------------------------------
 
 def dense_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:

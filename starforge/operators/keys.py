@@ -1,16 +1,16 @@
 """Dense, repeatable surrogate keys without a single-task global sort.
 
 A global ``row_number()`` sends every row through one task. Instead the rows are
-cut into ranges of the leading order column (``bucket = (id - min) div width``);
-each range is counted (a partial aggregation, so only one row per range and
-task is shuffled), a running sum over the small table of range counts gives each
-range its offset, and a ``row_number`` inside each range, shuffled by range,
-adds the position. The key is ``offset + position``: exactly 1..n in the
-requested order, whatever the input partitioning.
-
-Because business ids are unique (or fan out by a small bounded factor), a range
-of ``width`` ids holds at most ``width`` ids, so no range can grow into a hot
-group even when one customer or store owns a large share of the rows.
+cut into ranges of the leading order column, at its approximate quantiles; each
+range is counted (a partial aggregation, so only one row per range and task is
+shuffled), a running sum over the small table of range counts gives each range
+its offset, and a ``row_number`` inside each range, shuffled by range, adds the
+position. The key is ``offset + position``: exactly 1..n in the requested order,
+whatever the input partitioning.
+
+Because business ids are unique (or fan out by a small bounded factor), ranges
+between quantiles hold nearly equal numbers of rows, also when ids have large
+gaps or outliers.
 """
 
 from __future__ import annotations
@@ -24,58 +24,64 @@ from pyspark.sql import functions as F
 from starforge.operators import stage
 
 DEFAULT_ROWS_PER_RANGE = 1 << 17
-MAX_RANGES = 1 << 18
+MAX_RANGES = 1 << 14
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def id_ranges(df: DataFrame, column: str, ranges: int, probe: DataFrame) -> DataFrame:
+    """Add ``_range``: 0 for the smallest ids and NULL, rising with ``column``.
+
+    The ranges lie between approximate quantiles of ``column`` in ``probe``, with
+    an error of a quarter of a range's share.
+    """
+    if ranges < 2:
+        return df.withColumn("_range", F.lit(0.0))
+    from pyspark.ml.feature import Bucketizer
+    cuts = probe.agg(F.percentile_approx(
+        column, [i / ranges for i in range(1, ranges)], 4 * ranges)).first()[0]
+    # Doubles keep the order of all longs, and that is all the ranges need.
+    splits = [-math.inf, *sorted({float(c) for c in cuts or []}), math.inf]
+    if len(splits) < 3:
+        return df.withColumn("_range", F.lit(0.0))
+    ids = df.withColumn("_id", F.coalesce(F.col(column).cast("double"), F.lit(-math.inf)))
+    return Bucketizer(splits=splits, inputCol="_id", outputCol="_range").transform(ids).drop("_id")
+
+
 def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: str | None = None,
                rows_per_range: int = DEFAULT_ROWS_PER_RANGE, materialize: bool = False,
                stats_from: DataFrame | None = None) -> DataFrame:
     """Add ``key`` = 1..n following ``order`` (ascending, NULLs first).
 
-    ``range_column`` (default: the first order column) must be an integer
+    ``range_column`` (default: the first order column) must be a numeric
     column that leads the order. ``materialize`` stages the input as Parquet in the
     shared checkpoint folder first, so an expensive input plan is computed once
     rather than once per pass; use it for facts built from joins.
     ``stats_from`` is a cheaper frame holding every value of ``range_column``
     (typically the source table the rows are built from); the range bounds are
-    then read from it instead of from ``df``. Only the range width depends on
-    them, never the keys.
+    then read from it instead of from ``df``. Only the ranges depend on them,
+    never the keys.
     """
     range_column = range_column or order[0]
     if materialize:
         df = stage.materialize(df, "keys")
     probe = df if stats_from is None else stats_from
-    stats = probe.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if n == 0 or lo is None:
-        lo = hi = 0
-    ranges = max(1, min(MAX_RANGES, math.ceil(max(n, 1) / rows_per_range)))
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    # ids are >= lo, so integer division is the floor.
-    rng = F.coalesce(F.expr(f"(`{range_column}` - {int(lo)}) div {width}"), F.lit(-1).cast("long"))
-    tagged = df.withColumn("_range", rng)
+    ranges = min(MAX_RANGES, math.ceil(probe.count() / rows_per_range))
+    tagged = id_ranges(df, range_column, ranges, probe)
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .cast("long").alias("_offset"))
     within = Window.partitionBy("_range").orderBy(*_order(order))
-    # At most MAX_RANGES + 1 rows of two longs (about 4 MB), whatever the input
-    # size, so the offset table is always safe to broadcast.
+    # At most MAX_RANGES rows of two numbers, whatever the input size, so the
+    # offset table is always safe to broadcast.
     keyed = (tagged.join(F.broadcast(offsets), "_range")
              .withColumn(key, (F.col("_offset") + F.row_number().over(within)).cast("long")))
     return keyed.drop("_range", "_offset")
 
 
-def dense_rank_keys(df: DataFrame, key: str, order: Sequence[str], **kwargs) -> DataFrame:
-    """Like ``dense_keys`` but returns only the key and the order columns."""
-    return dense_keys(df.select(*order), key, order, **kwargs)
-
-
 def global_rank(df: DataFrame, out: str, order: Sequence[str | Column]) -> DataFrame:
     """Add ``out`` = 1-based position of each row in a total ``order``.
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starforge.plans.warehouse_sql import CURRENT_RENTAL
+from starforge.plans.warehouse_sql import CURRENT_RENTAL, DISTINCT_PAYMENT
 
-# Exact distinct renters: the sketch is exact below its k, which the test
-# tables never reach per film.
+# Exact distinct renters: the sketch has no error at the few hundred renters
+# that a film has in the small tables.
 APPROX_DISTINCT_RENTERS_PER_FILM_SQL = """
 SELECT i.film_id, CAST(count(DISTINCT r.customer_id) AS BIGINT) AS renters_estimate
 FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id
@@ -47,3 +47,38 @@ cf AS (SELECT DISTINCT r.customer_id, i.film_id FROM rental_cur r
 SELECT a.film_id AS film_id_a, b.film_id AS film_id_b, CAST(count(*) AS BIGINT) AS shared
 FROM cf a JOIN cf b ON a.customer_id = b.customer_id AND a.film_id < b.film_id
 GROUP BY 1, 2 HAVING count(*) >= 3"""
+
+# Counts, at every instant when a rental starts, the copies out then; a period
+# ends with the first instant after it at which some copy is in.
+FILM_STOCKOUTS_SQL = f"""WITH {CURRENT_RENTAL},
+r AS (SELECT i.store_id, i.film_id, i.inventory_id, c.rental_date AS s,
+             coalesce(c.return_date, TIMESTAMP '2027-01-01 00:00:00') AS e
+      FROM rental_cur c JOIN inventory i ON c.inventory_id = i.inventory_id),
+ok AS (SELECT * FROM r WHERE e > s),
+stock AS (SELECT store_id, film_id, count(*) AS copies FROM inventory GROUP BY 1, 2),
+t AS (SELECT store_id, film_id, s AS t FROM ok UNION SELECT store_id, film_id, e FROM ok),
+state AS (SELECT t.store_id, t.film_id, t.t, count(DISTINCT ok.inventory_id) AS n_out
+          FROM t LEFT JOIN ok ON ok.store_id = t.store_id AND ok.film_id = t.film_id
+                              AND ok.s <= t.t AND t.t < ok.e
+          GROUP BY 1, 2, 3),
+full_out AS (SELECT state.*, copies, n_out = copies AS gone,
+                    lag(n_out = copies, 1, false) OVER (PARTITION BY store_id, film_id ORDER BY t) AS was
+             FROM state JOIN stock USING (store_id, film_id)),
+edges AS (SELECT *, lead(t) OVER (PARTITION BY store_id, film_id ORDER BY t) AS nxt
+          FROM full_out WHERE gone <> was)
+SELECT store_id, film_id, CAST(copies AS BIGINT) AS copies, t AS out_from, nxt AS out_until
+FROM edges WHERE gone"""
+
+COPY_PAYBACK_SQL = f"""WITH {CURRENT_RENTAL}, {DISTINCT_PAYMENT},
+p AS (SELECT r.inventory_id, pay.payment_date, pay.amount
+      FROM pay JOIN rental_cur r ON pay.rental_id = r.rental_id),
+c AS (SELECT i.inventory_id, i.film_id, i.store_id, f.replacement_cost
+      FROM inventory i LEFT JOIN film f ON i.film_id = f.film_id),
+running AS (SELECT inventory_id, payment_date,
+                   sum(amount) OVER (PARTITION BY inventory_id ORDER BY payment_date) AS total FROM p)
+SELECT c.inventory_id, c.film_id, c.store_id, c.replacement_cost,
+       CAST(coalesce((SELECT sum(amount) FROM p WHERE p.inventory_id = c.inventory_id), 0)
+            AS DECIMAL(18, 2)) AS revenue,
+       (SELECT min(payment_date) FROM running
+        WHERE running.inventory_id = c.inventory_id AND total >= c.replacement_cost) AS paid_back_at
+FROM c"""

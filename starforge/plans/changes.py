@@ -20,7 +20,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import columns as C
@@ -50,6 +50,25 @@ def customer_history(src: W.Extracts) -> DataFrame:
                         "valid_from", "valid_to", "is_current")
 
 
+def rental_customer_as_rented(src: W.Extracts) -> DataFrame:
+    """Each current rental with the customer version in force on its rental date.
+
+    A rental from before the customer's first version takes that version. A
+    customer has few versions, so the join multiplies no rows even for the
+    busiest account, and AQE may split or broadcast it.
+    """
+    earlier = F.lag("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    versions = customer_history(src).select(
+        F.col("customer_id").alias("_customer_id"), "version_key", "city", "country",
+        F.when(earlier.isNotNull(), F.col("valid_from")).alias("_from"), F.col("valid_to").alias("_to"))
+    rentals = W.current_rentals(src).select("rental_id", "customer_id", "rental_date")
+    in_force = ((F.col("customer_id") == F.col("_customer_id"))
+                & (F.col("_from").isNull() | (F.col("_from") <= F.col("rental_date")))
+                & (F.col("_to").isNull() | (F.col("_to") > F.col("rental_date"))))
+    return rentals.join(versions, in_force, "left").select(
+        "rental_id", "customer_id", "version_key", "city", "country")
+
+
 # Dimension merge ------------------------------------------------------------
 
 def merge_customer_dimension(existing: DataFrame, src: W.Extracts) -> DataFrame:

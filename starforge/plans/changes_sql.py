@@ -21,3 +21,12 @@ FROM rental_cur"""
 
 PAYMENT_DEDUP_APPEND_SQL = """SELECT DISTINCT ON (payment_id) payment_id, customer_id, staff_id,
        rental_id, amount, payment_date, last_update FROM payment"""
+
+RENTAL_CUSTOMER_AS_RENTED_SQL = f"""WITH {CURRENT_RENTAL},
+h AS ({CUSTOMER_HISTORY_SCD2_SQL}),
+first AS (SELECT customer_id, min(valid_from) AS since FROM h GROUP BY 1)
+SELECT r.rental_id, r.customer_id, h.version_key, h.city, h.country
+FROM rental_cur r LEFT JOIN first ON r.customer_id = first.customer_id
+LEFT JOIN h ON h.customer_id = r.customer_id
+    AND h.valid_from <= greatest(r.rental_date, first.since)
+    AND (h.valid_to IS NULL OR h.valid_to > greatest(r.rental_date, first.since))"""

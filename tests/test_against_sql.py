@@ -43,6 +43,9 @@ CASES = {
     "approx_top_films": KS.APPROX_TOP_FILMS_SQL,
     "peak_concurrent_rentals": KS.PEAK_CONCURRENT_RENTALS_SQL,
     "film_co_rental_pairs": KS.FILM_CO_RENTAL_PAIRS_SQL,
+    "film_stockouts": KS.FILM_STOCKOUTS_SQL,
+    "copy_payback": KS.COPY_PAYBACK_SQL,
+    "rental_customer_as_rented": CS.RENTAL_CUSTOMER_AS_RENTED_SQL,
     "dense_surrogate_keys": WS.DENSE_SURROGATE_KEYS_SQL,
     "catalog_full_reload": WS.WAREHOUSE_COUNTS_SQL,
     **{name: getattr(R, name.upper() + "_SQL") for name in R.REPORTS},

@@ -38,12 +38,13 @@ def test_duration_quantiles_rank_within_one_percent(spark, data_root):
             assert below - 0.01 * n <= target <= at_most + 0.01 * n, (name, q)
 
 
-def test_distinct_sketch_estimates_above_k(spark):
-    rows = [(g, v) for g, n in ((1, 20000), (2, 300)) for v in range(n)]
-    df = spark.createDataFrame(rows, "g long, v long")
-    est = {r["g"]: r["estimate"] for r in K.distinct_estimate(df, "g", "v", k=2048).collect()}
-    assert est[2] == 300
-    assert abs(est[1] - 20000) / 20000 < 0.1
+def test_distinct_sketch_for_small_and_large_groups(spark):
+    small = spark.range(999).selectExpr("1L AS g", "id AS v")
+    large = spark.range(50_000).selectExpr("2L AS g", "id * 7 AS v")
+    df = small.unionByName(large).unionByName(small)
+    est = {r["g"]: r["estimate"] for r in K.distinct_estimate(df, "g", "v").collect()}
+    assert abs(est[1] - 999) <= 2
+    assert abs(est[2] - 50_000) / 50_000 < 0.05
 
 
 def test_calendar_appended_twice_breaks_its_primary_key(spark):
