@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 
 WINDOW = 13
 COVERAGE_PERCENT = 5
@@ -167,7 +167,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     automaton = PassageAutomaton(((str(r[0]), words(r[1])) for r in rows), window)
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema],
                         "n_words long, n_hit long, items array<string>"])
-    found = docs.mapInArrow(_match(spark.sparkContext.broadcast(automaton)), schema)
+    found = map_batches(docs, _match(spark.sparkContext.broadcast(automaton)), schema)
     enough = 100 * F.col("n_hit") >= COVERAGE_PERCENT * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 

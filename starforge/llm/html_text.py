@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 from starforge.operators.stage import materialize
 
 # A subtree is part of the template when this many different pages of its host have it, and this share.
@@ -206,8 +206,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
     rows = pages.select("page_id", "url", markup.alias("html"), host.alias("host"),
                         F.xxhash64(markup).alias("page"))
-    subtrees = materialize(rows.select("host", "page", "html").mapInArrow(
-        _subtrees, "host string, page long, subtrees array<long>").distinct(), "subtrees")
+    subtrees = materialize(map_batches(
+        rows.select("host", "page", "html"), _subtrees,
+        "host string, page long, subtrees array<long>").distinct(), "subtrees")
     hosts = subtrees.groupBy("host").agg(F.count("page").alias("pages"))
     each = subtrees.select("host", "page", F.explode("subtrees").alias("subtree"))
     recurring = (each.groupBy("host", "subtree").agg(F.count("page").alias("n"))
@@ -215,6 +216,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
                  .where(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "subtree"))
     template = materialize(each.join(recurring, ["host", "subtree"]).groupBy("host", "page")
                            .agg(F.collect_set("subtree").alias("template")), "template")
-    return (rows.join(template, ["host", "page"], "left")
-            .select("page_id", "url", "html", "template")
-            .mapInArrow(_texts, f"page_id {kind}, url string, text string"))
+    return map_batches(rows.join(template, ["host", "page"], "left")
+                       .select("page_id", "url", "html", "template"),
+                       _texts, f"page_id {kind}, url string, text string")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 
 SHARD_ROWS = 1 << 16
 LEAF_ROWS = 128
@@ -116,8 +116,8 @@ def _round(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     both = vectors.select("shard", F.lit(False).alias("query"), "vec_id",
                           F.lit(None).cast("long").alias("floor"), "vector").unionByName(
         queries.select("shard", F.lit(True).alias("query"), "vec_id", "floor", "vector"))
-    return (both.repartition("shard").sortWithinPartitions("shard", "query")
-            .mapInArrow(_search(k), FOUND))
+    return map_batches(both.repartition("shard").sortWithinPartitions("shard", "query"),
+                       _search(k), FOUND)
 
 
 def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 from starforge.llm.tokens import tokenizer_file, word_tokenizer
 
 TIERS = (256, 512, 1024, 2048)
@@ -149,5 +149,5 @@ def pack_documents(docs: DataFrame, end_id: int = 1, tokenizer: str | None = Non
     packed again alone. Equal rows are packed once each.
     """
     prepare(docs.sparkSession)
-    return (docs.select("doc_id", "text")
-            .mapInArrow(_packed(tokenizer_file(tokenizer), end_id, tuple(tiers)), PIECES))
+    return map_batches(docs.select("doc_id", "text"),
+                       _packed(tokenizer_file(tokenizer), end_id, tuple(tiers)), PIECES)

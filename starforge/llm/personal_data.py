@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 
 KINDS = ("email", "ip", "card", "phone", "iban", "secret")
 THRESHOLD = 0.5
@@ -171,7 +171,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     prepare(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_find, f"doc_id {kind}, spans {SPANS}")
+    return map_batches(docs.select("doc_id", "text"), _find, f"doc_id {kind}, spans {SPANS}")
 
 
 def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +184,7 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the same columns, all spans of ``text`` replaced; ``n_chars`` is counted anew."""
     prepare(docs.sparkSession)
-    clean = docs.mapInArrow(_redact, T.StructType(docs.schema.fields))
+    clean = map_batches(docs, _redact, T.StructType(docs.schema.fields))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return clean

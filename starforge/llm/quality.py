@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 from starforge.operators.stage import materialize
 
 RIDGE = 1e-3
@@ -55,7 +55,7 @@ def _total(rows: DataFrame, compute) -> np.ndarray:
         total = sum(compute(b) for b in batches if len(b))
         if isinstance(total, np.ndarray):
             yield pa.RecordBatch.from_pydict({"i": np.arange(len(total)), "x": total})
-    sums = rows.mapInArrow(run, "i long, x double").groupBy("i").agg(F.sum("x")).collect()
+    sums = map_batches(rows, run, "i long, x double").groupBy("i").agg(F.sum("x")).collect()
     return np.array([x for _, x in sorted(map(tuple, sums))])
 
 
@@ -153,8 +153,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     prepare(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    features = materialize(docs.select("doc_id", "text").mapInArrow(
-        _features, f"doc_id {kind}, features {FEATURES}"), "features")
+    features = materialize(map_batches(
+        docs.select("doc_id", "text"), _features, f"doc_id {kind}, features {FEATURES}"), "features")
     known = labels.where("quality is not null").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
@@ -164,4 +164,4 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return features.select("doc_id", F.lit(0.5).alias("score"))
     model = fit(features.select("features", F.lit(False).alias("trusted")).unionByName(trusted),
                 min(prior, 0.99))
-    return features.mapInArrow(_score(model), f"doc_id {kind}, score double")
+    return map_batches(features, _score(model), f"doc_id {kind}, score double")

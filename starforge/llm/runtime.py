@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-# Rows of text vary from nothing to megabytes, so batches are bounded by bytes as well.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-                  "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
+# Rows vary from a few numbers to megabytes of text, so bytes bound a batch before rows do.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
+                  "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _shipped: set[str] = set()
 
 
@@ -35,3 +38,23 @@ def prepare(spark: SparkSession) -> None:
                     out.write(path, os.path.relpath(path, os.path.dirname(PACKAGE)))
     spark.sparkContext.addPyFile(archive)
     _shipped.add(app)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system, which allocators otherwise keep for later."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def map_batches(rows: DataFrame, run: Callable, schema) -> DataFrame:
+    """``rows.mapInArrow(run, schema)``, whose workers are small again after each task.
+
+    Spark keeps Python workers for later tasks, several to a core where one
+    function feeds another, so what they hold while idle counts.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _release_memory()
+    return rows.mapInArrow(task, schema)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
 from starforge.llm.ids import stored_ids
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 from starforge.llm.shingles import shingle_sets
 from starforge.operators.stage import materialize
 
@@ -35,6 +35,7 @@ MOST_COMMON = 1 << 20
 # Regions up to this size list their pairs; larger ones are compared as matrices.
 SMALL_REGION = 64
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 20
 COLUMNS = 2048
 CLASSES = 256
 
@@ -118,7 +119,7 @@ MEMBER = "a long, b long, region long"
 
 
 def _pairs(percent: int):
-    """Rows come by region. Pairs that may be similar; members alone where a region is large."""
+    """Rows come by region. Pairs that may be similar; members with -size where a region is large."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -142,7 +143,7 @@ def _pairs(percent: int):
             if length > SMALL_REGION:
                 own = (at[:, None] + np.arange(length)).ravel()
                 a.append(rows[1, own])
-                b.append(np.full(len(own), -1))
+                b.append(-rows[2, own])
                 region.append(rows[0, own])
                 continue
             i, j = np.triu_indices(length, 1)
@@ -167,7 +168,7 @@ def _may_link(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (np.frombuffer(b"".join(batch[f"classes_{s}"].to_pylist()), "u1")
-                        .reshape(-1, CLASSES).astype(np.int64) for s in "ab")
+                        .reshape(-1, CLASSES).astype(np.int16) for s in "ab")
             size = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
             shared = (size - np.abs(one - two).sum(axis=1)) // 2  # at most
             near = 100 * shared >= percent * (size - shared)
@@ -233,13 +234,13 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
 
     Equal sets are joined first and one document stands for all. No text is cut,
     no region is capped: regions with over 64 documents are compared in blocks
-    of some 1,000, each block pair in a task of its own.
+    of some 1,000 documents or a million shingles, each pair of blocks by itself.
     """
     spark = docs.sparkSession
     prepare(spark)
     docs = docs.select("doc_id", "text")
-    summaries = materialize(docs.mapInArrow(
-        _summaries(words, percent),
+    summaries = materialize(map_batches(
+        docs, _summaries(words, percent),
         "doc_id long, size long, digest string, classes binary, first array<long>"), "shingles")
     groups = materialize(summaries.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("leader"), F.count("size").alias("copies")), "groups")
@@ -254,17 +255,18 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
     common = spark.sparkContext.broadcast(np.sort(common))
 
     def full_sets(ids: DataFrame) -> DataFrame:
-        return docs.join(stored_ids(ids), "doc_id", "left_semi").mapInArrow(
-            _full_sets(words), "doc_id long, first array<long>")
+        return map_batches(docs.join(stored_ids(ids), "doc_id", "left_semi"),
+                           _full_sets(words), "doc_id long, first array<long>")
 
-    short = leaders.mapInArrow(_windows(common, percent, True), "doc_id long")
+    short = map_batches(leaders, _windows(common, percent, True), "doc_id long")
     longer = full_sets(short).withColumn("size", F.size("first").cast("long"))
     window = "shingle long, doc_id long, size int, place int"
     columns = ["doc_id", "size", "first"]
-    members = leaders.select(columns).mapInArrow(_windows(common, percent, False), window).unionByName(
-        longer.select(columns).mapInArrow(_windows(common, percent, False), window))
-    found = materialize(members.repartition("shingle").sortWithinPartitions("shingle")
-                        .mapInArrow(_pairs(percent), MEMBER), "regions")
+    members = map_batches(leaders.select(columns).unionByName(longer.select(columns)),
+                          _windows(common, percent, False), window)
+    found = materialize(map_batches(
+        members.repartition("shingle").sortWithinPartitions("shingle"), _pairs(percent), MEMBER),
+        "regions")
 
     # The difference of two sets is at least the sum of differences over the classes.
     classes = leaders.select("doc_id", "size", "classes")
@@ -272,14 +274,17 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
                                           F.col("classes").alias(f"classes_{side}")), side)
-    pairs = materialize(pairs.mapInArrow(_may_link(percent), "a long, b long"), "pairs")
+    pairs = materialize(map_batches(pairs, _may_link(percent), "a long, b long"), "pairs")
     sets = materialize(full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "sets")
-    links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("first").alias("one")), "a")
-             .join(sets.select(F.col("doc_id").alias("b"), F.col("first").alias("two")), "b")
-             .mapInArrow(_similar(percent), "a long, b long"))
-
-    large = found.where("b < 0").select(F.col("a").alias("doc_id"), "region")
-    slices = large.groupBy("region").agg(F.ceil(F.count("doc_id") * 2 / BLOCK).cast("int").alias("slices"))
+    links = map_batches(
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("first").alias("one")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("first").alias("two")), "b"),
+        _similar(percent), "a long, b long")
+
+    large = found.where("b < 0").select(F.col("a").alias("doc_id"), (-F.col("b")).alias("size"),
+                                        "region")
+    slices = large.groupBy("region").agg(F.ceil(2 * F.greatest(
+        F.count("doc_id") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("slices") - 1, F.lit(0))))
     blocks = (large.join(slices, "region").withColumn("own", own).withColumn("other", other)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.elias_fano import EliasFano, encode
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 from starforge.llm.tokens import tokenizer_file, word_tokenizer
 
 SEGMENT_TOKENS = 1 << 18
@@ -70,10 +70,9 @@ def write_token_file(docs: DataFrame, path: str, end_id: int = 0,
     streams its range and holds one segment at a time.
     """
     prepare(docs.sparkSession)
-    (docs.select("doc_id", "text").repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_segments(tokenizer_file(tokenizer), end_id), SEGMENTS)
-     .write.parquet(path))
+    rows = (docs.select("doc_id", "text").repartitionByRange("doc_id")
+            .sortWithinPartitions("doc_id", "text"))
+    map_batches(rows, _segments(tokenizer_file(tokenizer), end_id), SEGMENTS).write.parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +101,6 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (segments.groupBy("part").agg(F.sum("n_tokens").alias("size"))
              .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("parts")))
-    return (segments.join(F.broadcast(parts), "part")
-            .select("n_tokens", "doc_ids", "ends", "ids",
-                    (F.col("parts") + F.col("first_token")).alias("before"))
-            .mapInArrow(_documents, DOCUMENTS))
+    rows = segments.join(F.broadcast(parts), "part").select(
+        "n_tokens", "doc_ids", "ends", "ids", (F.col("parts") + F.col("first_token")).alias("before"))
+    return map_batches(rows, _documents, DOCUMENTS)

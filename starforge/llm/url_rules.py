@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.runtime import prepare
+from starforge.llm.runtime import map_batches, prepare
 
 MAX_RULE_BYTES = 1 << 30
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -131,7 +131,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], row_id: str =
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     rows = pages.select(F.col(row_id).alias("row_id"), host.alias("host"), path.alias("path"))
     kind = rows.schema["row_id"].dataType.simpleString()
-    return rows.mapInArrow(
-        _judge(os.path.basename(path_of_rules), default),
+    return map_batches(
+        rows, _judge(os.path.basename(path_of_rules), default),
         f"row_id {kind}, host string, path string, rule string, verdict string",
     ).withColumnRenamed("row_id", row_id)
