@@ -40,7 +40,7 @@ def prepare(spark: SparkSession) -> None:
     _shipped.add(app)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Give freed memory back to the system, which allocators otherwise keep for later."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
@@ -56,5 +56,5 @@ def map_batches(rows: DataFrame, run: Callable, schema) -> DataFrame:
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        _release_memory()
+        release_memory()
     return rows.mapInArrow(task, schema)

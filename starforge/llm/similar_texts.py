@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
 from starforge.llm.ids import stored_ids
-from starforge.llm.runtime import map_batches, prepare
+from starforge.llm.runtime import map_batches, prepare, release_memory
 from starforge.llm.shingles import shingle_sets
 from starforge.operators.stage import materialize
 
@@ -35,7 +34,7 @@ MOST_COMMON = 1 << 20
 # Regions up to this size list their pairs; larger ones are compared as matrices.
 SMALL_REGION = 64
 BLOCK = 1024
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 19
 COLUMNS = 2048
 CLASSES = 256
 
@@ -188,38 +187,44 @@ def _similar(percent: int):
     return run
 
 
-def _compare_block(percent: int):
+def _block_links(block: pa.Table, percent: int) -> pa.Table:
     """Links within one block of a large region, as few as connect the same documents."""
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        ids, sets = block["doc_id"].to_numpy(), block["first"].tolist()
-        sizes = np.array([len(s) for s in sets])
-        flat = np.concatenate(sets)
-        _, column, count = np.unique(flat, return_inverse=True, return_counts=True)
-        often = count > 1  # all others are shared by none
-        column_of = np.cumsum(often) - 1
-        row, used = np.repeat(np.arange(len(ids)), sizes), often[column]
-        row, column = row[used], column_of[column[used]]
-        shared = np.zeros((len(ids), len(ids)), np.float32)
-        for start in range(0, int(often.sum()), COLUMNS):  # exact: counts stay far below 2 ** 24
-            part = np.zeros((len(ids), COLUMNS), np.float32)
-            own = (column >= start) & (column < start + COLUMNS)
-            part[row[own], column[own] - start] = 1
-            shared += part @ part.T
-        # Whole numbers below 2 ** 24, so single precision is exact.
-        linked = (100 + percent) * shared >= percent * (sizes[:, None] + sizes).astype(np.float32)
-        a, b, left = [], [], np.ones(len(ids), bool)
-        for start in range(len(ids)):
-            if not left[start]:
-                continue
-            left[start], reached = False, [start]
-            while reached:
-                i = reached.pop()
-                new = np.flatnonzero(linked[i] & left)
-                left[new] = False
-                a += [ids[i]] * len(new)
-                b += ids[new].tolist()
-                reached += new.tolist()
-        return pd.DataFrame({"a": a, "b": b}, dtype="int64")
+    ids, sets = block["doc_id"].to_numpy(), block["first"].combine_chunks()
+    sizes, flat = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
+    _, column, count = np.unique(flat, return_inverse=True, return_counts=True)
+    often = count > 1  # all others are shared by none
+    used = often[column]
+    row, column = np.repeat(np.arange(len(ids)), sizes)[used], (np.cumsum(often) - 1)[column[used]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int(often.sum()), COLUMNS):
+        own = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        part = np.zeros((len(ids), COLUMNS), np.float32)
+        part[row[own], column[own] - start] = 1
+        shared += part @ part.T
+    # Whole numbers below 2 ** 24, so single precision is exact.
+    linked = (100 + percent) * shared >= percent * (sizes[:, None] + sizes).astype(np.float32)
+    a, b, left = [], [], np.ones(len(ids), bool)
+    for start in range(len(ids)):
+        if not left[start]:
+            continue
+        left[start], reached = False, [start]
+        while reached:
+            i = reached.pop()
+            new = np.flatnonzero(linked[i] & left)
+            left[new] = False
+            a += [ids[i]] * len(new)
+            b += ids[new].tolist()
+            reached += new.tolist()
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _compare_block(percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        links = _block_links(block, percent)
+        release_memory()
+        return links
     return run
 
 
@@ -234,7 +239,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
 
     Equal sets are joined first and one document stands for all. No text is cut,
     no region is capped: regions with over 64 documents are compared in blocks
-    of some 1,000 documents or a million shingles, each pair of blocks by itself.
+    of some 1,000 documents or 500,000 shingles, each pair of blocks by itself.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -292,7 +297,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
               .select("doc_id", "region", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
     large_links = (blocks.join(full_sets(large.select("doc_id")), "doc_id")
-                   .groupBy("region", "i", "j").applyInPandas(_compare_block(percent), "a long, b long"))
+                   .groupBy("region", "i", "j").applyInArrow(_compare_block(percent), "a long, b long"))
 
     components = connected_components(links.unionByName(large_links))
     ids = groups.join(components, F.col("leader") == F.col("id"), "left").select(

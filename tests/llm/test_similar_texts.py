@@ -31,7 +31,9 @@ def plain_groups(rows: list[tuple[int, str | None]], percent: int) -> set[tuple[
 def rows():
     """Made up for this test: copies, edited copies in chains, a shared passage, odd texts."""
     rng = random.Random(11)
-    word = lambda: "".join(rng.choices("abcdefghij", k=4))
+
+    def word():
+        return "".join(rng.choices("abcdefghij", k=4))
     passage = [word() for _ in range(60)]
     texts: list[str | None] = [None, "", " \n ", "one", "ONE", "one two three", "one two three",
                                "a b c d", "A b\tc d", "é è", "É è"]
