@@ -118,8 +118,12 @@ class Page:
 
     def dropped(self, mains: list[Element]) -> list[Element]:
         """Elements that by their tag or name are no part of the main text."""
-        inside = lambda e: any(m.start <= e.start < m.end for m in mains)
-        holds = lambda e: any(e.start <= m.start < e.end for m in mains)
+
+        def inside(e):
+            return any(m.start <= e.start < m.end for m in mains)
+
+        def holds(e):
+            return any(e.start <= m.start < e.end for m in mains)
         return [e for e in self.elements if not holds(e)
                 and (e.tag in NEVER or e.around or e.tag == "header" and not inside(e))]
 

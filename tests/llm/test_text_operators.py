@@ -91,7 +91,8 @@ def plain_hits(text: list[bytes], items: dict[str, list[bytes]], window: int) ->
 def test_passages_equal_looking_everywhere():
     rng = random.Random(4)
     for _ in range(200):
-        text = lambda n: [bytes([c]) for c in rng.choices(b"abc", k=n)]
+        def text(n):
+            return [bytes([c]) for c in rng.choices(b"abc", k=n)]
         items = {str(i): text(rng.choice([0, 2, 3, 5, 9, 14])) for i in range(5)}
         document = text(rng.choice([0, 1, 8, 40]))
         spans, found = PassageAutomaton(items.items(), 5).match(document)
