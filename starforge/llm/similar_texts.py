@@ -288,8 +288,9 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
 
     large = found.where("b < 0").select(F.col("a").alias("doc_id"), (-F.col("b")).alias("size"),
                                         "region")
-    slices = large.groupBy("region").agg(F.ceil(2 * F.greatest(
-        F.count("doc_id") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("slices"))
+    # Stored, so that Spark knows their size and needn't deal out the members by region.
+    slices = materialize(large.groupBy("region").agg(F.ceil(2 * F.greatest(
+        F.count("doc_id") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("slices")), "slices")
     own = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("slices") - 1, F.lit(0))))
     blocks = (large.join(slices, "region").withColumn("own", own).withColumn("other", other)
