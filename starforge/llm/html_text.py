@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from starforge.operators.stage import materialize
 # A subtree is part of the template when this many different pages of its host have it, and this share.
 MIN_PAGES = 5
 MIN_SHARE = 0.02
+# Real paragraphs and headings recur as well, so they need more pages and a much higher share.
+PLAIN_PAGES = 10
+PLAIN_SHARE = 0.5
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)"
                    r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*>", re.S)
@@ -27,10 +31,12 @@ RAW = frozenset("script style textarea title noscript iframe svg template".split
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr br".split())
 CONTAINERS = frozenset("div section ul ol dl nav aside header footer form table figure".split())
+MARKED_MAIN = re.compile(r"(?i)<(?:article|main)\b")
 NEVER = frozenset("head nav footer aside form button select dialog menu".split()) | RAW
 # Elements that an opening tag of the same group closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+ROOTS = frozenset("html head body".split())
 HOLDS = frozenset("table ul ol dl select body article main section div".split())
 # Words in class, id or role that name parts around an article.
 AROUND = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment "
@@ -106,10 +112,11 @@ class Page:
             stack.append((tag, start, around))
         close(0, size)
 
-    def mains(self) -> list[Element]:
-        """The outermost elements marked as the page's own content, if any."""
+    def mains(self, template: list[tuple[int, int]]) -> list[Element]:
+        """The outermost elements marked as the page's own content, if any are left of it."""
         for tag in ("article", "main"):
-            found = sorted((e for e in self.elements if e.tag == tag and not e.around),
+            found = sorted((e for e in self.elements if e.tag == tag and not e.around
+                            and not any(start <= e.start < end for start, end in template)),
                            key=lambda e: e.start)
             if found:
                 return [e for i, e in enumerate(found) if not i or e.start >= max(
@@ -128,28 +135,36 @@ class Page:
                 and (e.tag in NEVER or e.around or e.tag == "header" and not inside(e))]
 
     def subtree(self, e: Element) -> int:
-        """A signed 64-bit digest of an element with all that it holds."""
+        """A signed 64-bit digest of an element with all that it holds; odd for containers.
+
+        What holds a marked article is no container: copies of an article recur too.
+        """
         plain = " ".join(self.markup[e.start:e.end].split())
-        return xxhash.xxh64_intdigest(plain) - (1 << 63)
-
-    def template_candidates(self) -> list[int]:
-        """Containers that only their recurrence could tell from the main text."""
-        mains = self.mains()
-        gone = self.dropped(mains)
-        found = set()
-        for e in self.elements:
-            if (e.tag in CONTAINERS and not any(g.start <= e.start < g.end for g in gone)
-                    and (not mains or any(m.start < e.start < m.end for m in mains))):
-                found.add(self.subtree(e))
-        return sorted(found)
+        container = e.tag in CONTAINERS and not MARKED_MAIN.search(plain)
+        return (xxhash.xxh64_intdigest(plain) & ~1 | container) - (1 << 63)
+
+    def blocks(self) -> list[Element]:
+        """Elements with text that are whole blocks or, such as a lone ``span``, whole lines."""
+        edges = sorted([0, *self.breaks, *self.spaces, len(self.markup)])
+        texts = [start for start, end in self.texts if not self.markup[start:end].isspace()]
+
+        def has_text(start, end):
+            return bisect_left(texts, start) < bisect_left(texts, end)
+
+        def whole_line(e):
+            return not (has_text(edges[max(0, bisect_left(edges, e.start) - 1)], e.start)
+                        or has_text(e.end, edges[bisect_left(edges, e.end)]))
+        return [e for e in self.elements if e.tag not in ROOTS and has_text(e.start, e.end)
+                and (e.tag not in INLINE or whole_line(e))]
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
-        """Blocks of the main text, joined by newlines, without subtrees in ``template``."""
-        mains = self.mains()
-        gone = self.dropped(mains)
-        if template:
-            gone += [e for e in self.elements if e.tag in CONTAINERS and self.subtree(e) in template]
-        cuts = sorted((e.start, e.end) for e in gone)
+        """Blocks of the main text, joined by newlines, without subtrees in ``template``.
+
+        Tags and names are asked only about what the template leaves.
+        """
+        cuts = [(e.start, e.end) for e in self.blocks() if self.subtree(e) in template] if template else []
+        mains = self.mains(cuts)
+        cuts = sorted(cuts + [(e.start, e.end) for e in self.dropped(mains)])
         keep = [(m.start, m.end) for m in mains] or [(0, len(self.markup))]
         blocks, block = [], []
         marks = sorted([(b, 0) for b in self.breaks] + [(s, 1) for s in self.spaces])
@@ -177,7 +192,8 @@ class Page:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [Page(h).template_candidates() for h in batch["html"].to_pylist()]
+        pages = [Page(h) for h in batch["html"].to_pylist()]
+        found = [sorted({p.subtree(e) for e in p.blocks()}) for p in pages]
         yield pa.RecordBatch.from_arrays(
             [batch["host"], batch["page"], pa.array(found, pa.list_(pa.int64()))],
             names=["host", "page", "subtrees"])
@@ -194,12 +210,14 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and main ``text`` of every row of ``pages`` (page_id, url, html).
 
-    The main text is the marked article, or the whole body without one, less
-    menus, headers, footers, asides, notices, adverts, forms, scripts and
-    comments, as told by tags and names; and less containers whose whole
-    subtree recurs on at least 5 different pages and 2% of all pages of their
-    host. Plain paragraphs of an article always stay, and copies of a page count
-    as one. Null or empty html gives an empty text; a null url has an empty host.
+    Blocks that recur on a host are its template and go first, whatever their
+    tag: containers such as menus, boxes and lists whose whole subtree is on at
+    least 5 different pages and 2% of all pages of their host; paragraphs,
+    headings and other lines on at least 10 pages and half of all. Copies of a
+    page count as one. Of the rest, the main text is the marked article, or the
+    whole body without one, less menus, headers, footers, asides, notices,
+    adverts, forms, scripts and comments, as told by tags and names. Null or
+    empty html gives an empty text; a null url has an empty host.
 
     Spark counts (host, subtree) pairs; a page then gets only those template
     subtrees that it holds itself.
@@ -215,9 +233,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
         "host string, page long, subtrees array<long>").distinct(), "subtrees")
     hosts = subtrees.groupBy("host").agg(F.count("page").alias("pages"))
     each = subtrees.select("host", "page", F.explode("subtrees").alias("subtree"))
+    plain = F.col("subtree") % 2 == 0
     recurring = (each.groupBy("host", "subtree").agg(F.count("page").alias("n"))
-                 .where(F.col("n") >= MIN_PAGES).join(hosts, "host")
-                 .where(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "subtree"))
+                 .where(F.col("n") >= F.when(plain, PLAIN_PAGES).otherwise(MIN_PAGES)).join(hosts, "host")
+                 .where(F.col("n") >= F.when(plain, PLAIN_SHARE).otherwise(MIN_SHARE) * F.col("pages"))
+                 .select("host", "subtree"))
     template = materialize(each.join(recurring, ["host", "subtree"]).groupBy("host", "page")
                            .agg(F.collect_set("subtree").alias("template")), "template")
     return map_batches(rows.join(template, ["host", "page"], "left")

@@ -124,6 +124,15 @@ def test_page_text(spark):
     assert (texts[20], texts[21], texts[22]) == ("", "plain", "T\na")
 
 
+def test_recurring_plain_blocks_go(spark):
+    page = ("<article><h1>Story {0}</h1><span>Sign up</span><p>Own {0} <b>x</b></p><p>Quote {1}</p>"
+            "<h2>Follow us</h2><p>All rights reserved</p></article><article>Most read</article>")
+    pages = [(i, "http://h.org/", page.format(i, i % 4)) for i in range(24)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Story {i}\nOwn {i} x\nQuote {i % 4}" for i in range(24)}
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
