@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from starforge.llm.runtime import map_batches, prepare
 from starforge.operators.stage import materialize
 
-# A subtree is part of the template when this many different pages of its host have it, and this share.
+# A container is part of the template when this many different pages of its host have it. It is no
+# share, as a section of a large host may have its own menu.
 MIN_PAGES = 5
-MIN_SHARE = 0.02
 # Real paragraphs and headings recur as well, so they need more pages and a much higher share.
 PLAIN_PAGES = 10
 PLAIN_SHARE = 0.5
@@ -193,10 +193,12 @@ class Page:
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = [Page(h) for h in batch["html"].to_pylist()]
+        own = [xxhash.xxh64_intdigest(p.text()) - (1 << 63) for p in pages]
         found = [sorted({p.subtree(e) for e in p.blocks()}) for p in pages]
         yield pa.RecordBatch.from_arrays(
-            [batch["host"], batch["page"], pa.array(found, pa.list_(pa.int64()))],
-            names=["host", "page", "subtrees"])
+            [batch["host"], batch["page"], pa.array(own, pa.int64()),
+             pa.array(found, pa.list_(pa.int64()))],
+            names=["host", "page", "own", "subtrees"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,9 +214,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks that recur on a host are its template and go first, whatever their
     tag: containers such as menus, boxes and lists whose whole subtree is on at
-    least 5 different pages and 2% of all pages of their host; paragraphs,
-    headings and other lines on at least 10 pages and half of all. Copies of a
-    page count as one. Of the rest, the main text is the marked article, or the
+    least 5 different pages, however large the host; paragraphs, headings and
+    other lines on at least 10 pages and half of all. Pages of one text, such as
+    an article under several addresses, count as one. Of the rest, the main text is the marked article, or the
     whole body without one, less menus, headers, footers, asides, notices,
     adverts, forms, scripts and comments, as told by tags and names. Null or
     empty html gives an empty text; a null url has an empty host.
@@ -230,13 +232,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
                         F.xxhash64(markup).alias("page"))
     subtrees = materialize(map_batches(
         rows.select("host", "page", "html"), _subtrees,
-        "host string, page long, subtrees array<long>").distinct(), "subtrees")
-    hosts = subtrees.groupBy("host").agg(F.count("page").alias("pages"))
-    each = subtrees.select("host", "page", F.explode("subtrees").alias("subtree"))
+        "host string, page long, own long, subtrees array<long>").distinct(), "subtrees")
+    hosts = subtrees.groupBy("host").agg(F.count_distinct("own").alias("pages"))
+    each = subtrees.select("host", "page", "own", F.explode("subtrees").alias("subtree"))
     plain = F.col("subtree") % 2 == 0
-    recurring = (each.groupBy("host", "subtree").agg(F.count("page").alias("n"))
+    recurring = (each.groupBy("host", "subtree").agg(F.count_distinct("own").alias("n"))
                  .where(F.col("n") >= F.when(plain, PLAIN_PAGES).otherwise(MIN_PAGES)).join(hosts, "host")
-                 .where(F.col("n") >= F.when(plain, PLAIN_SHARE).otherwise(MIN_SHARE) * F.col("pages"))
+                 .where(~plain | (F.col("n") >= PLAIN_SHARE * F.col("pages")))
                  .select("host", "subtree"))
     template = materialize(each.join(recurring, ["host", "subtree"]).groupBy("host", "page")
                            .agg(F.collect_set("subtree").alias("template")), "template")

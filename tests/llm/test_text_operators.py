@@ -133,6 +133,15 @@ def test_recurring_plain_blocks_go(spark):
         i: f"Story {i}\nOwn {i} x\nQuote {i % 4}" for i in range(24)}
 
 
+def test_section_menus_of_a_large_host_go(spark):
+    page = "<nav>{0}</nav><div><p>Section {1}</p><p>Its menu</p></div><div><p>Text {2}</p></div>"
+    pages = [(i, "http://h.org/", page.format(i, i % 200, i)) for i in range(2000)]
+    pages += [(i, "http://h.org/", page.format(i, 0, "under ten addresses")) for i in range(2000, 2010)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Text {i}" if i < 2000 else "Text under ten addresses" for i in range(2010)}
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
