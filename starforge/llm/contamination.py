@@ -121,11 +121,10 @@ class PassageAutomaton:
                         items.add(name)
                         longest = max(longest, length)
                 if longest:
-                    if spans and i - longest <= spans[-1][1]:
-                        first = min(spans.pop()[0], i - longest)
-                        spans.append((first, i))
-                    else:
-                        spans.append((i - longest, i))
+                    first = i - longest
+                    while spans and first <= spans[-1][1]:
+                        first = min(spans.pop()[0], first)
+                    spans.append((first, i))
         return spans, sorted(items)
 
 

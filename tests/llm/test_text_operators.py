@@ -99,6 +99,12 @@ def test_passages_equal_looking_everywhere():
         assert (sum(e - s for s, e in spans), found) == plain_hits(document, items, 5)
 
 
+def test_long_passage_covers_earlier_short_ones():
+    text = [b"%d" % i for i in range(13)]
+    items = {"a": text[:2], "b": text[5:7], "c": text}
+    assert PassageAutomaton(items.items()).match(text) == ([(0, 13)], ["a", "b", "c"])
+
+
 def test_contaminated_documents_go(spark):
     item = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(1, "Start, " + item.upper() + "!", 5), (2, "clean", 6), (3, None, 7)],
