@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ MAX_ITEM_BYTES = 256 << 20
 # Words are digits, letters and everything beyond ASCII; A-Z are lower-cased.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127
                    else 32 for b in range(256))
+WORD = re.compile(rb"[^ ]+")
+SPANS = "array<struct<start:int,end:int,words:int>>"
+SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())]))
 
 
 def words(text: str | None) -> list[bytes]:
@@ -128,30 +132,47 @@ class PassageAutomaton:
         return spans, sorted(items)
 
 
+def places(text: str, spans: list[tuple[int, int]]) -> list[dict]:
+    """Word spans of ``text`` in code points, ``end`` exclusive, with their numbers of words."""
+    if not spans:
+        return []
+    raw = text.encode()
+    at = [m.span() for m in WORD.finditer(raw.translate(WORD_BYTES))]
+    found, done, chars = [], 0, 0
+    for first, last in spans:
+        start, end = at[first][0], at[last - 1][1]
+        begin = chars + len(raw[done:start].decode())
+        done, chars = end, begin + len(raw[start:end].decode())
+        found.append({"start": begin, "end": chars, "words": last - first})
+    return found
+
+
 def _match(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
-            n_words, n_hit, found = [], [], []
-            for text in batch["text"]:
-                own = words(text.as_py())
+            n_words, n_hit, found, where = [], [], [], []
+            for text in batch["text"].to_pylist():
+                own = words(text)
                 spans, items = automaton.match(own)
                 n_words.append(len(own))
                 n_hit.append(sum(end - start for start, end in spans))
                 found.append(items)
+                where.append(places(text, spans))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(n_words, pa.int64()),
-                 pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string()))],
-                names=[*batch.schema.names, "n_words", "n_hit", "items"])
+                [*batch.columns, pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
+                 pa.array(found, pa.list_(pa.string())), pa.array(where, SPAN_TYPE)],
+                names=[*batch.schema.names, "n_words", "n_hit", "items", "spans"])
     return run
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` (with ``text``) and n_words, n_hit, ``items``, contaminated.
+    """``docs`` (with ``text``) and n_words, n_hit, ``items``, ``spans``, contaminated.
 
     A document word is hit when it lies in a passage of ``items`` (item_id,
     text): ``window`` consecutive words, or a whole shorter item. ``items`` lists
-    the ids with such passages, sorted as strings. A document is contaminated
+    the ids with such passages, sorted as strings, and ``spans`` the hit places in
+    code points (start, end, words), touching ones merged. A document is contaminated
     when at least 5% of its words are hit. Null and empty texts have no words.
 
     The items (at most 256 MB of text) are sent to every executor as one
@@ -165,15 +186,49 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     rows = items.select(F.col("item_id").cast("string"), "text").collect()
     automaton = PassageAutomaton(((str(r[0]), words(r[1])) for r in rows), window)
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema],
-                        "n_words long, n_hit long, items array<string>"])
+                        f"n_words long, n_hit long, items array<string>, spans {SPANS}"])
     found = map_batches(docs, _match(spark.sparkContext.broadcast(automaton)), schema)
     enough = 100 * F.col("n_hit") >= COVERAGE_PERCENT * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with names that don't clash with those of a result; only ``text`` keeps its own."""
+    names = [f"_{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names).withColumnRenamed(names[docs.columns.index("text")], "text")
+
+
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without contaminated documents; all others stay as they are."""
-    names = [f"_{i}" for i in range(len(docs.columns))]  # none clashes with the result's own
-    plain = docs.toDF(*names).withColumnRenamed(names[docs.columns.index("text")], "text")
+    plain = _numbered(docs)
     kept = find_contamination(plain, items).where(~F.col("contaminated"))
     return kept.select(*[F.col(old).alias(new) for old, new in zip(plain.columns, docs.columns)])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            for span in reversed(spans):
+                text = text[:span["start"]] + text[span["end"]:]
+            texts.append(text)
+        at = batch.schema.names.index("text")
+        yield (batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+               .select(batch.schema.names[:-1]))
+
+
+def remove_passages(docs: DataFrame, items: DataFrame, most_words: int = 2 * WINDOW,
+                    percent: int = COVERAGE_PERCENT) -> DataFrame:
+    """All ``docs``, less the benchmark passages that exceed a limit; ``n_chars`` is counted anew.
+
+    A passage goes when it has more than ``most_words`` words, and all passages
+    of a document go when they make up ``percent`` of its words or more.
+    """
+    plain = _numbered(docs)
+    covered = 100 * F.col("n_hit") >= percent * F.col("n_words")
+    gone = F.filter("spans", lambda s: covered | (s["words"] > most_words))
+    clean = map_batches(find_contamination(plain, items).select(*plain.columns, gone.alias("spans")),
+                        _cut, plain.schema).toDF(*docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return clean

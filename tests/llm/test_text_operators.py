@@ -8,7 +8,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starforge.llm.contamination import PassageAutomaton, find_contamination, remove_contaminated, words
+from starforge.llm.contamination import (PassageAutomaton, find_contamination, remove_contaminated,
+                                         remove_passages, words)
 from starforge.llm.html_text import extract_text
 from starforge.llm.neighbours import top_neighbours
 from starforge.llm.personal_data import find_spans, redact, redact_personal_data
@@ -117,6 +118,17 @@ def test_contaminated_documents_go(spark):
     assert words("A-é 1_b") == [b"a", "é".encode(), b"1", b"b"]
 
 
+def test_passages_over_a_limit_go(spark):
+    item = " ".join(f"w{i}" for i in range(40))
+    short, rest = item[:item.index(" w15")], "é " * 400
+    texts = [f"É, {item}! {'é ' * 4000}", f"é {short}. {rest}", f"é {short}. é {short}; é", "é", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "spans long, text string, n_chars int")
+    items = spark.createDataFrame([("a", item)], "item_id string, text string")
+    want = [f"É, ! {'é ' * 4000}", texts[1], "é . é ; é", "é", None]
+    assert [tuple(r) for r in sorted(remove_passages(docs, items).collect())] == [
+        (i, t, None if t is None else len(t)) for i, t in enumerate(want)]
+
+
 def test_page_text(spark):
     frame = ("<html><head><title>no</title></head><body><nav>menu</nav><div class='x'><p>Join us</p></div>"
              "{}<footer>no</footer><script>if (a < b) '</p>'</script></body></html>")
