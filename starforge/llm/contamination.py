@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.runtime import map_batches, prepare
+from starforge.operators.stage import materialize
 
 WINDOW = 13
 COVERAGE_PERCENT = 5
-MAX_ITEM_BYTES = 256 << 20
+# Words of one automaton, which takes 1 to 2 KB a word, and of one piece of a long item.
+PART_WORDS = 1 << 18
+PIECE_WORDS = 1 << 12
 # Words are digits, letters and everything beyond ASCII; A-Z are lower-cased.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127
                    else 32 for b in range(256))
@@ -27,6 +31,13 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+def add_span(spans: list[tuple[int, int]], start: int, end: int) -> None:
+    """Merge a span into ``spans``, none of which ends after it."""
+    while spans and start <= spans[-1][1]:
+        start = min(spans.pop()[0], start)
+    spans.append((start, end))
+
+
 class PassageAutomaton:
     """All passages of the test items: one state for each set of places where words can end.
 
@@ -125,10 +136,7 @@ class PassageAutomaton:
                         items.add(name)
                         longest = max(longest, length)
                 if longest:
-                    first = i - longest
-                    while spans and first <= spans[-1][1]:
-                        first = min(spans.pop()[0], first)
-                    spans.append((first, i))
+                    add_span(spans, i - longest, i)
         return spans, sorted(items)
 
 
@@ -147,21 +155,60 @@ def places(text: str, spans: list[tuple[int, int]]) -> list[dict]:
     return found
 
 
-def _match(shared):
+def _pieces(window: int):
+    """Items cut into pieces of bounded length, which overlap so that every passage is whole in one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
         for batch in batches:
-            n_words, n_hit, found, where = [], [], [], []
-            for text in batch["text"].to_pylist():
+            for name, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
                 own = words(text)
-                spans, items = automaton.match(own)
-                n_words.append(len(own))
-                n_hit.append(sum(end - start for start, end in spans))
-                found.append(items)
-                where.append(places(text, spans))
+                pieces = [own[i:i + PIECE_WORDS + window - 1]
+                          for i in range(0, max(len(own) - window + 1, min(len(own), 1)), PIECE_WORDS)]
+                yield pa.RecordBatch.from_pydict({
+                    "item_id": pa.array([str(name)] * len(pieces), pa.string()),
+                    "text": pa.array([b" ".join(p).decode() for p in pieces], pa.string()),
+                    "size": pa.array(map(len, pieces), pa.int64())})
+    return run
+
+
+def _part_hits(shared):
+    """Word spans and items of the texts that repeat passages of one part of the items."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value
+        for batch in batches:
+            hits = [automaton.match(words(text)) for text in batch["text"].to_pylist()]
+            hit = pa.array([bool(spans) for spans, _ in hits], pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [batch["_key"], pa.array([[list(s) for s in spans] for spans, _ in hits],
+                                         pa.list_(pa.list_(pa.int64()))),
+                 pa.array([items for _, items in hits], pa.list_(pa.string()))],
+                names=["_key", "_spans", "_items"]).filter(hit)
+    return run
+
+
+def _merged(spans: list[list[int]] | None, items: list[str] | None) -> tuple[list, list[str]]:
+    """What ``PassageAutomaton.match`` would find with all parts in one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans or (), key=lambda s: s[1]):
+        add_span(merged, start, end)
+    return merged, sorted(set(items or ()))
+
+
+def _measure(shared=None):
+    """Words and hits of each text, by one automaton or from the hits of all parts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            split = [words(text) for text in texts]
+            if shared is None:
+                hits = list(map(_merged, batch["_spans"].to_pylist(), batch["_items"].to_pylist()))
+                batch = batch.select([n for n in batch.schema.names if n not in ("_spans", "_items")])
+            else:
+                hits = list(map(shared.value.match, split))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                 pa.array(found, pa.list_(pa.string())), pa.array(where, SPAN_TYPE)],
+                [*batch.columns, pa.array(map(len, split), pa.int64()),
+                 pa.array([sum(end - start for start, end in spans) for spans, _ in hits], pa.int64()),
+                 pa.array([items for _, items in hits], pa.list_(pa.string())),
+                 pa.array([places(text, spans) for text, (spans, _) in zip(texts, hits)], SPAN_TYPE)],
                 names=[*batch.schema.names, "n_words", "n_hit", "items", "spans"])
     return run
 
@@ -175,19 +222,43 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     code points (start, end, words), touching ones merged. A document is contaminated
     when at least 5% of its words are hit. Null and empty texts have no words.
 
-    The items (at most 256 MB of text) are sent to every executor as one
-    automaton; documents stream past it and aren't shuffled.
+    Items of up to 262,144 words in all are sent to every executor as one
+    automaton; documents stream past it and aren't shuffled. More items are cut
+    into parts of about half that size. All documents stream past each part, and
+    the hits of all parts are joined to them by a digest of the text.
     """
     spark = docs.sparkSession
     prepare(spark)
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items hold {size} bytes of text; at most {MAX_ITEM_BYTES} fit")
-    rows = items.select(F.col("item_id").cast("string"), "text").collect()
-    automaton = PassageAutomaton(((str(r[0]), words(r[1])) for r in rows), window)
+    pieces = materialize(map_batches(items.select(F.col("item_id").cast("string"), "text"), _pieces(window),
+                                     "item_id string, text string, size long").distinct(), "passages")
+    size = pieces.agg(F.sum("size")).first()[0] or 0
+    parts = 1 if size <= PART_WORDS else -(-2 * size // PART_WORDS)
+
+    def automaton(rows: DataFrame):
+        own = ((r["item_id"], words(r["text"])) for r in rows.select("item_id", "text").collect())
+        return spark.sparkContext.broadcast(PassageAutomaton(own, window))
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema],
                         f"n_words long, n_hit long, items array<string>, spans {SPANS}"])
-    found = map_batches(docs, _match(spark.sparkContext.broadcast(automaton)), schema)
+    if parts == 1:
+        found = map_batches(docs, _measure(automaton(pieces)), schema)
+    else:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part")
+        # Sorted, so that reading one part skips the others.
+        pieces = materialize(pieces.select("*", part).repartitionByRange("part")
+                             .sortWithinPartitions("part"), "parts")
+        key = F.sha2("text", 256).alias("_key")
+        hits = []
+        for i in range(parts):
+            shared = automaton(pieces.where(F.col("part") == i))
+            hits.append(materialize(map_batches(
+                docs.select(key, "text"), _part_hits(shared),
+                "_key string, _spans array<array<long>>, _items array<string>")
+                .dropDuplicates(["_key"]), "hits"))
+            shared.destroy()
+        merged = reduce(DataFrame.unionByName, hits).groupBy("_key").agg(
+            *[F.flatten(F.collect_list(c)).alias(c) for c in ("_spans", "_items")])
+        found = map_batches(docs.select("*", key).join(merged, "_key", "left").drop("_key"),
+                            _measure(), schema)
     enough = 100 * F.col("n_hit") >= COVERAGE_PERCENT * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from starforge.llm import contamination
 from starforge.llm.contamination import (PassageAutomaton, find_contamination, remove_contaminated,
                                          remove_passages, words)
 from starforge.llm.html_text import extract_text
@@ -118,6 +119,30 @@ def test_contaminated_documents_go(spark):
     assert words("A-é 1_b") == [b"a", "é".encode(), b"1", b"b"]
 
 
+def test_items_in_many_parts(spark, monkeypatch):
+    rng = random.Random(5)
+
+    def text(n):
+        return " ".join(rng.choices("abc", k=n))
+    items = spark.createDataFrame([(i, text([0, 2, 9, 60][i % 4])) for i in range(12)],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(i, text(30)) for i in range(40)] + [(40, None), (41, "d")],
+                                 "doc_id long, text string")
+    whole = sorted(find_contamination(docs, items, 7).collect())
+    monkeypatch.setattr(contamination, "PART_WORDS", 100)
+    monkeypatch.setattr(contamination, "PIECE_WORDS", 10)
+    built, build = [], PassageAutomaton.__init__
+
+    def counted(self, own, window):
+        built.append(list(own))
+        build(self, built[-1], window)
+    monkeypatch.setattr(PassageAutomaton, "__init__", counted)
+    assert sorted(find_contamination(docs, items, 7).collect()) == whole
+    assert len(built) > 1 and max(sum(len(t) for _, t in part) for part in built) <= 100
+    plain = {str(r.item_id): words(r.text) for r in items.collect()}
+    assert [(r.n_hit, r["items"]) for r in whole] == [plain_hits(words(r.text), plain, 7) for r in whole]
+
+
 def test_passages_over_a_limit_go(spark):
     item = " ".join(f"w{i}" for i in range(40))
     short, rest = item[:item.index(" w15")], "é " * 400
