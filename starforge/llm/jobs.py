@@ -113,3 +113,20 @@ def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     from starforge.llm.similar_texts import similar_groups
     return similar_groups(_table(spark, folder, "documents"))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with the word BPE and decode them again; digests of ids and text."""
+    from starforge.llm.word_bpe import decode_ids, encode_texts
+    return decode_ids(encode_texts(_table(spark, folder, "documents"))).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder all documents for fill-in-the-middle training, and rebuild each from its output."""
+    from starforge.llm.fill_in_middle import fill_in_middle, original_text
+    restored = original_text(F.col("text"), F.col("form"))
+    return fill_in_middle(_table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
