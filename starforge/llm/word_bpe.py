@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 import re
-from collections import defaultdict
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,11 +25,12 @@ from starforge.llm.runtime import map_batches, prepare
 
 # A text is cut between words after this many characters, and each part is encoded alone.
 PART_CHARS = 1 << 20
-# Words kept per worker with their ids; longer ones are encoded anew each time.
+# What a worker keeps of words and their ids; longer words are encoded anew each time.
 CACHE_BYTES = 100 << 20
 CACHED_CHARS = 100
-# Python counts these as white space, the tokenizer doesn't.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+# In these, case and classes of characters are the same for Python and the tokenizer, whatever
+# their versions of Unicode, and all letters are composed.
+PLAIN = "\0-\u024f"
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -37,12 +38,23 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _plain_class(kinds: str) -> str:
+    """Plain characters of some Unicode categories, for use within brackets."""
+    chars = map(chr, range(ord(PLAIN[-1]) + 1))
+    return "".join(re.escape(c) for c in chars if unicodedata.category(c)[0] in kinds)
+
+
+def _byte_names() -> list[str]:
+    """The character that stands for each byte in byte-level files: itself if it prints."""
+    prints = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in prints else next(others)) for b in range(256)]
+
+
 class PairEncoder:
-    """Encodes as the tokenizer of ``path`` does, for BPE files that drop white space.
+    """Encodes as the tokenizer of ``path`` does, for byte-level BPE files that drop white space."""
 
-    The file's own normaliser and splitter turn each piece between white space
-    into words; ``merge`` does the rest.
-    """
+    EDGE = 512  # stands between words; 0 to 255 are bytes, 256 to 511 those that end a word
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -50,43 +62,52 @@ class PairEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.ids: dict[str, int] = spec["model"]["vocab"]
-        self.word_end: str = spec["model"]["end_of_word_suffix"] or ""
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.added = {token.content: i for i, token in added.items()}
-        self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if added else None
-        names = {i: t for t, i in self.tokenizer.get_vocab().items()}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
-        self.edge = len(self.names)  # stands between words; no pair has it
+        ids, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
+        self.byte_of = {name: b for b, name in enumerate(_byte_names())}
+        self.first_ids = np.array([ids[c + e] for e in ("", end) for c in self.byte_of] + [-2])
+        self.wide = max(ids.values()) + 3  # leaves room for the edge, which is -2
         self.ranks: dict[int, int] = {}
         self.rules: list[tuple[int, int, int]] = []
         lowest: dict[int, int] = {}
         for rank, (a, b) in enumerate(spec["model"]["merges"]):
-            left, right, new = self.ids[a], self.ids[b], self.ids[a + b]
-            self.rules.append((left, right, new))
-            self.ranks[left * (self.edge + 1) + right] = rank
-            lowest.setdefault(left, rank), lowest.setdefault(right, rank)
+            rule = ids[a], ids[b], ids[a + b]
+            self.rules.append(rule)
+            self.ranks[rule[0] * self.wide + rule[1]] = rank
+            for symbol in rule[:2]:
+                lowest.setdefault(symbol, rank)
         if any(lowest.get(new, rank + 1) <= rank for rank, (_, _, new) in enumerate(self.rules)):
             raise ValueError(f"{path}: a merge rule comes before the one that makes its symbol")
+        pairs = self.first_ids[:, None] * self.wide + self.first_ids
+        self.first_ranks = np.array([self.ranks.get(k, -1) for k in pairs.ravel().tolist()],
+                                    np.int32).reshape(pairs.shape)
+        added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.added = {text: np.array([i], "<u4").tobytes() for text, i in added.items()}
+        self.split_added = re.compile("(" + "|".join(map(re.escape, added or ["(?!)"])) + ")")
+        self.unusual = re.compile(f"[^{PLAIN}]" + "".join("|" + re.escape(t) for t in added))
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for name, chars in (("\\p{L}", _plain_class("L")), ("\\p{N}", _plain_class("N")),
+                            ("\\s", "\t-\r \x85\xa0")):
+            pattern = pattern.replace(name, chars)
+        self.plain_words = re.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, list[str]] = {}
         self.room = CACHE_BYTES
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """Ids of every word, by applying the rules of all words in ascending rank."""
-        ids, wide, ranks = self.ids, self.edge + 1, self.ranks
-        symbols = [self.edge]
-        for word in words:
-            symbols += [ids[c] for c in word[:-1]]
-            symbols += [ids[word[-1] + self.word_end], self.edge]
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = defaultdict(list)
-        for at in range(len(symbols) - 1):
-            rank = ranks.get(symbols[at] * wide + symbols[at + 1])
-            if rank is not None:
-                places[rank].append(at)
-        active = list(places)
-        heapq.heapify(active)
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Ids of every word, by applying the rules to all words in ascending rank."""
+        raw = np.frombuffer((" " + " ".join(words) + " ").encode(), np.uint8)
+        codes, edge = raw.astype(np.int64), raw == ord(" ")
+        codes[:-1][edge[1:]] += 256
+        codes[edge] = self.EDGE
+        symbols = self.first_ids[codes].tolist()
+        first = self.first_ranks[codes[:-1], codes[1:]]
+        at = np.flatnonzero(first >= 0)
+        at = at[np.argsort(first[at], kind="stable")]
+        active, starts = np.unique(first[at], return_index=True)
+        places = {rank: found.tolist() for rank, found in zip(active.tolist(), np.split(at, starts[1:]))}
+        active = list(places)  # ascending, so it is a heap
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        ranks, wide = self.ranks.get, self.wide
         while active:
             rank = heapq.heappop(active)
             left, right, new = self.rules[rank]
@@ -99,70 +120,95 @@ class PairEncoder:
                 after[at], before[following] = following, at
                 for start, key in ((previous, symbols[previous] * wide + new),
                                    (at, new * wide + symbols[following])):
-                    found = ranks.get(key)
-                    if found is not None:
-                        if found not in places:
-                            heapq.heappush(active, found)
+                    found = ranks(key)
+                    if found is None:
+                        continue
+                    if found in places:
                         places[found].append(start)
-        encoded, at = [], after[0]
-        for _ in words:
-            word = []
-            while symbols[at] != self.edge:
-                word.append(symbols[at])
-                at = after[at]
-            encoded.append(word)
-            at = after[at]
-        return encoded
-
-    def _words(self, piece: str) -> list[str | int]:
-        """Words of a piece without white space, and the ids of added tokens in it."""
-        parts = self.split_added.split(piece) if self.split_added and "<" in piece else [piece]
-        found: list[str | int] = []
-        for part in parts:
+                    else:
+                        places[found] = [start]
+                        heapq.heappush(active, found)
+        left = np.array(symbols)
+        left = left[left != -1]
+        edges = np.flatnonzero(left == -2) - np.arange(len(words) + 1)
+        flat, ends = left[left >= 0].astype("<u4").tobytes(), (4 * edges).tolist()
+        return [flat[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _unusual_words(self, piece: str) -> list[str]:
+        """Words, and added tokens, of a piece without white space, by the tokenizer's own rules."""
+        found = []
+        for part in self.split_added.split(piece):
             if part in self.added:
-                found.append(self.added[part])
+                found.append(part)
             elif part:
                 plain = self.tokenizer.normalizer.normalize_str(part)
-                found += [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
+                found += [bytes(map(self.byte_of.__getitem__, w)).decode()
+                          for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
         return found
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        split = [self._words(p) for p in pieces]
-        words = list(dict.fromkeys(w for found in split for w in found if isinstance(w, str)))
-        ids = dict(zip(words, self.merge(words)))
-        return {piece: np.array([i for w in found for i in (ids[w] if isinstance(w, str) else [w])],
-                                "<u4").tobytes() for piece, found in zip(pieces, split)}
+    def words(self, text: str) -> list[str]:
+        if not self.unusual.search(text):
+            return self.plain_words(text.lower())
+        found = []
+        for piece in re.split("[ \t\n\r]+", text):
+            if not self.unusual.search(piece):
+                found += self.plain_words(piece.lower())
+                continue
+            words = self.pieces.get(piece)
+            if words is None:
+                words = self._unusual_words(piece)
+                cost = 300 + 100 * len(words)
+                if len(piece) <= CACHED_CHARS and cost <= self.room:
+                    self.pieces[piece] = words
+                    self.room -= cost
+            found += words
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
-        split = [re.split("[ \t\n\r]+", t) if SEPARATORS.search(t) else t.split() for t in texts]
-        new = list({p for pieces in split for p in pieces if p not in self.known})
-        learnt = self._learn(new)
-        if not new:
-            found = self.known
-        else:
-            short = {p: ids for p, ids in learnt.items() if len(p) <= CACHED_CHARS}
-            cost = sum(200 + len(p) + len(ids) for p, ids in short.items())
-            found = {**{p: self.known[p] for pieces in split for p in pieces if p in self.known}, **learnt}
-            if cost > self.room:
-                self.known, self.room = {}, CACHE_BYTES
-            if cost <= self.room:
-                self.known.update(short)
-                self.room -= cost
-        return [b"".join([found[p] for p in pieces]) for pieces in split]
+        split = [self.words(t) for t in texts]
+        used = set().union(*split) - self.added.keys()
+        new = [w for w in used if w not in self.known]
+        found = dict(zip(new, self.merge(new))) if new else {}
+        cost = sum([200 + 5 * len(w) for w in new])
+        if cost > self.room:  # start again with the words of these texts
+            found |= {w: self.known[w] for w in used if w in self.known}
+            self.known, self.pieces, self.room = {}, {}, CACHE_BYTES
+        self.room -= cost
+        self.known |= found
+        self.known |= self.added
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self.known[word]
+        return ids
+
+
+@lru_cache(maxsize=2)
+def pair_encoder(path: str) -> PairEncoder:
+    """The encoder of this Python worker, kept for its later tasks."""
+    return PairEncoder(path)
+
+
+class TokenNames:
+    """Decodes as the tokenizer of ``path`` does: tokens joined by spaces, if it names no decoder."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        names = {i: t for t, i in self.tokenizer.get_vocab().items()}
+        self.names = [names.get(i, "") for i in range(max(names) + 1)]
 
     def decode(self, ids: bytes) -> str:
-        """The tokenizer's own text of ``ids``: tokens joined by spaces, if it names no decoder."""
         numbers = np.frombuffer(ids, "<u4").tolist()
         if self.tokenizer.decoder is not None:
             return self.tokenizer.decode(numbers, skip_special_tokens=False)
-        return " ".join([self.names[i] for i in numbers])
+        return " ".join(map(self.names.__getitem__, numbers))
 
 
 @lru_cache(maxsize=2)
-def pair_encoder(path: str) -> PairEncoder:
-    """The encoder of this Python worker, kept for its later tasks."""
-    return PairEncoder(path)
+def token_names(path: str) -> TokenNames:
+    return TokenNames(path)
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -205,9 +251,9 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 def _decode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = pair_encoder(path)
+        tokens = token_names(path)
         for batch in batches:
-            texts = [encoder.decode(ids or b"") for ids in batch["ids"].to_pylist()]
+            texts = [tokens.decode(ids or b"") for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
     return run
