@@ -111,7 +111,8 @@ def find_spans(text: str) -> list[Span]:
         propose("email", start, end, 1.0, True)
     if re.search("[0-9]", text):
         for m in IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+            parts = [p.lstrip("0") or "0" for p in m.group().split(".")]
+            if all(len(p) <= 3 and int(p) <= 255 for p in parts):
                 propose("ip", *m.span(), 0.9, True)
         for m in DIGIT_RUN.finditer(text):
             number = _digits(m.group())

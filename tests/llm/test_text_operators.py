@@ -74,6 +74,7 @@ def test_personal_data(spark):
                      ("card", "4111111111111111"), ("ip", "10.0.0.255"),
                      ("iban", "GB82 WEST 1234 5698 7654 32"), ("secret", "abcdef123456")}
     assert redact("é x@y.zz!") == "é [email]!" and find_spans("9" * 50000 + "@" * 50000) == []
+    assert redact("0" * 5000 + "1.1.1.1") == "[ip]"
     assert redact("login password: correcthorse") == "login password: [secret]"
     docs = spark.createDataFrame([(1, "x@y.zz", 6), (2, None, None)], "doc_id long, text string, n_chars long")
     assert {tuple(r) for r in redact_personal_data(docs).collect()} == {(1, "[email]", 7), (2, None, None)}
