@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,27 +33,31 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-def id_ranges(df: DataFrame, column: str, ranges: int, probe: DataFrame) -> DataFrame:
-    """Add ``_range``: 0 for the smallest ids and NULL, rising with ``column``.
+def range_cuts(probe: DataFrame, column: str, rows_per_range: int) -> list[float]:
+    """Ascending values that cut ``column`` into ranges of about ``rows_per_range`` rows.
 
-    The ranges lie between approximate quantiles of ``column`` in ``probe``, with
-    an error of a quarter of a range's share.
+    They are approximate quantiles, with an error of a quarter of a range's share.
+    No cut means that all rows fit into one range, or share one id.
     """
+    ranges = min(MAX_RANGES, math.ceil(probe.count() / rows_per_range))
     if ranges < 2:
-        return df.withColumn("_range", F.lit(0.0))
-    from pyspark.ml.feature import Bucketizer
+        return []
     cuts = probe.agg(F.percentile_approx(
         column, [i / ranges for i in range(1, ranges)], 4 * ranges)).first()[0]
     # Doubles keep the order of all longs, and that is all the ranges need.
-    splits = [-math.inf, *sorted({float(c) for c in cuts or []}), math.inf]
-    if len(splits) < 3:
-        return df.withColumn("_range", F.lit(0.0))
+    return sorted({float(c) for c in cuts or []})
+
+
+def id_ranges(df: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_range``: 0 for ids below the first cut and NULL, rising with ``column``."""
+    from pyspark.ml.feature import Bucketizer
     ids = df.withColumn("_id", F.coalesce(F.col(column).cast("double"), F.lit(-math.inf)))
-    return Bucketizer(splits=splits, inputCol="_id", outputCol="_range").transform(ids).drop("_id")
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_id",
+                      outputCol="_range").transform(ids).drop("_id")
 
 
 def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: str | None = None,
-               rows_per_range: int = DEFAULT_ROWS_PER_RANGE, materialize: bool = False,
+               rows_per_range: int | None = None, materialize: bool = False,
                stats_from: DataFrame | None = None) -> DataFrame:
     """Add ``key`` = 1..n following ``order`` (ascending, NULLs first).
 
@@ -62,14 +68,16 @@ def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: s
     ``stats_from`` is a cheaper frame holding every value of ``range_column``
     (typically the source table the rows are built from); the range bounds are
     then read from it instead of from ``df``. Only the ranges depend on them,
-    never the keys.
+    never the keys. A table that fits into one range is numbered by one task.
     """
     range_column = range_column or order[0]
     if materialize:
         df = stage.materialize(df, "keys")
-    probe = df if stats_from is None else stats_from
-    ranges = min(MAX_RANGES, math.ceil(probe.count() / rows_per_range))
-    tagged = id_ranges(df, range_column, ranges, probe)
+    cuts = range_cuts(df if stats_from is None else stats_from, range_column,
+                      rows_per_range or DEFAULT_ROWS_PER_RANGE)
+    if not cuts:
+        return df.withColumn(key, F.row_number().over(Window.orderBy(*_order(order))).cast("long"))
+    tagged = id_ranges(df, range_column, cuts)
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0))
@@ -82,6 +90,22 @@ def dense_keys(df: DataFrame, key: str, order: Sequence[str], *, range_column: s
     return keyed.drop("_range", "_offset")
 
 
+def keep_keys(rows: DataFrame, known: DataFrame, key: str, business: Sequence[str],
+              top: int) -> DataFrame:
+    """Add ``key`` to ``rows``: the one that ``known`` has for the same ``business`` columns
+    (NULL equals NULL), else a new one after ``top``, in their order.
+
+    ``top`` is the highest key ever given, also to rows that are gone, so no key
+    comes back with another meaning. ``rows`` is read twice: pass stored rows
+    where they are costly.
+    """
+    old = known.select(F.col(key).alias("_known"), *[F.col(c).alias(f"_known_{c}") for c in business])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in business])
+    found = rows.join(old, same).withColumn(key, F.col("_known")).select(*rows.columns, key)
+    new = dense_keys(rows.join(old, same, "left_anti"), key, business)
+    return found.unionByName(new.withColumn(key, F.col(key) + F.lit(top).cast("long")))
+
+
 def global_rank(df: DataFrame, out: str, order: Sequence[str | Column]) -> DataFrame:
     """Add ``out`` = 1-based position of each row in a total ``order``.
 

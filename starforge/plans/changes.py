@@ -258,4 +258,4 @@ def update_fact_rental(existing: DataFrame, src: W.Extracts, dims: W.Dimensions,
     top = existing.agg(F.coalesce(F.max("rental_key"), F.lit(0)).alias("m")).first()["m"]
     keyed = dense_keys(rebuilt, "_seq", ["rental_id", "film_key"], materialize=True).withColumn(
         "rental_key", (F.col("_seq") + F.lit(top)).cast("long")).drop("_seq")
-    return kept.unionByName(W._typed(keyed, "fact_rental"))
+    return kept.unionByName(W.typed(keyed, "fact_rental"))

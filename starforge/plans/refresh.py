@@ -9,16 +9,18 @@ constraint checks run on the staged version; only if all are empty is the
 version published, by one marker file. A failed run publishes nothing and the
 previous warehouse stays readable and unchanged.
 
-Restart: a version is named after a fingerprint of the inputs (file sizes and
-change times), and every staged table carries a completion marker. Running
-again on the same inputs reuses the completed tables and rebuilds the rest;
-since keys are numbered deterministically the result equals one clean run.
+One scan of the extracts comes first. It refuses a delivery that lacks required
+ids or dates, and it digests the source rows: a version is named after that
+fingerprint and every staged table carries a completion marker, so running again
+on the same rows reuses the completed tables and rebuilds the rest. Since keys are
+numbered deterministically the result equals one clean run.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,10 @@ from pyspark.sql import types as T
 from starforge.operators.checks import ConstraintViolation, all_violations
 from starforge.operators.keys import dense_keys
 from starforge.plans import warehouse as W
-from starforge.operators.versions import current_versions
-from starforge.sources.extracts import extract_path, read_extracts
-from starforge.sources.schemas import EXTRACTS, WAREHOUSE, WAREHOUSE_ORDER
-from starforge.sources.store import HadoopFiles, WarehouseStore
+from starforge.plans.erasure import without_erased
+from starforge.sources.extracts import read_extracts
+from starforge.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
+from starforge.sources.store import WarehouseStore
 
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("row_count", T.LongType())])
@@ -40,28 +42,39 @@ class RefreshStopped(RuntimeError):
     """Raised when a run is told to stop after a given table (for drills)."""
 
 
-def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest of the extracts' file names, sizes and change times."""
-    files = HadoopFiles(spark)
-    h = hashlib.sha256()
-    for name in sorted(EXTRACTS):
-        path = extract_path(folder, name)
-        parts = [path]
-        children = files.list_names(path) if files.is_dir(path) else []
-        try:
-            size, mtime = files.status(path)
-            parts.append(f"{size}:{mtime}")
-        except Exception:
-            parts.append("missing")
-        for child in children:
-            size, mtime = files.status(f"{path}/{child}")
-            parts.append(f"{child}:{size}:{mtime}")
-        h.update("|".join(parts).encode())
-    return h.hexdigest()[:24]
+class MissingValues(ConstraintViolation):
+    """Raised for a delivery that lacks required ids or dates; ``counts`` says where."""
 
+    def __init__(self, counts: dict[tuple[str, str], int]):
+        found = ", ".join(f"{t}.{c} in {n} rows" for (t, c), n in counts.items() if n)
+        super().__init__(f"required ids or dates are missing; nothing published: {found}")
+        self.counts = counts
 
-def _typed(df: DataFrame, table: str) -> DataFrame:
-    return W._typed(df, table)
+
+# Without these a fact row would have no date, or be booked under the fallback key.
+REQUIRED_VALUES = {"rental": ("rental_date", "inventory_id", "customer_id", "staff_id"),
+                   "inventory": ("film_id", "store_id"),
+                   "payment": ("customer_id", "staff_id", "payment_date")}
+
+
+def inspect_extracts(src: W.Extracts) -> tuple[str, dict[tuple[str, str], int]]:
+    """A fingerprint of all source rows, and the rows that lack each required value.
+
+    Every row of a delivery counts, also superseded versions and repeats. The
+    fingerprint depends on the rows alone, not on their order or files.
+    """
+    parts = []
+    for table, df in sorted(src.items()):
+        missing = [F.count_if(F.col(c).isNull()) for c in REQUIRED_VALUES.get(table, ())]
+        parts.append(df.agg(
+            F.lit(table).alias("name"), F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64(*df.columns).cast("decimal(38)")).alias("digest"),
+            (F.array(*missing) if missing else F.array().cast("array<bigint>")).alias("missing")))
+    found = reduce(DataFrame.unionByName, parts).collect()  # one row per table
+    text = ";".join(sorted(f"{r['name']}:{r['rows']}:{r['digest']}" for r in found))
+    counts = {(r["name"], c): n for r in found
+              for c, n in zip(REQUIRED_VALUES.get(r["name"], ()), r["missing"])}
+    return hashlib.sha256(text.encode()).hexdigest()[:24], counts
 
 
 def _date_clustered(df: DataFrame, date_key: str) -> DataFrame:
@@ -84,7 +97,8 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
     if need("dim_date"):
         store.stage(version, "dim_date", W.build_dim_date(spark))
     done("dim_date")
-    builders = {"dim_customer": lambda: W.build_dim_customer(src, strict=False),
+    builders = {"dim_customer": lambda: without_erased(
+                    W.build_dim_customer(src, strict=False), store),
                 "dim_film": lambda: W.build_dim_film(src),
                 "dim_store": lambda: W.build_dim_store(src, strict=False),
                 "dim_staff": lambda: W.build_dim_staff(src)}
@@ -94,13 +108,11 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
         done(table)
     dims = W.Dimensions(*(store.read_staged(version, t)
                           for t in ("dim_customer", "dim_film", "dim_store", "dim_staff")))
-    if need("fact_rental") or need("fact_payment"):
-        require_ids(src)
     if need("fact_rental"):
         if need("_rows_fact_rental"):
             store.stage(version, "_rows_fact_rental", W.rental_rows(src, dims, strict=False))
         rows = store.read_staged(version, "_rows_fact_rental")
-        keyed = _typed(dense_keys(rows, "rental_key", ["rental_id", "film_key"]), "fact_rental")
+        keyed = W.typed(dense_keys(rows, "rental_key", ["rental_id", "film_key"]), "fact_rental")
         store.stage(version, "fact_rental", _date_clustered(keyed, "rental_date_key"))
     done("fact_rental")
     if need("fact_payment"):
@@ -109,29 +121,12 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
             store.stage(version, "_rows_fact_payment",
                         W.payment_rows(src, dims, rentals, strict=False))
         rows = store.read_staged(version, "_rows_fact_payment")
-        keyed = _typed(dense_keys(rows, "payment_key", ["payment_id", "rental_key"]),
-                       "fact_payment")
+        keyed = W.typed(dense_keys(rows, "payment_key", ["payment_id", "rental_key"]),
+                        "fact_payment")
         store.stage(version, "fact_payment", _date_clustered(keyed, "payment_date_key"))
     done("fact_payment")
 
 
-# Ids without which a fact row would be booked under the fallback key.
-REQUIRED_IDS = {"rental": ("rental_id", "customer_id", "staff_id", "inventory_id"),
-                "payment": ("payment_id", "customer_id", "staff_id")}
-
-
-def require_ids(src: W.Extracts) -> None:
-    """Raise when the latest version of a rental or payment lacks a required id."""
-    for table, ids in REQUIRED_IDS.items():
-        missing = " OR ".join(f"{c} IS NULL" for c in ids)
-        if not src[table].where(missing).head(1):  # no version at all lacks one
-            continue
-        bad = current_versions(src[table], ids[0]).where(missing).select(*ids).head(20)
-        if bad:
-            raise ConstraintViolation(f"{table} rows lack a required id; nothing published. "
-                                      + "; ".join(str(r.asDict()) for r in bad))
-
-
 def verify_version(spark: SparkSession, store: WarehouseStore, version: str) -> None:
     """Run the four checks on a staged version; raise with a summary on any violation."""
     tables = {t: store.read_staged(version, t) for t in WAREHOUSE_ORDER}
@@ -152,22 +147,52 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str, *, resume: bo
                       src: W.Extracts | None = None) -> DataFrame:
     """Rebuild and publish the warehouse under ``root`` from the extracts in ``folder``.
 
-    With ``resume`` the version is named by the input fingerprint, so a run
-    that stopped is completed by running again; without it every run stages a
-    fresh version. Returns (table_name, row_count) of the published tables.
+    ``src`` gives the extracts themselves instead. With ``resume`` the version is
+    named by their fingerprint, so a run that stopped is completed by running
+    again; without it every run stages a fresh version. Returns (table_name,
+    row_count) of the published tables.
     """
     src = src if src is not None else read_extracts(spark, folder)
     store = WarehouseStore(spark, root)
-    version = input_fingerprint(spark, folder)
-    if not resume:
-        version = f"{version}-{uuid.uuid4().hex[:8]}"
+    fingerprint, missing = inspect_extracts(src)
+    if any(missing.values()):
+        raise MissingValues(missing)
+    version = fingerprint if resume else f"{fingerprint}-{uuid.uuid4().hex[:8]}"
     stage_warehouse(spark, src, store, version, stop_after)
     verify_version(spark, store, version)
-    record = store.publish(version, list(WAREHOUSE_ORDER))
+    record = store.publish(version, list(WAREHOUSE_ORDER), fingerprint)
     rows = [(t, int(record["rows"][t])) for t in WAREHOUSE_ORDER]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
+def refresh_or_report(spark: SparkSession, src: W.Extracts, root: str) -> DataFrame:
+    """Refresh ``root`` from ``src``, unless required values are missing: where, and whether
+    the delivery was published. Readers keep the earlier version of a refused one."""
+    try:
+        refresh_warehouse(spark, "", root, resume=False, src=src)
+        counts = {(t, c): 0 for t, columns in REQUIRED_VALUES.items() for c in columns}
+    except MissingValues as refused:
+        counts = refused.counts
+    rows = [(t, c, n, not any(counts.values())) for (t, c), n in counts.items()]
+    return spark.createDataFrame(
+        rows, "source_table string, column_name string, missing_rows long, published boolean")
+
+
+def publish_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per published version and table, for audits and rollbacks.
+
+    ``input_fingerprint`` is equal for versions built from the same source rows.
+    ``WarehouseStore.read(table, version)`` reads any of them.
+    """
+    history = WarehouseStore(spark, root).history()
+    rows = [(r["number"], t, r["rows"][t], r["fingerprint"], r["published_at"], r is history[-1])
+            for r in history for t in WAREHOUSE_ORDER]
+    return spark.createDataFrame(
+        rows, "version long, table_name string, row_count long, input_fingerprint string, "
+              "published_at string, is_current boolean").withColumn(
+        "published_at", F.col("published_at").cast("timestamp"))
+
+
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The seven tables of the currently published version."""
     store = WarehouseStore(spark, root)

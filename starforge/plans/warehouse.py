@@ -38,7 +38,7 @@ def _required_text(c: str, what: str, strict: bool) -> Column:
     return F.coalesce(F.col(c), F.raise_error(F.lit(f"missing {what}")).cast("string"))
 
 
-def _typed(df: DataFrame, table: str) -> DataFrame:
+def typed(df: DataFrame, table: str) -> DataFrame:
     spec = WAREHOUSE[table]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
@@ -64,7 +64,7 @@ def build_dim_date(spark: SparkSession, start: str = CALENDAR_START,
     days = spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)),
                              F.expr("INTERVAL 1 DAY"))).alias("d"))
-    return _typed(days.select(
+    return typed(days.select(
         C.date_key_nullable("d").alias("date_key"), C.calendar_date("d").alias("full_date"),
         C.day_name("d").alias("day_of_week"), C.day_of_month("d").alias("day_of_month"),
         C.month_number("d").alias("month_number"), C.month_name("d").alias("month_name"),
@@ -78,17 +78,19 @@ def _geo_columns(strict: bool, what: str) -> list[Column]:
             _required_text("country", f"country of {what}", strict).alias("country")]
 
 
-def build_dim_customer(src: Extracts, strict: bool = True, renters: DataFrame | None = None,
-                       key_order: str = "customer_id") -> DataFrame:
-    """Current customers flattened with their geography, keyed 1..n by customer_id."""
-    r = renters if renters is not None else current_renters(src)
+def customer_rows(src: Extracts, strict: bool = True) -> DataFrame:
+    """Current customers flattened with their geography, unkeyed."""
     geo = geography(src["address"], src["city"], src["country"])
-    flat = flatten_snowflake(r, "address_id", geo).select(
+    return flatten_snowflake(current_renters(src), "address_id", geo).select(
         F.col("customer_id"), "first_name", "last_name",
         C.fill_text("email").alias("email"),
         C.decode_status("active").alias("active_status"), *_geo_columns(strict, "customer"))
-    return _typed(dense_keys(flat, "customer_key", [key_order],
-                             stats_from=r.select(key_order)), "dim_customer")
+
+
+def build_dim_customer(src: Extracts, strict: bool = True) -> DataFrame:
+    """Customer dimension keyed 1..n by customer_id."""
+    return typed(dense_keys(customer_rows(src, strict), "customer_key", ["customer_id"],
+                             stats_from=src["renter"].select("customer_id")), "dim_customer")
 
 
 def film_rows(src: Extracts, primary_only: bool = False) -> DataFrame:
@@ -111,33 +113,41 @@ def film_rows(src: Extracts, primary_only: bool = False) -> DataFrame:
 
 def build_dim_film(src: Extracts, primary_only: bool = False) -> DataFrame:
     """Film dimension keyed 1..n by film_id, then category_id."""
-    return _typed(dense_keys(film_rows(src, primary_only), "film_key",
+    return typed(dense_keys(film_rows(src, primary_only), "film_key",
                              ["film_id", "category_id"],
                              stats_from=src["film"].select("film_id")), "dim_film")
 
 
-def build_dim_store(src: Extracts, strict: bool = True) -> DataFrame:
-    """Stores with manager name and the store's own geography, keyed by store_id."""
+def store_rows(src: Extracts, strict: bool = True) -> DataFrame:
+    """Stores with manager name and the store's own geography, unkeyed."""
     manager = src["staff"].select(F.col("staff_id").alias("_mgr_id"),
                                   F.col("first_name").alias("_mgr_first"),
                                   F.col("last_name").alias("_mgr_last"))
     store = src["store"].select("store_id", "manager_staff_id", "address_id")
     geo = geography(src["address"], src["city"], src["country"])
     with_mgr = store.join(manager, store["manager_staff_id"] == manager["_mgr_id"], "left")
-    flat = flatten_snowflake(with_mgr, "address_id", geo).select(
+    return flatten_snowflake(with_mgr, "address_id", geo).select(
         "store_id",
         C.fill_text(C.concat_name("_mgr_first", "_mgr_last"), "Unknown").alias("manager_name"),
         *_geo_columns(strict, "store"))
-    return _typed(dense_keys(flat, "store_key", ["store_id"],
+
+
+def build_dim_store(src: Extracts, strict: bool = True) -> DataFrame:
+    """Store dimension keyed 1..n by store_id."""
+    return typed(dense_keys(store_rows(src, strict), "store_key", ["store_id"],
                              stats_from=src["store"].select("store_id")), "dim_store")
 
 
+def staff_rows(src: Extracts) -> DataFrame:
+    """Staff with email default and decoded status, unkeyed."""
+    return src["staff"].select("staff_id", "first_name", "last_name",
+                               C.fill_text("email").alias("email"), "store_id",
+                               C.decode_status("active").alias("active_status"))
+
+
 def build_dim_staff(src: Extracts) -> DataFrame:
-    """Staff with email default and decoded status, keyed by staff_id."""
-    staff = src["staff"].select("staff_id", "first_name", "last_name",
-                                C.fill_text("email").alias("email"), "store_id",
-                                C.decode_status("active").alias("active_status"))
-    return _typed(dense_keys(staff, "staff_key", ["staff_id"],
+    """Staff dimension keyed 1..n by staff_id."""
+    return typed(dense_keys(staff_rows(src), "staff_key", ["staff_id"],
                              stats_from=src["staff"].select("staff_id")), "dim_staff")
 
 
@@ -205,7 +215,7 @@ def build_fact_rental(src: Extracts, dims: Dimensions | None = None, strict: boo
     """Rental fact keyed 1..n by rental_id, then film_key."""
     dims = dims or build_dimensions(src, strict)
     rows = rental_rows(src, dims, strict, rentals)
-    return _typed(dense_keys(rows, "rental_key", ["rental_id", "film_key"],
+    return typed(dense_keys(rows, "rental_key", ["rental_id", "film_key"],
                              materialize=materialize,
                              stats_from=src["rental"].select("rental_id")), "fact_rental")
 
@@ -237,7 +247,7 @@ def build_fact_payment(src: Extracts, dims: Dimensions | None = None,
     if fact_rental is None:
         fact_rental = build_fact_rental(src, dims, strict, materialize)
     rows = payment_rows(src, dims, fact_rental, strict)
-    return _typed(dense_keys(rows, "payment_key", ["payment_id", "rental_key"],
+    return typed(dense_keys(rows, "payment_key", ["payment_id", "rental_key"],
                              materialize=materialize,
                              stats_from=src["payment"].select("payment_id")), "fact_payment")
 

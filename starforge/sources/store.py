@@ -4,20 +4,25 @@ Layout under the warehouse root::
 
     versions/<version>/<table>/<attempt>/part-*.parquet   table data, one attempt per write
     versions/<version>/_done/<table>.json                 marks a staged table complete
-    _published/<sequence>.json                            one marker per publish
+    _published/<number>.json                              one marker per published version
+    _replaced/<id>.json                                   folders that others have replaced
 
 Parquet has no multi-table transaction, so a publish is one new marker file
 naming the seven table folders; readers take the marker with the highest
-sequence. Creating one file is atomic on HDFS and object stores alike, so a
-reader sees the previous complete warehouse or the new one, never a mix. Data
-is never deleted or overwritten: a rerun of a stopped write goes to a new
-attempt folder and only the completed attempt is marked.
+number and see the previous complete warehouse or the new one, never a mix.
+Markers are written under a draft name and renamed. HDFS and local file systems
+do that in one step and refuse a name that exists; on object stores without such
+a rename, let one publisher run at a time. Tables are never overwritten: a rerun
+of a stopped write goes to a new attempt folder and only the completed attempt
+is marked.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,14 +96,16 @@ class HadoopFiles:
         finally:
             stream.close()
 
-    def status(self, p: str) -> tuple[int, int]:
-        st = self._fs(p).getFileStatus(self._path(p))
-        return int(st.getLen()), int(st.getModificationTime())
+    def delete(self, p: str) -> None:
+        self._fs(p).delete(self._path(p), True)
 
 
 class WarehouseStore:
     """Staging, completion markers and publishing for one warehouse root."""
 
+    # Table folders written by this process: the only ones that it may delete again.
+    made: ClassVar[set[str]] = set()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -116,12 +123,41 @@ class WarehouseStore:
         marker = self._done(version, table)
         if not self.files.exists(marker):
             return None
-        return json.loads(self.files.read(marker))["path"]
+        return self.replacement(json.loads(self.files.read(marker))["path"])
+
+    def replacement(self, path: str) -> str:
+        moved = {k: v for m in self.files.read_markers(f"{self.root}/_replaced") for k, v in m.items()}
+        while path in moved:
+            path = moved[path]
+        return path
+
+    def write(self, table: DataFrame, path: str) -> str:
+        table.write.mode("errorifexists").parquet(path)
+        self.made.add(path)
+        return path
+
+    def replace(self, folders: dict[str, str]) -> list[str]:
+        """Let readers of each old folder, in any version, find its new one from now on.
+
+        Old folders of this process are deleted. Those of earlier ones are
+        returned: their owner has to delete them.
+        """
+        if folders and not self.files.create(f"{self.root}/_replaced/{uuid.uuid4().hex}.json",
+                                             json.dumps(folders)):
+            raise RuntimeError("the folders could not be replaced; rerun to retry")
+        return self.discard(list(folders))
+
+    def discard(self, folders: list[str]) -> list[str]:
+        """Delete those folders that this process wrote; return the others."""
+        own = [f for f in folders if f in self.made]
+        for folder in own:
+            self.files.delete(folder)
+            self.made.discard(folder)
+        return [f for f in folders if f not in own]
 
     def stage(self, version: str, table: str, df: DataFrame, rows: int | None = None) -> str:
         """Write ``df`` as a new attempt of ``table`` and mark it complete."""
-        path = f"{self.version_dir(version)}/{table}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        path = self.write(df, f"{self.version_dir(version)}/{table}/{uuid.uuid4().hex}")
         if rows is None:
             rows = self.spark.read.parquet(path).count()
         record = json.dumps({"path": path, "rows": rows})
@@ -140,27 +176,39 @@ class WarehouseStore:
     def _published_dir(self) -> str:
         return f"{self.root}/_published"
 
-    def published(self) -> dict | None:
-        """The latest publish record: {"version", "tables": {name: path}}."""
+    def history(self) -> list[dict]:
+        """All published versions, oldest first: number, version, published_at, fingerprint of
+        the source rows, folder and row count of every table, and what else was recorded."""
         records = self.files.read_markers(self._published_dir())
+        for record in records:
+            record["tables"] = {t: self.replacement(p) for t, p in record["tables"].items()}
+        return records
+
+    def published(self) -> dict | None:
+        """The version that readers get, or None before the first publish."""
+        records = self.history()
         return records[-1] if records else None
 
-    def publish(self, version: str, tables: list[str]) -> dict:
+    def publish(self, version: str, tables: list[str], fingerprint: str, **more) -> dict:
         """Switch readers to ``version`` in one step (a new publish marker)."""
-        record = {"version": version,
-                  "tables": {t: self.staged_path(version, t) for t in tables},
-                  "rows": {t: self.staged_rows(version, t) for t in tables}}
-        if any(p is None for p in record["tables"].values()):
+        staged = {t: self.staged_path(version, t) for t in tables}
+        if any(p is None for p in staged.values()):
             raise RuntimeError(f"version {version} has unstaged tables")
-        names = [n for n in self.files.list_names(self._published_dir()) if n.endswith(".json")]
-        seq = int(names[-1].split(".")[0]) + 1 if names else 1
-        if not self.files.create(f"{self._published_dir()}/{seq:020d}.json", json.dumps(record)):
+        last = self.published()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        if last:  # clocks may differ between publishers
+            now = max(now, dt.datetime.fromisoformat(last["published_at"]) + dt.timedelta(microseconds=1))
+        number = last["number"] + 1 if last else 1
+        record = {"number": number, "version": version, "published_at": now.isoformat(),
+                  "fingerprint": fingerprint, "tables": staged,
+                  "rows": {t: self.staged_rows(version, t) for t in tables}, **more}
+        if not self.files.create(f"{self._published_dir()}/{number:020d}.json", json.dumps(record)):
             raise RuntimeError("another publish happened concurrently; rerun to retry")
         return record
 
-    def read(self, table: str) -> DataFrame:
-        """Read ``table`` of the currently published warehouse."""
-        record = self.published()
-        if record is None:
+    def read(self, table: str, number: int | None = None) -> DataFrame:
+        """Read ``table`` of the published warehouse, or of an earlier version by its number."""
+        found = [r for r in self.history() if number in (None, r["number"])]
+        if not found:
             raise FileNotFoundError(f"nothing published under {self.root}")
-        return self.spark.read.parquet(record["tables"][table])
+        return self.spark.read.parquet(found[-1]["tables"][table])

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starforge.functions import columns as C
-from starforge.operators.keys import dense_keys, global_rank, id_ranges
+from starforge.operators.keys import dense_keys, global_rank, id_ranges, range_cuts
 from starforge.operators.versions import current_versions
 
 
@@ -29,7 +29,8 @@ def test_dense_keys_are_one_to_n_whatever_the_partitioning(spark):
 def test_one_huge_id_leaves_the_ranges_balanced(spark):
     ids = [None, *range(1, 4000), 1 << 62]
     df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(5)
-    sizes = [r["count"] for r in id_ranges(df, "id", 16, df).groupBy("_range").count().collect()]
+    cuts = range_cuts(df, "id", 256)
+    sizes = [r["count"] for r in id_ranges(df, "id", cuts).groupBy("_range").count().collect()]
     assert len(sizes) == 16 and max(sizes) <= 2 * len(ids) / 16
     keyed = dense_keys(df, "k", ["id"], rows_per_range=256)
     assert {r["id"]: r["k"] for r in keyed.collect()} == {i: n for n, i in enumerate(ids, 1)}

@@ -37,12 +37,13 @@ def test_warehouse_has_no_python_udf_or_cartesian_product(spark, src):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
 
 
-def test_keys_use_no_single_partition_window_over_rows(spark, src):
+def test_keys_use_no_single_partition_window_over_rows(spark, src, monkeypatch):
+    monkeypatch.setattr("starforge.operators.keys.DEFAULT_ROWS_PER_RANGE", 100)
     plan = _plan(W.build_fact_rental(src, materialize=False))
-    # The only single-partition window is over the small table of range counts.
-    for line in plan.splitlines():
-        if "Window [row_number()" in line:
-            assert "_range" in line
+    # Only tables of less than a range, such as small dimensions, are numbered by one task.
+    numbered = [line for line in plan.splitlines()
+                if "Window [row_number()" in line and "rental_id" in line]
+    assert numbered and all("_range" in line for line in numbered)
 
 
 def test_filters_reach_the_scan(spark, src):

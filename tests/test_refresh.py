@@ -64,6 +64,8 @@ BAD_INPUTS = {
         None if i == at else v for i, v in enumerate(
             (11, dt.datetime(2024, 1, 5), 100, 10, None, 5, fixture.T0)))]}
        for at, name in ((2, "copy"), (3, "customer"), (5, "staff"))},
+    **{f"copy_without_{name}": {"inventory": [(1, *ids, fixture.T0)]}
+       for ids, name in (((None, 7), "film"), ((100, None), "store"))},
     "payment_without_customer": {"payment": [
         (21, None, 5, 11, Decimal("2.99"), dt.datetime(2024, 1, 5), fixture.T0)]},
     "customer_address_missing": {"renter": [
