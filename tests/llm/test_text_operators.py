@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from starforge.llm import contamination
 from starforge.llm.contamination import (PassageAutomaton, find_contamination, remove_contaminated,
                                          remove_passages, words)
-from starforge.llm.html_text import extract_text
+from starforge.llm.html_text import Page, extract_text
 from starforge.llm.neighbours import top_neighbours
 from starforge.llm.personal_data import find_spans, redact, redact_personal_data
 from starforge.llm.quality import score_quality
@@ -187,6 +188,32 @@ def test_section_menus_of_a_large_host_go(spark):
         i: f"Text {i}" if i < 2000 else "Text under ten addresses" for i in range(2010)}
 
 
+def test_article_text_stays(spark):
+    # A list that six of many articles share, and names that only sound like parts around an article.
+    shared = "<ul><li>One part</li><li>Another</li></ul>"
+    pages = [(i, f"<article><p>Text {i}</p>{shared * (i < 6)}</article>") for i in range(60)]
+    want = {i: f"Text {i}" + "\nOne part\nAnother" * (i < 6) for i in range(60)}
+    pages += [(60, "<article><div class='social-history'>a</div><div id='search-trees'>b</div></article>"),
+              (61, "<article class='widget-review'>c</article>"), (62, "<div class='site-nav'>no</div>d"),
+              (63, "<aside><article>no</article></aside><form><article>e <span class=ad>no</span>f</article></form>"),
+              (64, "<article>g<section class='comments'><article>no</article></section></article>"), (64, ""), (65, None)]
+    want |= {60: "a\nb", 61: "c", 62: "d", 63: "e f", 64: "", 65: ""}
+    table = spark.createDataFrame([(i, "http://h.org/", h, "x") for i, h in pages],
+                                  "page_id long, url string, html string, text string")
+    got = sorted(map(tuple, extract_text(table).collect()))
+    assert got == sorted([(i, "http://h.org/", t) for i, t in want.items()] + [(64, "http://h.org/", "g")])
+    assert extract_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("markup", ["<article>a</article>" * 20000, "<div>" * 50000 + "a", "<b><h2>" * 50000 + "a",
+                                    "<p>" * 50000 + "</i></section>" * 50000 + "a", "<ul><li>a" * 20000])
+def test_large_pages_take_linear_time(markup):
+    start = time.process_time()
+    page = Page(markup)
+    assert page.text(page.subtrees() and []).count("a") == max(1, markup.count(">a<") + markup.endswith("a"))
+    assert time.process_time() - start < 3
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
