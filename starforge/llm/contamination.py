@@ -221,6 +221,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     the ids with such passages, sorted as strings, and ``spans`` the hit places in
     code points (start, end, words), touching ones merged. A document is contaminated
     when at least 5% of its words are hit. Null and empty texts have no words.
+    Columns of ``docs`` with the names of results give way to these.
 
     Items of up to 262,144 words in all are sent to every executor as one
     automaton; documents stream past it and aren't shuffled. More items are cut
@@ -229,6 +230,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     """
     spark = docs.sparkSession
     prepare(spark)
+    docs = docs.drop("n_words", "n_hit", "items", "spans", "contaminated")
     pieces = materialize(map_batches(items.select(F.col("item_id").cast("string"), "text"), _pieces(window),
                                      "item_id string, text string, size long").distinct(), "passages")
     size = pieces.agg(F.sum("size")).first()[0] or 0

@@ -102,7 +102,8 @@ def _search(k: int):
                     vectors.append(vector.copy())
                     continue
                 if tree is None and ids:
-                    tree = BallTree(np.array(ids), np.stack(vectors))
+                    own, once = np.unique(ids, return_index=True)
+                    tree = BallTree(own, np.stack(vectors)[once])
                 if tree:
                     found += [(vec_id, -other, score) for score, other in
                               tree.search(vector, vec_id, k, floor)]
@@ -125,7 +126,8 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
 
     Both tables hold vec_id and ``vector`` (array<long>, no nulls inside, all of
     one length); a query never finds its own vec_id, and ties go to the smaller
-    vec_id. Fewer than k candidates give fewer rows, an empty table none.
+    vec_id. Fewer than k candidates give fewer rows, an empty table none. Rows
+    that repeat a vec_id count once, as candidates and as queries.
 
     Vectors are spread over shards of some 65,000 rows. Every query first
     searches one shard; its kth score there is shared with all other shards,
@@ -137,7 +139,7 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     vectors = vectors.select(home.alias("shard"), "vec_id", "vector")
-    queries = queries.select(home.alias("home"), "vec_id", "vector")
+    queries = queries.dropDuplicates(["vec_id"]).select(home.alias("home"), "vec_id", "vector")
     first = _round(vectors, queries.select(
         F.col("home").alias("shard"), "vec_id", "vector", F.lit(None).cast("long").alias("floor")), k)
     if shards > 1:

@@ -45,9 +45,10 @@ def assign_shards(rows: DataFrame, shards: int, key: str, size: str, row_id: str
     emptiest. So the rows of a key share a shard unless that key alone fills
     over a quarter of one.
 
-    Only splitters and range sizes reach the driver, 64 or so for each shard.
-    ``rows`` is read several times: pass narrow, stored rows. A null key is a
-    key of its own; an empty table gives no rows.
+    Only splitters, range sizes and keys larger than a shard reach the driver, 64
+    or so for each shard. ``rows`` is read several times: pass narrow, stored rows.
+    A null key is that of 0; an empty table gives no rows. Columns named ``shard``
+    and ``slot`` are replaced.
     """
     total = rows.agg(F.sum(size)).first()[0]
     if not total:
@@ -59,16 +60,20 @@ def assign_shards(rows: DataFrame, shards: int, key: str, size: str, row_id: str
     sample = rows.where(draw < F.col(size) * (SAMPLES_PER_RANGE * ranges / total))
     splitters = sample.agg(F.percentile_approx(
         key_of, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
-    placed = rows.withColumn("_part", _range_of(key_of, sorted(set(splitters or [0]))))
+    heavy = [r[0] for r in rows.groupBy(key_of.alias("key")).agg(F.sum(size).alias("held"))
+             .where(F.col("held") > total / shards).sort("key").collect()]  # fewer than shards
+    own_range = F.array_position(F.lit(heavy or [None]).cast("array<long>"), key_of)
+    is_heavy = F.coalesce(own_range, F.lit(0)) > 0
+    placed = rows.withColumn("_part", F.when(is_heavy, ranges + own_range).otherwise(
+        _range_of(key_of, sorted(set(splitters or [0])))).cast("int"))
 
     sizes, most = _sizes(placed, size), OVERFULL * total / shards
-    for within in (key_of, F.col(row_id)):
-        if max(held for held, _ in sizes.values()) <= most:
-            break
-        cuts = [-(-4 * sizes.get(p, (0, 0))[0] // int(most + 1)) for p in range(max(sizes) + 1)]
-        cuts = [c if c > 4 else 1 for c in cuts]
-        placed = placed.withColumn("_part", _of_part([0, *accumulate(cuts)]) + F.pmod(
-            F.xxhash64(within, F.lit("cut")), _of_part(cuts)).cast("int"))
+    cuts = [-(-4 * sizes.get(p, (0, 0))[0] // int(most + 1)) for p in range(max(sizes) + 1)]
+    cuts = [c if c > 4 else 1 for c in cuts]
+    if max(cuts) > 1:
+        within = F.when(is_heavy, F.xxhash64(row_id, F.lit("cut"))).otherwise(F.xxhash64(key_of, F.lit("cut")))
+        placed = placed.withColumn("_part", _of_part([0, *accumulate(cuts)])
+                                   + F.pmod(within, _of_part(cuts)).cast("int"))
         sizes = _sizes(placed, size)
 
     held, rows_in = [(0, s) for s in range(shards)], [0] * shards

@@ -57,6 +57,7 @@ class RuleArray:
             data[i:j].view("<u8") for i, j in zip(at[:3], at[1:4]))
         self.path_lengths = lengths.tolist()
         self.verdicts, self.texts = data[at[3]:at[4]], data[at[4]:]
+        self.longest = int(np.diff(self.ends).max()) if n else 0
 
     def find(self, keys: list[str]) -> np.ndarray:
         """The position of each key's rule, -1 without one."""
@@ -78,9 +79,13 @@ class RuleArray:
 
     def keys(self, host: str, path: str) -> list[str]:
         """All rules that could fit, longest first: the host or a parent, with a start of the path."""
-        labels = host.split(".")
         starts = [path[:n] for n in self.path_lengths if n <= len(path)]
-        hosts = [".".join(labels[i:]) for i in range(len(labels))]
+        hosts, dot = [], len(host)
+        while dot >= 0:
+            dot = host.rfind(".", 0, dot)
+            if len(host) - dot - 1 > self.longest:  # no rule is as long as this parent
+                break
+            hosts.append(host[dot + 1:])
         return sorted([h + p for h in hosts for p in starts], key=lambda k: (-len(k), k))
 
 

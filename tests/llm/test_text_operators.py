@@ -17,7 +17,7 @@ from starforge.llm.neighbours import top_neighbours
 from starforge.llm.personal_data import find_spans, redact, redact_personal_data
 from starforge.llm.quality import score_quality
 from starforge.llm.sharding import assign_shards
-from starforge.llm.url_rules import judge_urls
+from starforge.llm.url_rules import RuleArray, judge_urls, write_rules
 
 
 def test_url_rules(spark):
@@ -31,6 +31,13 @@ def test_url_rules(spark):
     pages = spark.createDataFrame(list(enumerate(want)), "page_id long, url string")
     got = judge_urls(pages, rules).collect()
     assert [tuple(r)[1:] for r in sorted(got)] == list(want.values())
+    assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_long_hosts_have_few_parents(tmp_path):
+    write_rules([("b.com/", "block")], tmp_path / "rules")
+    rules = RuleArray(tmp_path / "rules")
+    assert rules.keys("a." * 100000 + "b.com", "/x") == ["b.com/", "com/"]
 
 
 def test_neighbours_equal_scoring_everything(spark):
@@ -48,6 +55,20 @@ def test_neighbours_equal_scoring_everything(spark):
     assert top_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_in_many_shards_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr("starforge.llm.neighbours.SHARD_ROWS", 40)
+    vectors = np.random.default_rng(4).integers(-50, 50, (200, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:60], "vec_id long, vector array<long>")
+    got = defaultdict(list)
+    for r in sorted(top_neighbours(table, table.where("vec_id % 9 = 0"), 5).collect()):
+        got[r.query_id].append((r["rank"], r.vec_id))
+    for query in range(0, 200, 9):
+        scores = vectors @ vectors[query]
+        best = sorted((i for i in range(200) if i != query), key=lambda i: (-scores[i], i))[:5]
+        assert got[query] == list(enumerate(best, 1))
+
+
 def test_shards_hold_equal_bytes_and_whole_keys(spark):
     rng = random.Random(2)
     rows = [(i, rng.randrange(1 << 60), rng.randrange(1, 900)) for i in range(3000)]
@@ -62,10 +83,20 @@ def test_shards_hold_equal_bytes_and_whole_keys(spark):
         keys[r.key].add(r.shard)
     assert len(got) == len(rows) and max(held.values()) < 1.01 * min(held.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert len(keys[777]) == 1 and len(keys[12345]) > 1
+    assert all(len(found) == 1 for key, found in keys.items() if key != 12345) and len(keys[12345]) > 1
     assert assign_shards(table.limit(0), 8, "key", "size", "id").count() == 0
 
 
+def test_groups_that_fit_stay_whole_beside_a_hot_key(spark):
+    rows = [(i, 5, 100) for i in range(3000)]  # one key with most rows
+    rows += [(3000 + i, 10 + i // 20, 100) for i in range(400)] + [(4000 + i, 6, 100) for i in range(300)]
+    table = spark.createDataFrame(rows, "id long, key long, size long")
+    keys = defaultdict(set)
+    for r in assign_shards(table, 8, "key", "size", "id").collect():
+        keys[r.key].add(r.shard)
+    assert len(keys.pop(5)) == 8 and all(len(found) == 1 for found in keys.values())
+
+
 def test_personal_data(spark):
     # All persons, numbers and keys here are made up.
     text = ("Write to a.b@mail.example.com or +1 (314) 555-6532 4111111111111111 from 10.0.0.255, "
@@ -117,7 +148,7 @@ def test_contaminated_documents_go(spark):
     items = spark.createDataFrame([(9, item), (8, None)], "item_id long, text string")
     assert [tuple(r) for r in sorted(remove_contaminated(docs, items).collect())] == [
         (2, "clean", 6), (3, None, 7)]
-    found = find_contamination(docs.drop("n_words"), items).where("doc_id = 1").first()
+    found = find_contamination(docs, items).where("doc_id = 1").first()
     assert (found.n_words, found.n_hit, found["items"], found.contaminated) == (21, 20, ["9"], True)
     assert words("A-é 1_b") == [b"a", "é".encode(), b"1", b"b"]
 
