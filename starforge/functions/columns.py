@@ -38,11 +38,6 @@ def decode_status(c: ColumnOrName, active: str = "Active", inactive: str = "Inac
     return F.when(flag == 1, F.lit(active)).otherwise(F.lit(inactive))
 
 
-def preserve_null(c: ColumnOrName) -> Column:
-    """Turn a floating NaN into NULL so that missing values have one spelling."""
-    return F.nanvl(_col(c), F.lit(None).cast("double"))
-
-
 def late_flag(days: ColumnOrName, allowed: ColumnOrName) -> Column:
     """1 when the whole days held exceed the allowance, else 0 (never NULL).
 
@@ -83,11 +78,6 @@ def concat_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.concat(_col(first), F.lit(" "), _col(last))
 
 
-def to_timestamp(c: ColumnOrName) -> Column:
-    """Coerce to a zone-less timestamp; unparseable text fails the job (ANSI)."""
-    return F.to_timestamp_ntz(_col(c))
-
-
 def date_key_nullable(c: ColumnOrName) -> Column:
     """``YYYYMMDD`` of the date part as an INT; NULL stays NULL."""
     d = _col(c)

@@ -324,6 +324,20 @@ def payment_dedup_append(spark: SparkSession, folder: str) -> DataFrame:
     return append_payment_deliveries(spark, src["payment"], run_dir(spark, "payment-append"))
 
 
+def customer_account_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One customer per person, with the rentals and payments of all their accounts."""
+    from starforge.plans.changes import merge_accounts
+    from starforge.session import run_dir
+    return merge_accounts(_src(spark, folder), run_dir(spark, "accounts"))
+
+
+def monthly_revenue_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue as booked month by month, late payments as corrections."""
+    from starforge.plans.changes import close_months
+    from starforge.session import run_dir
+    return close_months(spark, _src(spark, folder), run_dir(spark, "closing"))
+
+
 # Streaming jobs -----------------------------------------------------------------
 
 def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,6 +401,10 @@ def film_stockouts(spark: SparkSession, folder: str) -> DataFrame:
     return _catalogue("film_stockouts", spark, folder)
 
 
+def copy_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalogue("copy_transfer_plan", spark, folder)
+
+
 def copy_payback(spark: SparkSession, folder: str) -> DataFrame:
     return _catalogue("copy_payback", spark, folder)
 

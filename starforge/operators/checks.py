@@ -10,6 +10,7 @@ aggregate per table. An empty result means the table passes.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,23 +53,28 @@ def check_primary_keys(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
                           for t, df in tables.items()], PK_SCHEMA)
 
 
-def foreign_key_violations(fact: DataFrame, fact_table: str, column: str, dim: DataFrame,
-                           dim_key: str) -> DataFrame:
-    """Non-NULL fact values absent from the dimension key, with fact row counts."""
-    values = (fact.where(F.col(column).isNotNull()).groupBy(column)
-              .agg(F.count(F.lit(1)).alias("rows")))
-    keys = dim.select(F.col(dim_key).alias("_dim_key")).distinct()
-    missing = values.join(keys, values[column] == keys["_dim_key"], "left_anti")
-    return missing.select(F.lit(fact_table).alias("fact_table"),
-                          F.lit(column).alias("fact_column"),
-                          F.col(column).cast("long").alias("missing_value"),
-                          F.col("rows").cast("long"))
-
-
 def check_foreign_keys(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    frames = [foreign_key_violations(tables[f], f, c, tables[d], k)
-              for f, c, d, k in FOREIGN_KEYS if f in tables and d in tables]
-    return _union(spark, frames, FK_SCHEMA)
+    """Non-NULL fact values that their dimension lacks, with the fact rows that hold them.
+
+    Each fact is read once: its key columns become (column, value) rows, counted
+    by every task before they are shuffled. One join then compares the distinct
+    values of all columns with the keys of all dimensions.
+    """
+    declared = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+    if not declared:
+        return spark.createDataFrame([], FK_SCHEMA)
+    values, keys = [], []
+    for fact in sorted({k[0] for k in declared}):
+        columns = F.array(*[F.struct(F.lit(c).alias("fact_column"), F.lit(d).alias("_dim"),
+                                     F.col(c).cast("long").alias("missing_value"))
+                            for f, c, d, _ in declared if f == fact])
+        values.append(tables[fact].select(F.inline(columns)).where("missing_value IS NOT NULL")
+                      .groupBy("fact_column", "_dim", "missing_value").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(fact).alias("fact_table"), "*"))
+    for dim, key in sorted({(d, k) for _, _, d, k in declared}):
+        keys.append(tables[dim].select(F.lit(dim).alias("_dim"), F.col(key).cast("long").alias("missing_value")))
+    values, keys = (reduce(DataFrame.unionByName, frames) for frames in (values, keys))
+    return values.join(keys, ["_dim", "missing_value"], "left_anti").select(*FK_SCHEMA.names)
 
 
 def _unpivot(counts: DataFrame, table: str, value_name: str) -> DataFrame:

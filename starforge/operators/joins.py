@@ -15,24 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Left join on a key column both sides share by name."""
-    return left.join(right, on=on, how="left")
-
-
-def left_join_on(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-                 prefix: str | None = None) -> DataFrame:
-    """Left join on differently named keys.
-
-    The right side's columns are renamed with ``prefix`` first (when given), so
-    names that both sides carry, such as ``address_id``, never clash.
-    """
-    if prefix:
-        right = right.select(*[F.col(c).alias(prefix + c) for c in right.columns])
-        right_on = prefix + right_on
-    return left.join(right, left[left_on] == right[right_on], "left")
-
-
 def geography(address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
     """address -> city -> country flattened to one row per address.
 

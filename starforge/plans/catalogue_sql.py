@@ -69,6 +69,20 @@ edges AS (SELECT *, lead(t) OVER (PARTITION BY store_id, film_id ORDER BY t) AS
 SELECT store_id, film_id, CAST(copies AS BIGINT) AS copies, t AS out_from, nxt AS out_until
 FROM edges WHERE gone"""
 
+COPY_TRANSFER_PLAN_SQL = f"""WITH {CURRENT_RENTAL},
+half AS (SELECT TIMESTAMP '2026-07-01' AS a, TIMESTAMP '2027-01-01' AS z),
+periods AS ({FILM_STOCKOUTS_SQL}),
+lack AS (SELECT film_id, store_id, sum(epoch_us(least(out_until, z)) - epoch_us(greatest(out_from, a))) AS t
+         FROM periods, half WHERE out_from < z AND out_until > a GROUP BY 1, 2),
+takers AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY t DESC, store_id) AS n FROM lack),
+used AS (SELECT inventory_id FROM rental_cur, half WHERE rental_date < z
+         AND coalesce(return_date, z) > greatest(a, rental_date)),
+idle AS (SELECT * FROM inventory WHERE inventory_id NOT IN (SELECT inventory_id FROM used)),
+givers AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY inventory_id) AS n FROM idle)
+SELECT g.inventory_id, g.film_id, g.store_id AS from_store_id, t.store_id AS to_store_id,
+       CAST(t.t // 86400000000 AS INT) AS days_out_of_stock
+FROM givers g JOIN takers t ON g.film_id = t.film_id AND g.n = t.n"""
+
 COPY_PAYBACK_SQL = f"""WITH {CURRENT_RENTAL}, {DISTINCT_PAYMENT},
 p AS (SELECT r.inventory_id, pay.payment_date, pay.amount
       FROM pay JOIN rental_cur r ON pay.rental_id = r.rental_id),

@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import columns as C
+from starforge.operators.components import connected_components
 from starforge.operators.joins import flatten_snowflake, geography
 from starforge.operators.keys import dense_keys
 from starforge.operators.versions import current_versions, version_intervals
 from starforge.plans import warehouse as W
+from starforge.plans.reports import SAME_PERSON, identity_keys
 from starforge.sources.schemas import EXTRACTS
 from starforge.sources.store import HadoopFiles
 
@@ -259,3 +261,75 @@ def update_fact_rental(existing: DataFrame, src: W.Extracts, dims: W.Dimensions,
     keyed = dense_keys(rebuilt, "_seq", ["rental_id", "film_key"], materialize=True).withColumn(
         "rental_key", (F.col("_seq") + F.lit(top)).cast("long")).drop("_seq")
     return kept.unionByName(W.typed(keyed, "fact_rental"))
+
+
+# Merged accounts ------------------------------------------------------------------
+
+def merge_accounts(src: W.Extracts, root: str) -> DataFrame:
+    """Merge the accounts that ``possible_duplicate_customers`` links, directly or by others, into one person.
+
+    Writes ``accounts`` (every account and its person, the smallest of its ids),
+    ``rentals`` and ``payments`` (under the person's customer_id) to ``root``, and
+    returns one row per person. Accounts that share an identity key are linked to
+    the smallest among them, so a key of many accounts makes no more links than those.
+    """
+    spark = src["renter"].sparkSession
+    keys, links = identity_keys(src), []
+    for columns, condition in SAME_PERSON.values():
+        known = keys.where(condition)
+        least = known.groupBy(*columns).agg(F.min("customer_id").alias("b"))
+        links.append(known.join(least, columns).select(F.col("customer_id").alias("a"), "b"))
+    people = connected_components(links[0].unionByName(links[1])).select(
+        F.col("id").alias("account_id"), F.col("component").alias("_person"))
+    current = W.current_renters(src).withColumnRenamed("customer_id", "account_id")
+    current.join(people, "account_id", "left").withColumn(
+        "customer_id", F.coalesce("_person", "account_id")).drop("_person").write.parquet(f"{root}/accounts")
+    accounts = spark.read.parquet(f"{root}/accounts")
+    person = accounts.select("account_id", F.col("customer_id").alias("_person"))
+    for name, rows in (("rentals", W.current_rentals(src)), ("payments", W.distinct_payments(src))):
+        rows.withColumnRenamed("customer_id", "account_id").join(person, "account_id").withColumnRenamed(
+            "_person", "customer_id").write.parquet(f"{root}/{name}")
+    shown = ["first_name", "last_name", "email", "address_id"]
+    latest = F.max_by(F.struct(*shown), F.struct("last_update", -F.col("account_id")))
+    rentals = spark.read.parquet(f"{root}/rentals").groupBy("customer_id").agg(F.count(F.lit(1)).alias("rentals"))
+    paid = spark.read.parquet(f"{root}/payments").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_paid"))
+    return (accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("accounts"), latest.alias("_latest"))
+            .join(rentals, "customer_id", "left").join(paid, "customer_id", "left")
+            .select("customer_id", "accounts", *[f"_latest.{c}" for c in shown],
+                    *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in (
+                        ("rentals", "long"), ("payments", "long"), ("total_paid", "decimal(18,2)"))]))
+
+
+# Monthly closing ------------------------------------------------------------------
+
+BOOKINGS = "store_id long, booked_month date, payment_month date, revenue decimal(18,2), payments long"
+
+
+def close_months(spark: SparkSession, src: W.Extracts, root: str) -> DataFrame:
+    """Book each store's revenue in the months that are still open under ``root``; return all bookings.
+
+    A payment is booked in the month of its date or of its arrival
+    (``last_update``), whichever is later: late ones appear as corrections of
+    their own month. The months up to the latest delivery are closed, oldest
+    first, by one marker each. Closed months are never booked again, so a run that
+    stopped is completed by running again.
+    """
+    log = _CommitLog(spark, root)
+    closed = {e["month"] for e in log.entries()}
+    payment_month, arrival = (F.trunc(c, "month") for c in ("payment_date", "last_update"))
+    booked = W.distinct_payments(src).select(
+        "staff_id", "amount", payment_month.alias("payment_month"),
+        F.greatest(payment_month, arrival).alias("booked_month"))
+    months = [m for m in sorted(str(r[0]) for r in booked.select("booked_month").distinct().collect())
+              if m not in closed]
+    if months:
+        path = f"{root}/months/{uuid.uuid4().hex}"
+        (booked.where(F.col("booked_month").cast("string").isin(months))
+         .join(src["staff"].select("staff_id", "store_id"), "staff_id", "left")
+         .groupBy("store_id", "booked_month", "payment_month")
+         .agg(F.sum("amount").cast("decimal(18,2)").alias("revenue"), F.count(F.lit(1)).alias("payments"))
+         .withColumn("_month", F.col("booked_month").cast("string")).write.partitionBy("_month").parquet(path))
+        for month in months:
+            log.commit(log.next_number(), {"month": month, "path": f"{path}/_month={month}"})
+    return spark.read.schema(BOOKINGS).parquet(*[e["path"] for e in log.entries()])

@@ -30,3 +30,10 @@ FROM rental_cur r LEFT JOIN first ON r.customer_id = first.customer_id
 LEFT JOIN h ON h.customer_id = r.customer_id
     AND h.valid_from <= greatest(r.rental_date, first.since)
     AND (h.valid_to IS NULL OR h.valid_to > greatest(r.rental_date, first.since))"""
+
+MONTHLY_REVENUE_CLOSE_SQL = """WITH p AS (SELECT DISTINCT * FROM payment),
+b AS (SELECT staff_id, amount, CAST(date_trunc('month', payment_date) AS DATE) AS payment_month,
+             CAST(date_trunc('month', greatest(payment_date, last_update)) AS DATE) AS booked_month FROM p)
+SELECT s.store_id, booked_month, payment_month, CAST(sum(amount) AS DECIMAL(18, 2)) AS revenue,
+       count(*) AS payments
+FROM b LEFT JOIN staff s ON b.staff_id = s.staff_id GROUP BY 1, 2, 3"""

@@ -240,25 +240,32 @@ def customer_first_last_rental(src: Extracts) -> DataFrame:
                       F.col("_last.film_id").alias("last_film_id"))
 
 
+# Columns of ``identity_keys`` that one person's accounts share, and where they count.
+SAME_PERSON = {"email": (["em"], "em != ''"),
+               "name_address": (["fn", "ln", "address_id"], "fn IS NOT NULL AND ln IS NOT NULL")}
+
+
+def identity_keys(src: Extracts) -> DataFrame:
+    """Normalised names and email of all current customers, stored."""
+    return materialize(current_renters(src).select(
+        "customer_id", "address_id", C.normalise_text("first_name").alias("fn"),
+        C.normalise_text("last_name").alias("ln"), C.normalise_text("email").alias("em")))
+
+
 def possible_duplicate_customers(src: Extracts) -> DataFrame:
     """Pairs of customer ids with the same normalised email, or the same
     normalised names at the same address. Only customers sharing a normalised
     key are ever paired, and a key shared by very many ids is split across
     tasks (``pairs_within``)."""
-    r = current_renters(src).select(
-        "customer_id", "address_id", C.normalise_text("first_name").alias("fn"),
-        C.normalise_text("last_name").alias("ln"), C.normalise_text("email").alias("em"))
-    r = materialize(r)
+    r = identity_keys(src)
 
-    def pairs(keys: list[str], reason: str, cond: Column) -> DataFrame:
+    def pairs(reason: str) -> DataFrame:
+        keys, cond = SAME_PERSON[reason]
         found = pairs_within(r.where(cond), keys, "customer_id", left="customer_id_a",
                              right="customer_id_b")
         return found.select("customer_id_a", "customer_id_b", F.lit(reason).alias("reason"))
 
-    email = pairs(["em"], "email", F.col("em").isNotNull() & (F.col("em") != ""))
-    name = pairs(["fn", "ln", "address_id"], "name_address",
-                 F.col("fn").isNotNull() & F.col("ln").isNotNull())
-    both = email.unionByName(name)
+    both = pairs("email").unionByName(pairs("name_address"))
     # "email" wins when both rules match: it sorts first.
     return (both.groupBy("customer_id_a", "customer_id_b")
             .agg(F.min("reason").alias("reason")))

@@ -6,8 +6,9 @@ declared with their warehouse schema, ``USING parquet``, inside a namespace
 stored where the caller says; the column default of ``is_late_return`` (0) is
 declared too.
 
-A catalog publish replaces tables one at a time, so unlike the folder store it
-cannot switch all seven at once; readers may see a mix while it runs.
+Reloading tables replaces them one at a time, and readers may meet one that is
+empty. ``publish_views`` avoids that: its names are views of a version in the
+folder store, switched only once that version is complete and checked.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
+from starforge.sources.store import WarehouseStore
 
 COLUMN_DEFAULTS = {("fact_rental", "is_late_return"): "0"}
 
@@ -55,6 +57,19 @@ def append_table(df: DataFrame, name: str) -> None:
     df.select(*target.columns).write.mode("append").insertInto(name)
 
 
+def publish_views(spark: SparkSession, namespace: str, store: WarehouseStore,
+                  number: int | None = None) -> None:
+    """Point the seven views of ``namespace`` at the published version, or at an earlier one.
+
+    Each view goes from one complete table to another. A query that is already
+    running keeps reading the old version.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for table in WAREHOUSE_ORDER:
+        path = store.path(table, number)
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table} AS SELECT * FROM parquet.`{path}`")
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
                batch_size: int = 10000, properties: dict | None = None) -> None:
     """Write ``df`` to a database table over JDBC in batched inserts, one

@@ -53,18 +53,16 @@ def read_extracts(spark: SparkSession, directory: str,
 def read_jdbc_extract(spark: SparkSession, url: str, name: str, *,
                       partition_column: str | None = None, lower_bound: int | None = None,
                       upper_bound: int | None = None, num_partitions: int = 1,
-                      as_of: str | None = None, properties: dict | None = None) -> DataFrame:
+                      properties: dict | None = None) -> DataFrame:
     """Read one operational table over JDBC in parallel id slices.
 
     ``partition_column`` with ``lower_bound``/``upper_bound`` splits the read into
-    ``num_partitions`` range queries that executors run side by side. ``as_of``
-    (a timestamp literal) adds ``last_update <= as_of`` to every slice, so the
-    slices of all tables describe the same cut of a database that keeps changing.
+    ``num_partitions`` range queries that executors run side by side. All rows are
+    read. Slices see the database at slightly different times, so read from a
+    replica that stands still where that matters. A column that the database lacks
+    raises ``SchemaMismatch``.
     """
-    table = name
-    if as_of is not None:
-        table = f"(SELECT * FROM {name} WHERE last_update <= TIMESTAMP '{as_of}') snap"
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
@@ -73,22 +71,28 @@ def read_jdbc_extract(spark: SparkSession, url: str, name: str, *,
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
     df = reader.load()
-    # Databases hand back their own numeric and timestamp types: cast to the declaration.
-    declared = EXTRACTS[name]
-    lower = {c.lower(): c for c in df.columns}
-    return df.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name)
-                       for f in declared.fields if f.name.lower() in lower])
+    return typed_columns(df, name)
+
+
+def typed_columns(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of extract ``name``, whatever case and types a database gives them."""
+    found = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in EXTRACTS[name].fields if f.name.lower() not in found]
+    if missing:
+        raise SchemaMismatch(f"{name} lacks {', '.join(missing)}")
+    return df.select(*[F.col(found[f.name.lower()]).cast(f.dataType).alias(f.name)
+                       for f in EXTRACTS[name].fields])
 
 
-def read_jdbc_extracts(spark: SparkSession, url: str, as_of: str,
+def read_jdbc_extracts(spark: SparkSession, url: str,
                        bounds: dict[str, tuple[str, int, int, int]],
                        properties: dict | None = None) -> dict[str, DataFrame]:
-    """Read all twelve tables as of one change time; ``bounds`` gives the slicing
-    column, bounds and partition count of the tables worth splitting."""
+    """Read all twelve tables; ``bounds`` gives the slicing column, bounds and
+    partition count of the tables worth splitting."""
     out = {}
     for name in EXTRACTS:
         column, lo, hi, parts = bounds.get(name, (None, None, None, 1))
         out[name] = read_jdbc_extract(spark, url, name, partition_column=column,
                                       lower_bound=lo, upper_bound=hi, num_partitions=parts,
-                                      as_of=as_of, properties=properties)
+                                      properties=properties)
     return out

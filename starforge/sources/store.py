@@ -206,9 +206,12 @@ class WarehouseStore:
             raise RuntimeError("another publish happened concurrently; rerun to retry")
         return record
 
-    def read(self, table: str, number: int | None = None) -> DataFrame:
-        """Read ``table`` of the published warehouse, or of an earlier version by its number."""
+    def path(self, table: str, number: int | None = None) -> str:
+        """The folder of ``table`` in the published version, or in an earlier one by its number."""
         found = [r for r in self.history() if number in (None, r["number"])]
         if not found:
             raise FileNotFoundError(f"nothing published under {self.root}")
-        return self.spark.read.parquet(found[-1]["tables"][table])
+        return found[-1]["tables"][table]
+
+    def read(self, table: str, number: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.path(table, number))

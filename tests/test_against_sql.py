@@ -44,6 +44,8 @@ CASES = {
     "peak_concurrent_rentals": KS.PEAK_CONCURRENT_RENTALS_SQL,
     "film_co_rental_pairs": KS.FILM_CO_RENTAL_PAIRS_SQL,
     "film_stockouts": KS.FILM_STOCKOUTS_SQL,
+    "copy_transfer_plan": KS.COPY_TRANSFER_PLAN_SQL,
+    "monthly_revenue_close": CS.MONTHLY_REVENUE_CLOSE_SQL,
     "copy_payback": KS.COPY_PAYBACK_SQL,
     "rental_customer_as_rented": CS.RENTAL_CUSTOMER_AS_RENTED_SQL,
     "dense_surrogate_keys": WS.DENSE_SURROGATE_KEYS_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +125,33 @@ def test_open_rentals_stream_ignores_older_versions(spark, scratch):
     out = S.run_open_rentals_by_store(spark, landing, state, src["inventory"])
     # Only rental 14 (copy 2, store 8) is open in its latest version.
     assert _rows(out) == [(8, 1)]
+
+
+def test_accounts_of_one_person_become_one(spark, data_root, scratch):
+    from starforge.plans import reports as R
+    from starforge.plans.changes import merge_accounts
+    src = read_extracts(spark, f"{data_root}/odd")
+    person = {r.customer_id: r.customer_id for r in src["renter"].select("customer_id").distinct().collect()}
+    for a, b, _ in sorted(R.possible_duplicate_customers(src).collect()):
+        old, new = sorted((person[a], person[b]), reverse=True)
+        person = {k: new if v == old else v for k, v in person.items()}
+    got = {r.customer_id: r for r in merge_accounts(src, scratch).collect()}
+    assert {c: r.accounts for c, r in got.items()} == Counter(person.values())
+    rented = Counter(person[r.customer_id] for r in R.rental_current_state(src).collect() if r.customer_id in person)
+    assert {c: r.rentals for c, r in got.items() if r.rentals} == rented
+    paid = defaultdict(int)
+    for r in src["payment"].distinct().collect():
+        if r.customer_id in person:
+            paid[person[r.customer_id]] += r.amount
+    assert {c: r.total_paid for c, r in got.items() if r.payments} == paid
+
+
+def test_closed_months_stay(spark, data_root, scratch):
+    from starforge.plans.changes import close_months
+    src = read_extracts(spark, f"{data_root}/sf0.001")
+    early = {**src, "payment": src["payment"].where("greatest(last_update, payment_date) < '2024-03-01'")}
+    first = sorted(map(tuple, close_months(spark, early, scratch).collect()), key=str)
+    whole = sorted(map(tuple, close_months(spark, src, scratch).collect()), key=str)
+    assert set(first) <= set(whole) and len(first) < len(whole)
+    assert sorted(map(tuple, close_months(spark, src, scratch).collect()), key=str) == whole
+    assert sum(r[4] for r in whole) == src["payment"].distinct().count()

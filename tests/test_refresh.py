@@ -110,3 +110,25 @@ def test_a_marker_cut_short_leaves_the_old_warehouse(spark, published):
     store = WarehouseStore(spark, root)
     assert store.files.create(f"{root}/_published/{10**15:020d}.json", "")
     assert _snapshot(spark, root) == before
+
+
+def test_views_move_from_one_version_to_the_next(spark, source, scratch):
+    from starforge.sources.catalog import publish_views
+    store, name = WarehouseStore(spark, f"{scratch}/wh"), "views_of_a_test"
+    src = fixture.extracts(spark)
+    for payments, count in ((src["payment"].where("payment_id != 22"), 4), (src["payment"], 5)):
+        refresh_warehouse(spark, source, store.root, src={**src, "payment": payments})
+        publish_views(spark, name, store)
+        assert spark.table(f"{name}.fact_payment").count() == count
+    assert spark.table(f"{name}.dim_film").columns == store.read("dim_film").columns
+    publish_views(spark, name, store, 1)  # back to the first version
+    assert spark.table(f"{name}.fact_payment").count() == 4
+
+
+def test_database_columns_are_typed_and_complete(spark):
+    from starforge.sources.extracts import typed_columns
+    found = spark.createDataFrame([(1, 2, "2024-01-02 03:04:05")], "CITY_ID int, Country_Id int, last_update string")
+    with pytest.raises(SchemaMismatch, match="city lacks city$"):
+        typed_columns(found, "city")
+    row = typed_columns(found.selectExpr("*", "'x' AS City"), "city").first()
+    assert tuple(row) == (1, "x", 2, dt.datetime(2024, 1, 2, 3, 4, 5))
