@@ -66,12 +66,23 @@ class EliasFano:
         low = sum((int(self.low_bits[b // 8]) >> (b % 8) & 1) << k for k, b in enumerate(bits))
         return high << self.low | low
 
+    def between(self, start: int, stop: int) -> np.ndarray:
+        """Values start to stop - 1, from their own bits and those after the last sample."""
+        if start >= stop:
+            return np.zeros(0, np.int64)
+        sample, after = start // EVERY, -(-stop // EVERY)
+        bit = int(self.samples[sample])
+        end = int(self.samples[after]) // 8 + 1 if after < len(self.samples) else None
+        bits = np.unpackbits(self.high_bits[bit // 8:end], bitorder="little")
+        bits[:bit % 8] = 0  # of values before the sample
+        skip = start - sample * EVERY
+        at = np.flatnonzero(bits)[skip:skip + stop - start] + bit // 8 * 8
+        first, last = start * self.low, stop * self.low
+        low = np.unpackbits(self.low_bits[first // 8:-(-last // 8)], bitorder="little")
+        low = low[first % 8:first % 8 + last - first].reshape(stop - start, self.low)
+        weights = np.left_shift(1, np.arange(self.low, dtype=np.int64))
+        return (at - np.arange(start, stop) << self.low) + low.astype(np.int64) @ weights
+
     def to_array(self) -> np.ndarray:
         """All values."""
-        if not self.n:
-            return np.zeros(0, np.int64)
-        bits = np.unpackbits(self.high_bits, bitorder="little")
-        high = np.flatnonzero(bits)[:self.n] - np.arange(self.n)
-        low = np.unpackbits(self.low_bits, count=self.n * self.low, bitorder="little")
-        weights = 1 << np.arange(self.low, dtype=np.int64)
-        return (high << self.low) + low.reshape(self.n, self.low).astype(np.int64) @ weights
+        return self.between(0, self.n)

@@ -52,6 +52,9 @@ def test_elias_fano_returns_its_values(values):
     coded = EliasFano(encode(np.array(values, np.int64)))
     assert coded.to_array().tolist() == values
     assert [coded[i] for i in range(len(coded))] == values
+    for start, stop in [(0, 1), (1, 3), (255, 257), (256, 512), (300, 90000 // 37), (4, 4)]:
+        if stop <= len(values):
+            assert coded.between(start, stop).tolist() == values[start:stop]
 
 
 def test_token_file_round_trip(spark, docs, scratch):
@@ -67,6 +70,20 @@ def test_token_file_round_trip(spark, docs, scratch):
         at += len(ids)
 
 
+def test_token_file_looks_up_documents(spark, scratch, monkeypatch):
+    monkeypatch.setattr("starforge.llm.token_files.SEGMENT_TOKENS", 50)
+    rows = [(i, f"text {i} " * (i % 5)) for i in range(-300, 300, 3)]
+    rows += [(9, "again"), (-2**63, "least"), (2**63 - 1, "greatest")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    write_token_file(docs, f"{scratch}/tokens")
+    every = read_token_file(spark, f"{scratch}/tokens").collect()
+    assert sorted(r.doc_id for r in every) == sorted(i for i, _ in rows)
+    wanted = [9, 10, -300, 297, -2**63, 2**63 - 1, 9, 5000]
+    found = read_token_file(spark, f"{scratch}/tokens", wanted).collect()
+    assert sorted(found) == sorted(r for r in every if r.doc_id in wanted) and len(found) == 6
+    assert read_token_file(spark, f"{scratch}/tokens", []).count() == 0
+
+
 def test_empty_table(spark, docs, scratch):
     write_token_file(docs.limit(0), f"{scratch}/tokens")
     assert read_token_file(spark, f"{scratch}/tokens").count() == 0
