@@ -4,7 +4,8 @@ For teams that publish through a Spark catalog (tables addressed by name)
 rather than through the versioned folder store. Tables are managed tables
 declared with their warehouse schema, ``USING parquet``, inside a namespace
 stored where the caller says; the column default of ``is_late_return`` (0) is
-declared too.
+declared too. The rental fact is stored in buckets by ``rental_id``, so linking
+payments to it shuffles only the payments.
 
 Reloading tables replaces them one at a time, and readers may meet one that is
 empty. ``publish_views`` avoids that: its names are views of a version in the
@@ -19,15 +20,22 @@ from starforge.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
 from starforge.sources.store import WarehouseStore
 
 COLUMN_DEFAULTS = {("fact_rental", "is_late_return"): "0"}
+BUCKET_COLUMNS = {"fact_rental": "rental_id"}
 
 
 def _ddl_type(dt) -> str:
     return dt.simpleString().upper()
 
 
-def create_warehouse(spark: SparkSession, namespace: str, location: str) -> list[str]:
+def create_warehouse(spark: SparkSession, namespace: str, location: str,
+                     buckets: int | None = None) -> list[str]:
     """Create the namespace (stored at ``location``) and its seven managed
-    tables if absent; return their names."""
+    tables if absent; return their names.
+
+    Bucketed tables get ``buckets`` buckets, by default as many as the session
+    has shuffle partitions. Each should fit a task's memory at the table's
+    later size, as their number stays."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location.rstrip('/')}'")
     names = []
     for table in WAREHOUSE_ORDER:
@@ -40,7 +48,9 @@ def create_warehouse(spark: SparkSession, namespace: str, location: str) -> list
                 col += f" DEFAULT {default}"
             cols.append(col)
         name = f"{namespace}.{table}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet")
+        key = BUCKET_COLUMNS.get(table)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if key else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet {layout}")
         names.append(name)
     return names
 
@@ -52,9 +62,17 @@ def truncate_reload(spark: SparkSession, namespace: str) -> None:
 
 
 def append_table(df: DataFrame, name: str) -> None:
-    """Append ``df`` to catalog table ``name`` by column name."""
-    target = df.sparkSession.table(name)
-    df.select(*target.columns).write.mode("append").insertInto(name)
+    """Append ``df`` to catalog table ``name`` by column name.
+
+    Rows of a bucketed table are first brought together by bucket, so that
+    each append adds one file to a bucket rather than one per task."""
+    spark = df.sparkSession
+    rows = df.select(*spark.table(name).columns)
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if "Num Buckets" in details:
+        key = details["Bucket Columns"].strip("[]`")
+        rows = rows.repartition(int(details["Num Buckets"]), key)
+    rows.write.mode("append").insertInto(name)
 
 
 def publish_views(spark: SparkSession, namespace: str, store: WarehouseStore,

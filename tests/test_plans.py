@@ -78,3 +78,31 @@ def test_hot_customer_is_split_when_dimensions_cannot_be_broadcast(spark, data_r
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_payments_link_to_stored_rentals_without_moving_them(spark, src, scratch):
+    from pyspark.sql import functions as F
+
+    from starforge.operators.joins import lookup_optional
+    from starforge.sources import catalog
+    namespace = f"links_{scratch.rsplit('/', 1)[1][:12]}"
+    catalog.create_warehouse(spark, namespace, f"{scratch}/tables")
+    rentals = W.build_fact_rental(src)
+    catalog.append_table(rentals, f"{namespace}.fact_rental")
+    stored = spark.table(f"{namespace}.fact_rental")
+    assert len(stored.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(stored.collect(), key=repr) == sorted(rentals.collect(), key=repr)
+
+    payments = W.distinct_payments(src).select("payment_id", "rental_id")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def link(fact):
+            return lookup_optional(payments, fact, "rental_id", "rental_id", "rental_key",
+                                   "rental_key")
+        shuffles = _plan(link(stored)).split("SortMergeJoin")[1].count("Exchange hashpartitioning(")
+        before = _plan(payments.where(F.col("rental_id") > 0)).count("Exchange hashpartitioning(")
+        assert shuffles == before + 1  # the payments by rental_id
+        assert sorted(link(stored).collect(), key=repr) == sorted(link(rentals).collect(), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
