@@ -8,8 +8,9 @@ document whose shared part starts there, so the triangle inequality bounds the
 regions that it has to be copied to: only about its first 15% of shingles at a
 similarity of 0.85. Most regions hold one document and vanish.
 
-Whole documents would make poor pivots: unrelated texts are all equally far
-apart, and no region could be left out.
+Over the whole table, documents would make poor pivots: unrelated texts are all
+equally far apart, and no region could be left out. Within a large region texts
+lie close together, so there documents are the pivots (see ``regions``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.components import connected_components
 from starforge.llm.ids import stored_ids
+from starforge.llm.regions import cut_regions
 from starforge.llm.runtime import map_batches, prepare, release_memory
 from starforge.llm.shingles import shingle_sets
 from starforge.operators.stage import materialize
@@ -31,10 +33,8 @@ from starforge.operators.stage import materialize
 # Shingles in this many documents or more come last in the order.
 COMMON = 64
 MOST_COMMON = 1 << 20
-# Regions up to this size list their pairs; larger ones are compared as matrices.
+# Regions up to this size list their pairs; larger ones are cut and compared as matrices.
 SMALL_REGION = 64
-BLOCK = 1024
-BLOCK_SHINGLES = 1 << 19
 COLUMNS = 2048
 CLASSES = 256
 
@@ -120,18 +120,29 @@ MEMBER = "a long, b long, region long"
 def _pairs(percent: int):
     """Rows come by region. Pairs that may be similar; members with -size where a region is large."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, passing = np.zeros((4, 0), np.int64), None
         for batch in batches:
             now = np.stack([batch[c].to_numpy().astype(np.int64)
                             for c in ("shingle", "doc_id", "size", "place")])
-            if held is not None:
-                now = np.concatenate((held, now), axis=1)
+            if passing is not None:  # a large region goes on as it comes
+                more = now[0] == passing
+                yield large(now[:, more])
+                now = now[:, ~more]
+            now = np.concatenate((held, now), axis=1)
+            if not now.shape[1]:
+                continue
             starts = np.flatnonzero(np.concatenate(([True], now[0, 1:] != now[0, :-1])))
-            held = now[:, starts[-1]:]
+            held, passing = now[:, starts[-1]:], None
             yield from found(now[:, :starts[-1]], starts[:-1])
-        if held is not None:
+            if held.shape[1] > SMALL_REGION:
+                yield large(held)
+                held, passing = held[:, :0], held[0, 0]
+        if held.shape[1]:
             yield from found(held, np.zeros(1, np.int64))
 
+    def large(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"a": rows[1], "b": -rows[2], "region": rows[0]})
+
     def found(rows: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not len(starts):
             return
@@ -238,8 +249,9 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
     and share a component if their texts do. ``docs`` has doc_id (long) and text.
 
     Equal sets are joined first and one document stands for all. No text is cut,
-    no region is capped: regions with over 64 documents are compared in blocks
-    of some 1,000 documents or 500,000 shingles, each pair of blocks by itself.
+    no region is capped: regions with over 64 documents are cut into cells around
+    pivot documents, and cells are compared in blocks of some 1,000 documents or
+    500,000 shingles, each by itself.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -286,19 +298,23 @@ def similar_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFr
         .join(sets.select(F.col("doc_id").alias("b"), F.col("first").alias("two")), "b"),
         _similar(percent), "a long, b long")
 
-    large = found.where("b < 0").select(F.col("a").alias("doc_id"), (-F.col("b")).alias("size"),
-                                        "region")
-    # Stored, so that Spark knows their size and needn't deal out the members by region.
-    slices = materialize(large.groupBy("region").agg(F.ceil(2 * F.greatest(
-        F.count("doc_id") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("slices")), "slices")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("slices") - 1, F.lit(0))))
-    blocks = (large.join(slices, "region").withColumn("own", own).withColumn("other", other)
+    large = found.where("b < 0").select("region", F.col("a").alias("doc_id"),
+                                        (-F.col("b")).alias("size"), F.lit(True).alias("far"))
+    large_sets = materialize(full_sets(large.select("doc_id")), "sets")
+    pivot_links, cells = cut_regions(large, large_sets, percent)
+    # Far documents are compared with all of their cell: their slices come first, and
+    # each is paired with every other slice.
+    far, slices = F.col("far_slices"), F.col("far_slices") + F.col("near_slices")
+    own = F.when(F.col("far"), F.pmod(F.xxhash64("doc_id"), far)).otherwise(
+        far + F.pmod(F.xxhash64("doc_id"), F.col("near_slices"))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.when(F.col("far"), slices).otherwise(far) - 1))
+    blocks = (cells.withColumn("own", own).withColumn("slices", slices).withColumn("other", other)
               .where("slices = 1 or own != other")
               .select("doc_id", "region", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
-    large_links = (blocks.join(full_sets(large.select("doc_id")), "doc_id")
-                   .groupBy("region", "i", "j").applyInArrow(_compare_block(percent), "a long, b long"))
+    large_links = (blocks.join(large_sets, "doc_id")
+                   .groupBy("region", "i", "j").applyInArrow(_compare_block(percent), "a long, b long")
+                   .unionByName(pivot_links))
 
     components = connected_components(links.unionByName(large_links))
     ids = groups.join(components, F.col("leader") == F.col("id"), "left").select(

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from starforge.llm import similar_texts
+from starforge.llm import regions, similar_texts
 from starforge.operators.components import connected_components
 from starforge.llm.similar_texts import similar_groups
 
@@ -54,7 +54,7 @@ def rows():
 def test_groups_equal_comparing_all_pairs(spark, rows, monkeypatch, common, small, block):
     monkeypatch.setattr(similar_texts, "COMMON", common)
     monkeypatch.setattr(similar_texts, "SMALL_REGION", small)
-    monkeypatch.setattr(similar_texts, "BLOCK", block)
+    monkeypatch.setattr(regions, "BLOCK", block)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, size string")
     got = similar_groups(docs).collect()
     assert len(got) == len(rows)
@@ -62,6 +62,38 @@ def test_groups_equal_comparing_all_pairs(spark, rows, monkeypatch, common, smal
     assert max(Counter(r.component_id for r in got).values()) > 10
 
 
+def test_pivots_cut_a_group_of_near_copies(spark, monkeypatch):
+    """Most pairs of a large group needn't be compared, and no link is lost."""
+    monkeypatch.setattr(regions, "BLOCK", 32)
+    rng = random.Random(5)
+    near, far = range(200), range(1000, 1100)
+    # Made up for this test: copies with one own shingle, one with 17, and a second group.
+    sets = {i: {*near} | {10_000 + i} for i in range(400)}
+    sets[400] = {*near} | {20_000 + i for i in range(34)}
+    sets[401] = {*near} | {20_000 + i for i in range(68)}
+    sets |= {i: {*far} | {30_000 + i} for i in range(500, 700)}
+    rows = [(7, i, len(s), True) for i, s in sets.items()]
+    rng.shuffle(rows)
+    members = spark.createDataFrame(rows, "region long, doc_id long, size long, far boolean")
+    stored = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()],
+                                   "doc_id long, first array<long>")
+    links, cells = regions.cut_regions(members, stored, 85)
+    cells = cells.collect()
+    pairs = sum({r.region: r.pairs for r in cells}.values())
+    assert pairs < len(sets) ** 2 / 20
+    group = {r.id: r.component for r in connected_components(links).collect()}
+
+    def linked(a, b):
+        return 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    together = {}
+    for r in cells:
+        together.setdefault(r.doc_id, set()).add(r.region)
+    for a in sets:
+        for b in sets:
+            if a < b and linked(a, b) and group.get(a, a) != group.get(b, b):
+                assert together.get(a, set()) & together.get(b, set()), (a, b)
+
+
 def test_without_links_or_rows(spark):
     docs = spark.createDataFrame([(5, "a b c d e"), (6, None)], "doc_id long, text string")
     assert {tuple(r) for r in similar_groups(docs).collect()} == {(5, 2, 5), (6, 0, 6)}
