@@ -13,16 +13,12 @@ query. On a cluster, use the RocksDB state store provider for that state.
 
 from __future__ import annotations
 
-import sys
+import json
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starforge.functions import columns as C
 from starforge.sources.schemas import EXTRACTS
@@ -135,57 +131,75 @@ def run_payment_fact_append(spark: SparkSession, source: str, state_root: str,
 
 OPEN_SCHEMA = T.StructType([T.StructField("store_id", T.LongType()),
                             T.StructField("open_rentals", T.LongType())])
-_DELTA_SCHEMA = "store_id long, delta long"
-_STATE_SCHEMA = "last_update timestamp, is_open boolean, store_id long"
 
 
-# The state function runs in Python workers; ship this module's code with it
-# so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+class OpenRentalSink:
+    """foreachBatch target that keeps the latest version of every rental, and
+    from it the open rentals of each store.
 
+    Rentals are stored in rental_id ranges. A micro-batch rewrites only the
+    ranges that it touches, and counts only those again, into new folders; its
+    marker then names the folder of every range. A replayed batch is skipped,
+    and a version older than the stored one changes nothing.
+    """
+
+    def __init__(self, root: str, inventory: DataFrame, ids_per_range: int):
+        self.root = root.rstrip("/")
+        self.spark = inventory.sparkSession
+        self.files = HadoopFiles(self.spark)
+        self.copies = inventory.select("inventory_id", "store_id")
+        self.ids_per_range = ids_per_range
+
+    def _folders(self) -> dict[str, str]:
+        """The run that last wrote each range, from the newest marker."""
+        commits = f"{self.root}/_commits"
+        names = [n for n in self.files.list_names(commits) if n.endswith(".json")]
+        return json.loads(self.files.read(f"{commits}/{names[-1]}")) if names else {}
 
-def _rental_state(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per rental: keep the latest version seen; emit +1/-1 per store when its
-    open status or store changes. An older version than the kept one is ignored."""
-    rows = pd.concat(list(batches))
-    newest = rows.sort_values("last_update").iloc[-1]
-    if state.exists:
-        last_update, was_open, old_store = state.get
-        if pd.Timestamp(newest["last_update"]) <= pd.Timestamp(last_update):
+    def _read(self, kind: str, folders: dict[str, str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{kind}/{run}/part={part}"
+                                         for part, run in folders.items()])
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        marker = f"{self.root}/_commits/{batch_id:012d}.json"
+        if self.files.exists(marker):
             return
-    else:
-        was_open, old_store = False, None
-    is_open = bool(pd.isna(newest["return_date"]))
-    store = None if pd.isna(newest["store_id"]) else int(newest["store_id"])
-    out = []
-    if was_open:
-        out.append((old_store, -1))
-    if is_open:
-        out.append((store, 1))
-    state.update((pd.Timestamp(newest["last_update"]).to_pydatetime(), is_open, store))
-    if out:
-        yield pd.DataFrame(out, columns=["store_id", "delta"]).astype({"delta": "int64"})
-
-
-def open_rentals_by_store(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Streaming count of currently open rentals per store (a streaming plan)."""
-    with_store = rentals.join(inventory.select("inventory_id", "store_id"), "inventory_id",
-                              "left")
-    deltas = (with_store.select("rental_id", F.col("last_update").cast("timestamp"),
-                                "return_date", "store_id")
-              .groupBy("rental_id")
-              .applyInPandasWithState(_rental_state, _DELTA_SCHEMA, _STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    return deltas.groupBy("store_id").agg(F.sum("delta").cast("long").alias("open_rentals"))
-
-
-def run_open_rentals_by_store(spark: SparkSession, source: str, state_root: str,
-                              inventory: DataFrame) -> DataFrame:
-    sink = SnapshotSink(spark, f"{state_root}/result")
-    plan = open_rentals_by_store(read_stream(spark, source, "rental"), inventory)
-    query = (plan.writeStream.outputMode("complete").foreachBatch(sink)
+        rows = df.select("rental_id", "last_update", "inventory_id",
+                         F.col("return_date").isNull().alias("is_open"))
+        part = F.floor(F.col("rental_id") / F.lit(self.ids_per_range)).cast("string")
+        touched = [r[0] for r in rows.select(part).distinct().collect()]
+        folders = self._folders()
+        old = {p: folders[p] for p in touched if p in folders}
+        if old:
+            rows = rows.unionByName(self._read("rentals", old))
+        newest = rows.groupBy("rental_id").agg(
+            F.max("last_update").alias("last_update"),
+            *[F.max_by(c, "last_update").alias(c) for c in ("inventory_id", "is_open")])
+        run = uuid.uuid4().hex
+        newest.withColumn("part", part).write.partitionBy("part").parquet(f"{self.root}/rentals/{run}")
+        folders |= dict.fromkeys(touched, run)
+        if touched:
+            # Stores without open rentals count 0, so every range has a folder here too.
+            counts = (self._read("rentals", dict.fromkeys(touched, run)).join(self.copies, "inventory_id", "left")
+                      .groupBy(part.alias("part"), "store_id").agg(F.count_if("is_open").alias("open_rentals")))
+            counts.write.partitionBy("part").parquet(f"{self.root}/counts/{run}")
+        self.files.create(marker, json.dumps(folders))
+
+    def read(self) -> DataFrame:
+        """Open rentals of every store that has any."""
+        folders = self._folders()
+        if not folders:
+            return self.spark.createDataFrame([], OPEN_SCHEMA)
+        return (self._read("counts", folders).groupBy("store_id")
+                .agg(F.sum("open_rentals").alias("open_rentals")).where("open_rentals > 0"))
+
+
+def run_open_rentals_by_store(spark: SparkSession, source: str, state_root: str, inventory: DataFrame,
+                              ids_per_range: int = 50_000_000) -> DataFrame:
+    """Bring the number of rentals now out per store up to date with all new files."""
+    sink = OpenRentalSink(f"{state_root}/result", inventory, ids_per_range)
+    query = (read_stream(spark, source, "rental").writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{state_root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return sink.read(OPEN_SCHEMA).where(F.col("open_rentals") > 0)
+    return sink.read()

@@ -127,6 +127,25 @@ def test_open_rentals_stream_ignores_older_versions(spark, scratch):
     assert _rows(out) == [(8, 1)]
 
 
+def test_open_rentals_stream_rewrites_only_touched_ranges(spark, scratch):
+    src = fixture.extracts(spark)
+    copies = src["inventory"]
+    rental = src["rental"]
+    sink = S.OpenRentalSink(f"{scratch}/open", copies, ids_per_range=1)
+    sink(rental.where("rental_id = 14"), 0)
+    sink(rental.where("rental_id != 14"), 1)
+    assert _rows(sink.read()) == [(8, 1)]
+    before = sink._folders()
+    later = F.col("last_update") + F.expr("INTERVAL 9000 DAYS")
+    returned = rental.where("rental_id = 14").withColumn("return_date", later).withColumn("last_update", later)
+    sink(returned, 1)  # replayed batches are skipped
+    assert sink._folders() == before
+    sink(returned, 2)
+    sink(returned.limit(0), 3)
+    assert _rows(sink.read()) == []
+    assert {p for p, run in sink._folders().items() if before[p] != run} == {"14"}
+
+
 def test_accounts_of_one_person_become_one(spark, data_root, scratch):
     from starforge.plans import reports as R
     from starforge.plans.changes import merge_accounts
