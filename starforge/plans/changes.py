@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,24 +132,28 @@ def _contents(rows: DataFrame, period: str) -> dict[str, str]:
 
 def upsert_rental_batches(spark: SparkSession, rental: DataFrame, root: str,
                           batch_days: int = 92, stop_after: int | None = None,
-                          rows_per_range: int = 50_000_000) -> DataFrame:
+                          rows_per_range: int = 50_000_000, merge_runs: int = 8) -> DataFrame:
     """Merge the rental extract into the table under ``root``, oldest batch first.
 
     A batch holds the rows of up to ``batch_days`` days of ``last_update``.
     Merging keeps, per rental_id, the row with the greatest ``last_update`` (a
     late or repeated row changes nothing).
 
-    The table is kept in rental_id ranges of about ``rows_per_range`` ids. A
-    batch rewrites only the ranges it touches (new rentals and recent returns
-    fall in the newest ranges), into a new folder; the commit marker of the
-    batch records the folder of every range and what each of its days held. A
-    rerun applies the days that are new or hold other rows than before, also
-    old ones that got late rows. Applying a day again cannot change the result.
+    The table is kept in rental_id ranges of about ``rows_per_range`` ids, and each
+    range in runs that hold one row per rental. A batch adds a run to the ranges it
+    touches. Once a range has ``merge_runs`` runs of a level, they are merged into one
+    of the next level; readers merge the few that are left. So a row is written again
+    only once per level, not with every batch, however the ids are spread over time.
+    The commit marker of a batch records the folders of all runs and what each of its
+    days held. A rerun applies the days that are new or hold other rows than before,
+    also old ones that got late rows. Applying a day again cannot change the result.
     """
     log = _CommitLog(spark, root)
     entries = log.entries()
     if entries:
-        lo, width, parts = entries[-1]["lo"], entries[-1]["width"], dict(entries[-1]["parts"])
+        lo, width = entries[-1]["lo"], entries[-1]["width"]
+        # Runs are named range/level/batch; a table with one folder per range has the range alone.
+        parts = {k if "/" in k else f"{k}/0/0": path for k, path in entries[-1]["parts"].items()}
     else:
         stats = rental.agg(F.min("rental_id").alias("lo"), F.max("rental_id").alias("hi")).first()
         lo = int(stats["lo"] or 0)
@@ -174,23 +179,31 @@ def upsert_rental_batches(spark: SparkSession, rental: DataFrame, root: str,
             "_range", F.floor((F.col("rental_id") - F.lit(lo)) / F.lit(width)).cast("long"))
          .write.partitionBy("_batch").parquet(split))
     for i, batch_days_held in enumerate(batches):
-        batch = spark.read.parquet(f"{split}/_batch={i}")
-        touched = [r[0] for r in batch.select("_range").distinct().collect()]
-        old_paths = [parts[str(t)] for t in touched if str(t) in parts]
-        merged_input = batch
-        if old_paths:
-            merged_input = spark.read.parquet(*old_paths).select(*RENTAL_COLUMNS, "_range") \
-                .unionByName(batch)
-        merged = current_versions(merged_input, "rental_id")
-        path = f"{root.rstrip('/')}/state/{uuid.uuid4().hex}"
-        merged.withColumn("_part", F.col("_range")).write.partitionBy("_part").parquet(path)
-        for t in touched:
-            parts[str(t)] = f"{path}/_part={t}"
-        log.commit(log.next_number(), {"days": {d: held[d] for d in batch_days_held}, "lo": lo,
-                                       "width": width, "parts": parts})
+        number = log.next_number()
+        runs = spark.read.parquet(f"{split}/_batch={i}")
+        level, replaced = 0, []
+        while runs is not None:
+            path = f"{root.rstrip('/')}/state/{uuid.uuid4().hex}"
+            current_versions(runs, "rental_id").withColumn("_part", F.col("_range")).write.partitionBy(
+                "_part").parquet(path)
+            for key in replaced:
+                del parts[key]
+            for folder in log.files.list_names(path):
+                if folder.startswith("_part="):
+                    parts[f"{folder.removeprefix('_part=')}/{level}/{number}"] = f"{path}/{folder}"
+            # Ranges with enough runs of this level get one of the next instead.
+            of_level = defaultdict(list)
+            for key in parts:
+                if key.split("/")[1] == str(level):
+                    of_level[key.split("/")[0]].append(key)
+            replaced = [key for keys in of_level.values() if len(keys) >= merge_runs for key in keys]
+            runs = spark.read.parquet(*[parts[key] for key in replaced]) if replaced else None
+            level += 1
+        log.commit(number, {"days": {d: held[d] for d in batch_days_held}, "lo": lo,
+                            "width": width, "parts": parts})
     if not parts:
         return spark.createDataFrame([], EXTRACTS["rental"])
-    return spark.read.parquet(*parts.values()).select(*RENTAL_COLUMNS)
+    return current_versions(spark.read.parquet(*parts.values()).select(*RENTAL_COLUMNS), "rental_id")
 
 
 # Exactly-once append of payment deliveries ----------------------------------

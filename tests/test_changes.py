@@ -57,6 +57,19 @@ def test_upsert_rewrites_only_touched_ranges(spark, data_root, scratch):
     assert len(last) > 1 and len(folders) > 1
 
 
+def test_upsert_writes_a_rental_once_per_level(spark, scratch):
+    """Nine days of ten rentals, whose ids are spread over the whole range on every day."""
+    rental = spark.range(90).selectExpr(
+        "id AS rental_id", "timestamp_ntz'2024-01-01' AS rental_date", "id AS inventory_id", "id AS customer_id",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS return_date", "id AS staff_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(CAST(id % 9 AS INT)) AS last_update")
+    out = upsert_rental_batches(spark, rental, f"{scratch}/runs", batch_days=1, merge_runs=3)
+    assert _rows(out) == _rows(rental)
+    state = f"{scratch}/runs/state"
+    written = sum(spark.read.parquet(f"{state}/{run}").count() for run in HadoopFiles(spark).list_names(state))
+    assert written == 3 * 90
+
+
 @pytest.mark.parametrize("job,table", [(upsert_rental_batches, "rental"),
                                        (append_payment_deliveries, "payment")])
 def test_rows_for_committed_days_are_applied(spark, data_root, scratch, job, table):
