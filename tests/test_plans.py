@@ -106,3 +106,18 @@ def test_payments_link_to_stored_rentals_without_moving_them(spark, src, scratch
         assert sorted(link(stored).collect(), key=repr) == sorted(link(rentals).collect(), key=repr)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_rented_films_are_stored_before_they_are_paired(src):
+    """Else each side of the pair join sorts and aggregates all rentals again in its own tasks."""
+    from starforge.plans.catalogue import film_co_rental_pairs
+    files = film_co_rental_pairs(src).inputFiles()
+    assert files and all("/stage/rented-" in file for file in files)
+
+
+def test_larger_shuffles_get_more_tasks(spark):
+    """A task gets about 8 MB of a shuffle, however few partitions the session starts with."""
+    from pyspark.sql import functions as F
+    rows = spark.range(6_000_000).select(F.xxhash64("id").alias("id"), F.xxhash64("id", "id").alias("x"))
+    tasks = rows.groupBy("id").agg(F.max("x")).rdd.getNumPartitions()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
