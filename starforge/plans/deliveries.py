@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keys import dense_keys, keep_keys
 from starforge.operators.stage import materialize
-from starforge.operators.versions import current_versions
 from starforge.plans import warehouse as W
 from starforge.plans.erasure import without_erased
 from starforge.plans.refresh import MissingValues, inspect_extracts, stage_warehouse, verify_version
@@ -48,8 +47,8 @@ def update_rentals(fact: DataFrame, src: W.Extracts, dims: W.Dimensions, touched
 
     A row that was there keeps its key, others get keys after ``top``.
     """
-    current = current_versions(src["rental"].join(touched, "rental_id", "left_semi"), "rental_id")
-    rows = materialize(W.rental_rows(src, dims, strict=False, rentals=current), "rentals")
+    versions = src["rental"].join(touched, "rental_id", "left_semi")
+    rows = W.rental_rows(src, dims, strict=False, rentals=versions)
     keyed = keep_keys(rows, fact.join(touched, "rental_id", "left_semi"), "rental_key",
                       ["rental_id", "film_key"], top)
     return fact.join(touched, "rental_id", "left_anti").select(*fact.columns).unionByName(
@@ -64,8 +63,8 @@ def payments_of(payment: DataFrame, rentals: DataFrame) -> DataFrame:
 def update_payments(fact: DataFrame, src: W.Extracts, dims: W.Dimensions, fact_rental: DataFrame,
                     touched: DataFrame, top: int) -> DataFrame:
     """``fact`` with the rows of the ``touched`` payment_ids linked again to ``fact_rental``."""
-    payments = src["payment"].join(touched, "payment_id", "left_semi").dropDuplicates(["payment_id"])
-    rows = materialize(W.payment_rows(src, dims, fact_rental, strict=False, payments=payments), "payments")
+    payments = src["payment"].join(touched, "payment_id", "left_semi")
+    rows = W.payment_rows(src, dims, fact_rental, strict=False, payments=payments)
     keyed = keep_keys(rows, fact.join(touched, "payment_id", "left_semi"), "payment_key",
                       ["payment_id", "rental_key"], top)
     return fact.join(touched, "payment_id", "left_anti").select(*fact.columns).unionByName(

@@ -132,7 +132,7 @@ class WarehouseStore:
         return path
 
     def write(self, table: DataFrame, path: str) -> str:
-        table.write.mode("errorifexists").parquet(path)
+        table.write.mode("errorifexists").parquet(path, compression="zstd")
         self.made.add(path)
         return path
 

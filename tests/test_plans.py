@@ -121,3 +121,8 @@ def test_larger_shuffles_get_more_tasks(spark):
     rows = spark.range(6_000_000).select(F.xxhash64("id").alias("id"), F.xxhash64("id", "id").alias("x"))
     tasks = rows.groupBy("id").agg(F.max("x")).rdd.getNumPartitions()
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_facts_shuffle_date_keys_instead_of_timestamps(src):
+    plan = _plan(W.rental_rows(src, W.build_dimensions(src)))
+    assert "max_by(rental_date_key" in plan and "max_by(rental_date#" not in plan
