@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.plans import reports as R
 from starforge.plans import warehouse as W
@@ -126,3 +127,18 @@ def test_larger_shuffles_get_more_tasks(spark):
 def test_facts_shuffle_date_keys_instead_of_timestamps(src):
     plan = _plan(W.rental_rows(src, W.build_dimensions(src)))
     assert "max_by(rental_date_key" in plan and "max_by(rental_date#" not in plan
+
+
+def test_larger_files_get_more_tasks(spark, scratch):
+    """A task reads about 8 MB, so that it needn't hold tens of millions of stored ids at once."""
+    spark.range(3_000_000).select(F.xxhash64("id").alias("id")).repartition(4).write.parquet(scratch)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the files were large for the cluster
+    try:
+        assert spark.read.parquet(scratch).rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_versions_are_shuffled_before_they_are_aggregated(src):
+    plan = _plan(W.current_rentals(src))
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning(rental_id")
