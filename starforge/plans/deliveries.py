@@ -47,8 +47,7 @@ def update_rentals(fact: DataFrame, src: W.Extracts, dims: W.Dimensions, touched
 
     A row that was there keeps its key, others get keys after ``top``.
     """
-    versions = src["rental"].join(touched, "rental_id", "left_semi")
-    rows = W.rental_rows(src, dims, strict=False, rentals=versions)
+    rows = W.rental_rows(src, dims, strict=False, only=touched)
     keyed = keep_keys(rows, fact.join(touched, "rental_id", "left_semi"), "rental_key",
                       ["rental_id", "film_key"], top)
     return fact.join(touched, "rental_id", "left_anti").select(*fact.columns).unionByName(
@@ -63,8 +62,7 @@ def payments_of(payment: DataFrame, rentals: DataFrame) -> DataFrame:
 def update_payments(fact: DataFrame, src: W.Extracts, dims: W.Dimensions, fact_rental: DataFrame,
                     touched: DataFrame, top: int) -> DataFrame:
     """``fact`` with the rows of the ``touched`` payment_ids linked again to ``fact_rental``."""
-    payments = src["payment"].join(touched, "payment_id", "left_semi")
-    rows = W.payment_rows(src, dims, fact_rental, strict=False, payments=payments)
+    rows = W.payment_rows(src, dims, fact_rental, strict=False, only=touched)
     keyed = keep_keys(rows, fact.join(touched, "payment_id", "left_semi"), "payment_key",
                       ["payment_id", "rental_key"], top)
     return fact.join(touched, "payment_id", "left_anti").select(*fact.columns).unionByName(

@@ -142,3 +142,9 @@ def test_larger_files_get_more_tasks(spark, scratch):
 def test_versions_are_shuffled_before_they_are_aggregated(src):
     plan = _plan(W.current_rentals(src))
     assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning(rental_id")
+
+
+def test_payments_are_linked_and_made_distinct_in_one_shuffle(src):
+    plan = _plan(W.payment_rows(src, W.build_dimensions(src), W.rental_rows(src, W.build_dimensions(src)).withColumn(
+        "rental_key", F.col("rental_id"))))
+    assert "hashpartitioning(payment_id" not in plan
