@@ -126,12 +126,38 @@ def check_value_domains(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
     return _union(spark, [f for f in frames if f is not None], DOMAIN_SCHEMA)
 
 
+def keys_hold(tables: Mapping[str, DataFrame]) -> bool:
+    """Whether every primary key is unique and not NULL, and every foreign key known.
+
+    Surrogate keys lie close together, so each task marks those it meets in bitmaps of
+    32,768 keys, and only bitmaps are shuffled. A primary key repeats where a bitmap has
+    fewer marks than rows; a foreign key is unknown where it adds marks to its dimension's.
+    """
+    names, marks = list(tables), []
+    for i, (table, df) in enumerate(tables.items()):
+        columns = [(i, True, WAREHOUSE[table].key)]
+        columns += [(names.index(d), False, c) for f, c, d, _ in FOREIGN_KEYS if f == table and d in tables]
+        for dim, own, column in columns:
+            key = F.col(column).cast("long")
+            rows = df if own else df.where(key.isNotNull())
+            marks.append(rows.groupBy(F.bitmap_bucket_number(key).alias("_part")).agg(
+                F.count(F.lit(1)).alias("_rows"), F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("_keys"))
+                .select(F.lit(dim).alias("_dim"), F.lit(own).alias("_own"), "*"))
+    own_rows = F.coalesce(F.sum(F.when(F.col("_own"), F.col("_rows"))), F.lit(0))
+    own_keys = F.coalesce(F.sum(F.when(F.col("_own"), F.bitmap_count("_keys"))), F.lit(0))
+    wrong = reduce(DataFrame.unionByName, marks).groupBy("_dim", "_part").agg(
+        own_rows.alias("_rows"), own_keys.alias("_own"), F.bitmap_count(F.bitmap_or_agg("_keys")).alias("_all"))
+    return not wrong.where("_rows != _own OR _all != _own").head(1)
+
+
 def all_violations(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four checks, by name."""
-    return {"primary_keys": check_primary_keys(spark, tables),
-            "foreign_keys": check_foreign_keys(spark, tables),
-            "required_columns": check_required_columns(spark, tables),
-            "value_domains": check_value_domains(spark, tables)}
+    """The four checks of stored tables, by name; those of keys list rows only if ``keys_hold`` fails."""
+    found = {"required_columns": check_required_columns(spark, tables),
+             "value_domains": check_value_domains(spark, tables)}
+    if not keys_hold(tables):
+        found |= {"primary_keys": check_primary_keys(spark, tables),
+                  "foreign_keys": check_foreign_keys(spark, tables)}
+    return found
 
 
 class ConstraintViolation(RuntimeError):

@@ -1,8 +1,8 @@
 """A warehouse kept up to date by deliveries of changed customers, rentals and payments.
 
 Each delivery is stored with the warehouse. A new version holds what a full
-refresh on all stored deliveries would, but only facts that a delivery touches
-are resolved again; all others are copied as they are. Rows keep their surrogate
+refresh on all stored deliveries would, but only customers and facts that a
+delivery touches are resolved again; all others are copied as they are. Rows keep their surrogate
 keys through all versions, and no key is ever given to another row. So a
 delivery can also be taken out again, and two versions can be compared, or a
 copy brought up to date, by their keys alone.
@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.id_sets import IdSet
 from starforge.operators.keys import dense_keys, keep_keys
 from starforge.operators.stage import materialize
 from starforge.plans import warehouse as W
@@ -39,7 +40,19 @@ def _highest(table: DataFrame, key: str) -> int:
     return table.agg(F.max(key)).first()[0] or 0
 
 
-# Facts ------------------------------------------------------------------------
+# Customers and facts ----------------------------------------------------------
+
+def update_customers(old: DataFrame, src: W.Extracts, touched: DataFrame, store: WarehouseStore,
+                     top: int) -> DataFrame:
+    """``old`` with the customers in ``touched`` resolved again from ``src``, at their addresses."""
+    touched = IdSet(touched, "customer_id")
+    # Customers without an id are kept for the checks to refuse.
+    renter = touched.rows_in(src["renter"]).unionByName(src["renter"].where("customer_id IS NULL"))
+    places = IdSet(renter, "address_id")
+    rows = W.customer_rows({**src, "renter": renter, "address": places.rows_in(src["address"])}, strict=False)
+    keyed = keep_keys(without_erased(rows, store), touched.rows_in(old), "customer_key", ["customer_id"], top)
+    return touched.rows_outside(old).unionByName(W.typed(keyed, "dim_customer"))
+
 
 def update_rentals(fact: DataFrame, src: W.Extracts, dims: W.Dimensions, touched: DataFrame,
                    top: int) -> DataFrame:
@@ -47,26 +60,24 @@ def update_rentals(fact: DataFrame, src: W.Extracts, dims: W.Dimensions, touched
 
     A row that was there keeps its key, others get keys after ``top``.
     """
+    touched = IdSet(touched, "rental_id")
     rows = W.rental_rows(src, dims, strict=False, only=touched)
-    keyed = keep_keys(rows, fact.join(touched, "rental_id", "left_semi"), "rental_key",
-                      ["rental_id", "film_key"], top)
-    return fact.join(touched, "rental_id", "left_anti").select(*fact.columns).unionByName(
-        W.typed(keyed, "fact_rental"))
+    keyed = keep_keys(rows, touched.rows_in(fact), "rental_key", ["rental_id", "film_key"], top)
+    return touched.rows_outside(fact).unionByName(W.typed(keyed, "fact_rental"))
 
 
 def payments_of(payment: DataFrame, rentals: DataFrame) -> DataFrame:
     """Payments that name one of ``rentals``, also if they came before it."""
-    return payment.select("payment_id", "rental_id").join(rentals, "rental_id", "left_semi")
+    return IdSet(rentals, "rental_id").rows_in(payment.select("payment_id", "rental_id"))
 
 
 def update_payments(fact: DataFrame, src: W.Extracts, dims: W.Dimensions, fact_rental: DataFrame,
                     touched: DataFrame, top: int) -> DataFrame:
     """``fact`` with the rows of the ``touched`` payment_ids linked again to ``fact_rental``."""
+    touched = IdSet(touched, "payment_id")
     rows = W.payment_rows(src, dims, fact_rental, strict=False, only=touched)
-    keyed = keep_keys(rows, fact.join(touched, "payment_id", "left_semi"), "payment_key",
-                      ["payment_id", "rental_key"], top)
-    return fact.join(touched, "payment_id", "left_anti").select(*fact.columns).unionByName(
-        W.typed(keyed, "fact_payment"))
+    keyed = keep_keys(rows, touched.rows_in(fact), "payment_key", ["payment_id", "rental_key"], top)
+    return touched.rows_outside(fact).unionByName(W.typed(keyed, "fact_payment"))
 
 
 # Versions ---------------------------------------------------------------------
@@ -141,10 +152,16 @@ class DeliveredWarehouse:
         store, read = self.store, self.spark.read.parquet
         old = {t: read(path) for t, path in last["tables"].items()}
         store.stage(version, "dim_date", W.build_dim_date(self.spark))
-        rows = {"dim_customer": without_erased(W.customer_rows(src, strict=False), store),
-                "dim_film": W.film_rows(src), "dim_store": W.store_rows(src, strict=False),
+        rows = {"dim_film": W.film_rows(src), "dim_store": W.store_rows(src, strict=False),
                 "dim_staff": W.staff_rows(src)}
+        if touched is None:
+            rows["dim_customer"] = without_erased(W.customer_rows(src, strict=False), store)
+        else:
+            store.stage(version, "dim_customer", update_customers(
+                old["dim_customer"], src, self._rows([touched], "renter"), store, last["top"]["dim_customer"]))
         for table, ids in DIMENSION_IDS.items():
+            if table not in rows:
+                continue
             known = old[FILM_KEYS] if table == "dim_film" else old[table]
             keyed = keep_keys(rows[table], known, WAREHOUSE[table].key, ids, last["top"][table])
             if table == "dim_film":
@@ -161,11 +178,11 @@ class DeliveredWarehouse:
             moved = dims.customer.join(old["dim_customer"], "customer_id", "left_anti").select("customer_id") \
                 .unionByName(old["dim_customer"].join(dims.customer, "customer_id", "left_anti")
                              .select("customer_id"))
-            moved = materialize(moved, "ids")
+            moved = IdSet(moved, "customer_id")
             rentals = _ids("rental_id", self._rows([touched], "rental"),
-                           src["rental"].join(moved, "customer_id", "left_semi"))
+                           moved.rows_in(src["rental"]))
             payments = _ids("payment_id", self._rows([touched], "payment"),
-                            src["payment"].join(moved, "customer_id", "left_semi"),
+                            moved.rows_in(src["payment"]),
                             payments_of(src["payment"], rentals))
         fact = update_rentals(old["fact_rental"], src, dims, rentals, last["top"]["fact_rental"])
         store.stage(version, "fact_rental", fact.sortWithinPartitions("rental_date_key"))
@@ -184,7 +201,7 @@ class DeliveredWarehouse:
 
         def number(change: str) -> Column:
             return F.count_if(F.col("change") == change)
-        counts = [self.changes(t, before, after).agg(
+        counts = [changed_keys(self.store.read(t, before), self.store.read(t, after), WAREHOUSE[t].key).agg(
             F.lit(t).alias("table_name"), F.lit(rows[t]).cast("long").alias("row_count"),
             number("insert").alias("new_rows"), number("delete").alias("removed_rows"),
             number("update").alias("changed_rows")) for t in WAREHOUSE_ORDER]
@@ -214,6 +231,20 @@ def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         change == "update", F.array_join(differing, ",")).alias("changed_columns")).where("change IS NOT NULL")
 
 
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``change`` of the rows that ``table_changes`` gives, without their columns.
+
+    Rows are compared by a 64-bit digest, so only that and the key are shuffled.
+    """
+    others = [c for c in before.columns if c != key]
+    # The hash passes over NULLs, so it also has to be told where they are.
+    digest = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+    both = before.select(key, digest.alias("_before")).join(after.select(key, digest.alias("_after")), key, "full")
+    change = (F.when(F.col("_before").isNull(), "insert").when(F.col("_after").isNull(), "delete")
+              .when(F.col("_before") != F.col("_after"), "update"))
+    return both.select(key, change.alias("change")).where("change IS NOT NULL")
+
+
 def apply_changes(copy: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``copy`` with the result of ``table_changes`` applied; applying it again alters nothing."""
     return copy.join(changes, key, "left_anti").select(*copy.columns).unionByName(

@@ -71,3 +71,17 @@ def test_unknown_address_is_reported_as_missing_geography(spark):
              checks.check_required_columns(spark, tables).collect()}
     assert nulls == {("dim_customer", "address"), ("dim_customer", "city"),
                      ("dim_customer", "country")}
+
+
+def test_stored_keys_are_checked_by_bitmaps(spark):
+    tables = {t: df.localCheckpoint() for t, df in W.build_warehouse(
+        spark, fixture.extracts(spark), materialize=False).tables().items()}
+    assert checks.keys_hold(tables) and "primary_keys" not in checks.all_violations(spark, tables)
+    payments, customers = tables["fact_payment"], tables["dim_customer"]
+    for table, damaged in {
+            "fact_payment": payments.unionByName(payments.where("payment_key = 2")),
+            "fact_rental": tables["fact_rental"].withColumn("film_key", F.lit(1_000_000).cast("long")),
+            "dim_date": tables["dim_date"].where("date_key != 20261231"),
+            "dim_customer": customers.withColumn("customer_key", F.expr("nullif(customer_key, 3)"))}.items():
+        found = checks.all_violations(spark, {**tables, table: damaged})
+        assert found["primary_keys"].count() + found["foreign_keys"].count() > 0, table

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans import refresh as R
-from starforge.plans.deliveries import DELIVERED, DeliveredWarehouse, apply_changes, table_changes
+from starforge.plans import warehouse as W
+from starforge.plans.deliveries import (DELIVERED, DeliveredWarehouse, apply_changes, changed_keys,
+                                        table_changes, update_rentals)
 from starforge.plans.erasure import customer_folders, erase_customers
 from starforge.sources.extracts import read_extracts
 from starforge.sources.schemas import WAREHOUSE
@@ -115,6 +117,29 @@ def test_changed_columns(spark):
         (2, "B", None, "update", "w,x"), (3, "c", 6, "delete", None), (4, "d", 7, "insert", None)]
 
 
+def test_changed_keys_need_no_columns(spark):
+    old = spark.createDataFrame([(1, None, 5), (2, 5, 5), (3, 1, 1), (5, None, None)], "k long, x int, y int")
+    new = spark.createDataFrame([(1, 5, None), (2, 5, 5), (4, 1, 1), (5, None, None)], "k long, x int, y int")
+    assert sorted(map(tuple, changed_keys(old, new, "k").collect())) == [
+        (1, "update"), (3, "delete"), (4, "insert")]
+
+
+def test_untouched_facts_are_not_shuffled(spark, delivered):
+    src, _, warehouse = delivered
+    tables = version(warehouse, 3)
+    dims = W.Dimensions(*(tables[t] for t in ("dim_customer", "dim_film", "dim_store", "dim_staff")))
+    touched = src["rental"].where("rental_id % 10 = 0").select("rental_id").distinct()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        updated = update_rentals(tables["fact_rental"], src, dims, touched, 10**6)
+        plan = updated._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Exchange hashpartitioning(rental_id" not in plan
+    assert sorted(updated.collect(), key=repr) == sorted(tables["fact_rental"].collect(), key=repr)
+
+
 @pytest.mark.parametrize("table, column", [(t, c) for t, cs in R.REQUIRED_VALUES.items() for c in cs])
 def test_missing_values_stop_a_refresh(spark, scratch, table, column):
     src = fixture.extracts(spark)

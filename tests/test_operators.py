@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starforge.functions import columns as C
+from starforge.operators import id_sets
 from starforge.operators.keys import dense_keys, global_rank, id_ranges, range_cuts
 from starforge.operators.versions import current_versions
 
@@ -134,3 +135,13 @@ def test_one_category_per_film_removes_the_fan_out(spark, data_root):
     source = W.distinct_payments(src).agg(F.sum("amount"), F.count(F.lit(1))).first()
     fact = payment.agg(F.sum("amount"), F.count(F.lit(1))).first()
     assert tuple(fact) == tuple(source)
+
+
+@pytest.mark.parametrize("max_words", [1 << 21, 0])
+def test_id_sets_split_rows_by_id(spark, monkeypatch, max_words):
+    monkeypatch.setattr(id_sets, "MAX_WORDS", max_words)
+    ids = [-65, -64, -1, 0, 63, 64, 5_000_000_000, None]
+    chosen = id_sets.IdSet(spark.createDataFrame([(i,) for i in ids + [63]], "id long"), "id")
+    rows = spark.createDataFrame([(i, str(i)) for i in ids + [-2, 1, 62, 65, 63]], "id long, x string")
+    assert sorted(r.x for r in chosen.rows_in(rows).collect()) == sorted(map(str, ids[:-1] + [63]))
+    assert sorted(r.x for r in chosen.rows_outside(rows).collect()) == sorted(map(str, [None, -2, 1, 62, 65]))
