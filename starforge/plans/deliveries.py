@@ -191,9 +191,13 @@ class DeliveredWarehouse:
         store.stage(version, "fact_payment", fact.sortWithinPartitions("payment_date_key"))
 
     def changes(self, table: str, before: int, after: int) -> DataFrame:
-        """Rows of ``table`` that differ between two versions, see ``table_changes``."""
-        return table_changes(self.store.read(table, before), self.store.read(table, after),
-                             WAREHOUSE[table].key)
+        """Rows of ``table`` that differ between two versions, see ``table_changes``.
+
+        They are found by their digests first, so equal rows aren't shuffled with all columns.
+        """
+        old, new, key = self.store.read(table, before), self.store.read(table, after), WAREHOUSE[table].key
+        differing = IdSet(changed_keys(old, new, key), key)
+        return table_changes(differing.rows_in(old), differing.rows_in(new), key)
 
     def change_counts(self, before: int, after: int) -> DataFrame:
         """For each table its rows in version ``after``, and how many are new, gone and changed."""
@@ -247,5 +251,5 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 def apply_changes(copy: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``copy`` with the result of ``table_changes`` applied; applying it again alters nothing."""
-    return copy.join(changes, key, "left_anti").select(*copy.columns).unionByName(
+    return IdSet(changes, key).rows_outside(copy).unionByName(
         changes.where("change != 'delete'").select(*copy.columns))

@@ -110,6 +110,19 @@ def test_changes_bring_a_copy_up_to_date(delivered):
             sum(was[k] != now[k] for k in was.keys() & now.keys()))
 
 
+def test_a_copy_is_updated_where_it_lies(spark, delivered):
+    _, _, warehouse = delivered
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = warehouse.changes("fact_rental", 2, 3).localCheckpoint()
+        plan = apply_changes(warehouse.store.read("fact_rental", 2), changes,
+                             "rental_key")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_changed_columns(spark):
     old = spark.createDataFrame([(1, "a", None), (2, "b", 5), (3, "c", 6)], "k long, x string, w int")
     new = spark.createDataFrame([(1, "a", None), (2, "B", None), (4, "d", 7)], "k long, x string, w int")
