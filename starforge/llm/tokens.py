@@ -8,7 +8,10 @@ from functools import lru_cache
 
 import numpy as np
 
-BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
+# What is encoded alone: letters and digits up to a sign or the next word, or else all up to the next
+# word. An apostrophe is no such sign, as it may belong to the word before it.
+PIECE = re.compile(r" ?[A-Za-z0-9À-ÖØ-öø-ÿ]++(?=[!-&(-/:-@\[-`{-~]| \S|\Z)"
+                   r"| ?\S++(?= \S|\Z)|.+?(?:(?<=\S)(?= \S)|\Z)", re.DOTALL)
 CACHE_BYTES = 100 << 20
 
 
@@ -21,8 +24,9 @@ class WordTokenizer:
     """Encodes whole texts; equal to the tokenizer's own ``encode`` on every text.
 
     A byte-level BPE tokenizer first splits a text into words, and a single
-    space between two other characters always starts a word. Texts are cut
-    there, so each distinct word is encoded once and then looked up.
+    space between two other characters always starts a word, and a sign after
+    letters ends one. Texts are cut there, so each distinct word is encoded once
+    and then looked up, whatever sign follows it.
     """
 
     def __init__(self, path: str):
@@ -34,49 +38,47 @@ class WordTokenizer:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():  # written with one character for each byte
             self.token_bytes[i] = len(token)
-        self.after_space: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.room = CACHE_BYTES
 
     def _ids(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.asarray(found[0].ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode ``words``, each as it reads after a space, in one go."""
-        text = " " + " ".join(words)
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode ``pieces``: those that start with a word's space in one go, as each ends where the next starts."""
+        spaced = [p for p in pieces if p[0] == " " and p[1:] and p[1:].strip() == p[1:]]
+        if len(spaced) < len(pieces):
+            others = [*set(pieces).difference(spaced)]
+            coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            self.known.update((p, np.asarray(c.ids, "<u4").tobytes()) for p, c in zip(others, coded))
+        if not spaced:
+            return
+        text = "".join(spaced)
         ids = self._ids(text)
-        sizes = [len(w) for w in words] if text.isascii() else [len(w.encode()) for w in words]
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes)
-                               + np.arange(1, len(words) + 1)) + 1
+        sizes = [len(p) for p in spaced] if text.isascii() else [len(p.encode()) for p in spaced]
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes)) + 1
         flat, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist()):
-            self.after_space[word] = flat[start:end]
+        for piece, end in zip(spaced, (4 * ends).tolist()):
+            self.known[piece] = flat[start:end]
             start = end
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        first, *words = text.split(" ")
-        known = self.after_space
-        try:
-            return self._ids(first).tobytes() + b"".join([known[w] for w in words])
-        except KeyError:
-            missing = [w for w in dict.fromkeys(words) if w not in known]
-        if not all(w and not w[0].isspace() and not w[-1].isspace() for w in missing):
-            # Spaces meet other white space here and don't all start a word.
-            first, *words = BETWEEN_WORDS.split(text)
-            words = [w[1:] for w in words]
-            missing = [w for w in dict.fromkeys(words) if w not in known]
-        cost = 2 * sum(map(len, missing)) + 200 * len(missing)
-        if cost > self.room:
-            known = self.after_space = {}
-            self.room, missing = CACHE_BYTES, list(dict.fromkeys(words))
+        pieces = PIECE.findall(text)
+        found = [*map(self.known.get, pieces)]
+        if None in found:
+            missing = [*{p: None for p, ids in zip(pieces, found) if ids is None}]
             cost = 2 * sum(map(len, missing)) + 200 * len(missing)
-            if cost > CACHE_BYTES:  # one text with more words than the cache holds
-                return self._ids(text).tobytes()
-        if missing:
+            if cost > self.room:
+                self.known, self.room, missing = {}, CACHE_BYTES, [*dict.fromkeys(pieces)]
+                cost = 2 * sum(map(len, missing)) + 200 * len(missing)
+                if cost > CACHE_BYTES:  # one text with more words than the cache holds
+                    return self._ids(text).tobytes()
             self.room -= cost
             self._learn(missing)
-        return self._ids(first).tobytes() + b"".join([known[w] for w in words])
+            found = map(self.known.get, pieces)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)

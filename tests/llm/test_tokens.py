@@ -46,6 +46,13 @@ def test_words_encode_as_whole_texts_do(monkeypatch):
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == plain_ids(text), repr(text)
 
 
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    fast = WordTokenizer(tokenizer_file())
+    text = "See later, later. later; later: later! (later)"
+    assert np.frombuffer(fast.encode(text), "<u4").tolist() == plain_ids(text)
+    assert [p for p in fast.known if p.startswith(" later")] == [" later"]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0], [1, 1, 9, 300, 10**12],
                                     list(range(0, 90000, 37))])
 def test_elias_fano_returns_its_values(values):
