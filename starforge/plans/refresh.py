@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.checks import ConstraintViolation, all_violations
+from starforge.operators.id_sets import KeyLookup
 from starforge.operators.keys import dense_keys
 from starforge.plans import warehouse as W
 from starforge.plans.erasure import without_erased
@@ -108,6 +109,8 @@ def stage_warehouse(spark: SparkSession, src: W.Extracts, store: WarehouseStore,
         done(table)
     dims = W.Dimensions(*(store.read_staged(version, t)
                           for t in ("dim_customer", "dim_film", "dim_store", "dim_staff")))
+    if need("fact_rental") or need("fact_payment"):
+        dims.customer_keys = KeyLookup(dims.customer, "customer_id", "customer_key")
     if need("fact_rental"):
         if need("_rows_fact_rental"):
             store.stage(version, "_rows_fact_rental", W.rental_rows(src, dims, strict=False))

@@ -145,3 +145,17 @@ def test_id_sets_split_rows_by_id(spark, monkeypatch, max_words):
     rows = spark.createDataFrame([(i, str(i)) for i in ids + [-2, 1, 62, 65, 63]], "id long, x string")
     assert sorted(r.x for r in chosen.rows_in(rows).collect()) == sorted(map(str, ids[:-1] + [63]))
     assert sorted(r.x for r in chosen.rows_outside(rows).collect()) == sorted(map(str, [None, -2, 1, 62, 65]))
+
+
+def test_key_lookup_gives_each_id_its_key_without_moving_rows(spark):
+    keys = {i: n for n, i in enumerate([*range(5, 300, 3), 63, 10**12], 2)}  # 63 has a key out of order
+    table = spark.createDataFrame([*keys.items(), (None, 999)], "id long, k long")
+    ids = [None, -1, *range(310), 10**12, 10**12 + 1]
+    facts = spark.createDataFrame([(i,) for i in ids], "id long")
+    lookup = id_sets.KeyLookup(table, "id", "k")
+    found = lookup.add_to(facts, 1)
+    assert lookup.small and "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"]: r["k"] for r in found.collect()} == {i: keys.get(i, 1) for i in ids}
+    # An id with two rows gives two keys, as a join does.
+    twice = id_sets.KeyLookup(table.unionByName(spark.createDataFrame([(8, 7)], table.schema)), "id", "k")
+    assert sorted(r["k"] for r in twice.add_to(facts.where("id = 8"), 1).collect()) == [3, 7]
